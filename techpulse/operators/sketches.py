@@ -26,10 +26,11 @@ def heavy_repositories(mention_rows: DataFrame, share_bp: int = 100) -> DataFram
 
     Counts per repository combine map-side before the shuffle (a hot
     repository is pre-aggregated in every task); the grand total is a scalar
-    subquery, so no table is joined to itself.
+    subquery over those counts, so no table is joined to itself and the
+    per-repository shuffle can be reused by the subquery.
     """
     per_repo = (mention_rows.groupBy(F.col("repo_name").alias("repository"))
                 .agg(F.count(F.lit(1)).alias("mentions")))
-    total = mention_rows.select(F.count(F.lit(1))).scalar()
+    total = per_repo.agg(F.sum("mentions")).scalar()
     return (per_repo.filter(F.col("mentions") * F.lit(10000) >= total * F.lit(share_bp))
             .select("repository", F.col("mentions").cast("double").alias("estimated_mentions")))

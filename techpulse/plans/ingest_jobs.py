@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from techpulse.operators import ingest
-from techpulse.plans.inputs import landed_events, message_log, raw_events
+from techpulse.plans.inputs import landed_events, message_log, raw_events, spread_if_narrow
 from techpulse.schemas import INGESTED_EVENT, MESSAGE
 from techpulse.session import new_run_folder
 from techpulse.sources import messages as msg
@@ -64,7 +64,7 @@ def run_batch_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     keyed messages (``messages``) and the new-event count per poll
     (``poll_counts``). Returns the three paths.
     """
-    raw = raw_events(spark, data_dir)
+    raw = spread_if_narrow(raw_events(spark, data_dir))
     paths = {name: f"{out_dir}/{name}" for name in ("flat_events", "messages", "poll_counts")}
     ingest.ingest_events(raw).write.mode("overwrite").parquet(paths["flat_events"])
     flat = spark.read.schema(INGESTED_EVENT).parquet(paths["flat_events"])

@@ -12,6 +12,18 @@ from techpulse.sources.tables import read_parquet, table_path
 from techpulse.sources.vocabulary import load_terms
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there
+    are cores (a small table stored as one row group), because the per-row
+    work that follows (JSON decoding, regular expressions, substring tests)
+    dominates. Large inputs already have many splits and pass unchanged, so
+    no shuffle is added where the scan itself is parallel."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_events(spark, table_path(data_dir, "repo_events"))
 
@@ -20,9 +32,14 @@ def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_log(spark, table_path(data_dir, "activity_messages"))
 
 
+def message_log_for_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, spread over the cores if its scan is narrow."""
+    return spread_if_narrow(message_log(spark, data_dir))
+
+
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat events decoded from the message log, with partition and offset."""
-    return decode_messages(message_log(spark, data_dir))
+    return decode_messages(message_log_for_matching(spark, data_dir))
 
 
 def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:

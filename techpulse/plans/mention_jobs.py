@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from techpulse.operators import ingest, mentions as m, sketches, windows
-from techpulse.plans.inputs import decoded_messages, landed_events, raw_events, vocabulary
+from techpulse.plans.inputs import decoded_messages, landed_events, raw_events, spread_if_narrow, vocabulary
 from techpulse.session import new_run_folder
 
 _MSG_ID = ["partition", "offset"]
@@ -154,12 +154,12 @@ def replay_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offline replay of saved flat events through cleaning, matching and
     one-minute window counting, written as a table."""
     terms = vocabulary(spark, data_dir)
-    table = windows.window_counts_with_repos(m.mentions(landed_events(spark, data_dir), terms))
+    table = windows.window_counts_with_repos(m.mentions(spread_if_narrow(landed_events(spark, data_dir)), terms))
     return _write_window_table(spark, table, "landed_replay")
 
 
 def raw_backfill_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events through ingest filtering and deduplication to mention totals
     per term (each event counts at most once per term)."""
-    flat = ingest.ingest_events(raw_events(spark, data_dir))
+    flat = ingest.ingest_events(spread_if_narrow(raw_events(spark, data_dir)))
     return windows.term_totals(m.mentions(flat, vocabulary(spark, data_dir)))
