@@ -1,37 +1,81 @@
 """The streaming ingest job.
 
-Raw events (in fetch order) -> tracked types with an id -> deduplication of
-ids within a one-hour horizon of fetch time -> flat events, appended to a
-folder, and keyed messages. Deduplication state is checkpointed and
-expires once the watermark on ``fetched_at`` passes an id's fetch by the
-horizon, so memory stays bounded on an unbounded stream.
+Raw events (in fetch order) -> tracked types with an id -> flat events ->
+deduplication of ids within a one-hour horizon of fetch time -> flat events
+appended to a folder, and keyed messages.
+
+Deduplication keeps one small state per id (the fetch time of the copy last
+emitted) in the checkpointed state store. Within a micro-batch the copies of
+an id are taken in fetch order, so the copy emitted is the first one fetched,
+whatever the order in which rows reach the task. The state expires once the
+watermark on fetch time passes the horizon, so memory stays bounded on an
+unbounded stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from techpulse.operators import ingest
+from techpulse.schemas import INGESTED_EVENT
 from techpulse.sources import messages as msg
 
 DEDUP_HORIZON = "1 hour"
-
-
-def deduplicated_raw(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Accepted raw events with repeated ids dropped within ``horizon`` of
-    fetch time. A copy fetched more than ``horizon`` after the emitted one may
-    pass again."""
-    return (ingest.accepted_events(raw)
-            .withWatermark("fetched_at", horizon)
-            .dropDuplicatesWithinWatermark(["id"]))
-
-
-def ingest_updates(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Streaming flat events of the tracked types, deduplicated within the horizon."""
-    return ingest.normalize_events(deduplicated_raw(raw, horizon))
+_HORIZON_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+FLAT_WITH_ORDER = "poll_id bigint, poll_pos int, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in INGESTED_EVENT.fields)
+_STATE = "last_emitted_ms long"
+
+
+def horizon_ms(horizon: str) -> int:
+    """``"1 hour"`` -> 3,600,000."""
+    amount, unit = horizon.split()
+    return int(float(amount) * _HORIZON_SECONDS[unit.rstrip("s")] * 1000)
+
+
+def first_copies(horizon: str = DEDUP_HORIZON):
+    """Per-id state function: emit a copy when no copy was emitted within the
+    horizon before it, in fetch order; remember the last emission."""
+    window_ms = horizon_ms(horizon)
+
+    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["poll_id", "poll_pos"], kind="stable").reset_index(drop=True)
+        fetched_ms = rows["collected_at"].to_numpy().astype("datetime64[ms]").astype(np.int64)
+        last = state.get[0] if state.exists else None
+        keep = []
+        for position, ts in enumerate(fetched_ms.tolist()):
+            if last is None or ts - last > window_ms:
+                keep.append(position)
+                last = ts
+        state.update((last,))
+        state.setTimeoutTimestamp(max(last + window_ms, state.getCurrentWatermarkMs() + 1))
+        if keep:
+            yield rows if len(keep) == len(rows) else rows.iloc[keep]
+
+    return emit
+
+
+def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+    """Streaming flat events of the tracked types, each id emitted once per
+    horizon of fetch time (first copy in fetch order)."""
+    flat = ingest.normalize_events(ingest.accepted_events(raw))
+    return (flat.withWatermark("collected_at", horizon)
+            .groupBy("event_id")
+            .applyInPandasWithState(first_copies(horizon), FLAT_WITH_ORDER, _STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 @dataclass(frozen=True)
@@ -50,12 +94,11 @@ def ingest_batch_writer(paths: IngestStreamPaths):
     messages go to their own ``batch_id=N`` directories, overwritten on
     replay, so a restart neither loses nor repeats rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        rows = batch.drop("poll_id", "poll_pos").persist()
         try:
             if rows.isEmpty():
                 return
-            (rows.drop("poll_id", "poll_pos").write.mode("overwrite")
-             .parquet(f"{paths.flat}/batch_id={batch_id}"))
+            rows.write.mode("overwrite").parquet(f"{paths.flat}/batch_id={batch_id}")
             (msg.encode_messages(rows).write.mode("overwrite")
              .parquet(f"{paths.messages}/batch_id={batch_id}"))
         finally:
@@ -67,12 +110,10 @@ def ingest_batch_writer(paths: IngestStreamPaths):
 def start_ingest_stream(raw: DataFrame, paths: IngestStreamPaths, horizon: str = DEDUP_HORIZON,
                         available_now: bool = False, trigger_interval: str = "30 seconds"):
     """Start the ingest query on a streaming raw-event DataFrame."""
-    writer = (ingest_updates(raw, horizon).writeStream
+    writer = (deduplicated_flat(raw, horizon).writeStream
               .outputMode("append")
               .foreachBatch(ingest_batch_writer(paths))
               .option("checkpointLocation", paths.checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=trigger_interval))
     return writer.start()
-
-
