@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from techpulse.operators import ingest, mentions as m, sketches, windows
 from techpulse.plans.inputs import decoded_messages, landed_events, raw_events, spread_if_narrow, vocabulary
+from techpulse.functions.times import parse_iso_timestamp, utc_day
+from techpulse.operators.leaderboards import top_n
 from techpulse.session import new_run_folder
 
 _MSG_ID = ["partition", "offset"]
@@ -81,12 +83,42 @@ def term_mention_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` most-mentioned terms of the message log, ranked."""
-    from techpulse.operators.leaderboards import top_n
+    """The ``n`` most-mentioned terms of the message log, ranked (ties by
+    term descending)."""
     totals = term_mention_totals(spark, data_dir).withColumnRenamed("matched_keyword", "keyword")
     return top_n(totals, "keyword", n, count_col="mentions")
 
 
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of event time and event type: kept events, how many carry a
+    collection time, and percentiles (approximate, fixed memory per group) and
+    maximum of the seconds between creation and collection. The upper
+    percentiles tell how long a watermark delay must be to count late events."""
+    kept = m.with_event_time(m.drop_incomplete(decoded_messages(spark, data_dir)))
+    lag = (F.unix_micros(parse_iso_timestamp("collected_at")) - F.unix_micros("event_time")) / F.lit(1_000_000)
+    quantiles = F.percentile_approx(lag, [0.5, 0.9, 0.99], 10000)
+    return (kept.groupBy(utc_day("event_time").alias("day"), "event_type")
+            .agg(F.count(F.lit(1)).alias("events"), F.count(lag).alias("with_collection_time"),
+                 quantiles.alias("q"), F.max(lag).alias("max_lag_s"))
+            .select("day", "event_type", "events", "with_collection_time",
+                    F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p90_lag_s"),
+                    F.col("q")[2].alias("p99_lag_s"), "max_lag_s"))
+
+
+def term_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions per term and UTC day with the previous calendar day's count (0
+    when that day had none) and the change. The previous day comes from an
+    equi-join on (term, day - 1), so every day is compared with its own
+    predecessor even when days are missing."""
+    daily = windows.daily_counts(message_mentions(spark, data_dir))
+    previous = daily.select("matched_keyword", F.date_add("day", 1).alias("day"),
+                            F.col("mentions").alias("previous_mentions"))
+    return (daily.join(previous, ["matched_keyword", "day"], "left")
+            .select("day", "matched_keyword", "mentions",
+                    F.coalesce("previous_mentions", F.lit(0)).cast("long").alias("previous_mentions"),
+                    (F.col("mentions") - F.coalesce("previous_mentions", F.lit(0))).cast("long").alias("change")))
+
+
 def matching_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept events, events with at least one term, and mentions, in one pass."""
     n_terms = F.size("matched_terms")

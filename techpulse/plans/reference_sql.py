@@ -174,6 +174,17 @@ SELECT repo_name AS repository, CAST(count(*) AS DOUBLE) AS estimated_mentions
 FROM mentions GROUP BY repo_name
 HAVING count(*) * 100 >= (SELECT count(*) FROM mentions)"""
 
+TOP_TERMS_SQL = MESSAGE_MENTIONS + """,
+totals AS (SELECT matched_keyword AS keyword, count(*) AS mentions FROM mentions GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, keyword DESC) AS INTEGER) AS rank, keyword, mentions
+FROM totals ORDER BY mentions DESC, keyword DESC LIMIT 10"""
+
+TERM_DAILY_CHANGE_SQL = MESSAGE_MENTIONS + """,
+daily AS (SELECT CAST(event_time AS DATE) AS day, matched_keyword, count(*) AS mentions FROM mentions GROUP BY ALL)
+SELECT d.day, d.matched_keyword, d.mentions, coalesce(p.mentions, 0) AS previous_mentions,
+       d.mentions - coalesce(p.mentions, 0) AS change
+FROM daily d LEFT JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day"""
+
 # Raw events: text extraction, flattening, filtering and deduplication.
 _RAW_TEXT = """
 raw_text AS (
@@ -464,6 +475,8 @@ def by_query() -> dict[str, str]:
         "hourly_mention_profile": HOURLY_MENTION_PROFILE_SQL,
         "custom_vocabulary_counts": CUSTOM_VOCABULARY_COUNTS_SQL,
         "approx_top_repos": APPROX_TOP_REPOS_EXACT_SQL,
+        "top_terms": TOP_TERMS_SQL,
+        "term_daily_change": TERM_DAILY_CHANGE_SQL,
         "filter_event_types": FILTER_EVENT_TYPES_SQL,
         "require_event_id": REQUIRE_EVENT_ID_SQL,
         "extract_text": EXTRACT_TEXT_SQL,

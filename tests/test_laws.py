@@ -81,3 +81,23 @@ def test_leaderboards(spark, odd):
     assert tech == (top[0].keyword if top else "-")
     links = dashboard_jobs.repo_links(spark, odd).collect()
     assert all(r.url == "https://github.com/" + r.repository for r in links)
+
+
+def test_arrival_lag_profile_against_exact_values(spark, odd):
+    from techpulse.functions.times import parse_iso_timestamp, utc_day
+    from techpulse.operators import mentions as m
+    from techpulse.plans.inputs import decoded_messages
+    kept = m.with_event_time(m.drop_incomplete(decoded_messages(spark, odd)))
+    lag = (F.unix_micros(parse_iso_timestamp("collected_at")) - F.unix_micros("event_time")) / 1_000_000
+    exact = {}
+    for r in kept.select(utc_day("event_time").alias("day"), "event_type", lag.alias("lag")).collect():
+        exact.setdefault((r.day, r.event_type), []).append(r.lag)
+    got = mention_jobs.arrival_lag_profile(spark, odd).collect()
+    assert {(r.day, r.event_type) for r in got} == set(exact)
+    for r in got:
+        values = exact[(r.day, r.event_type)]
+        present = sorted(v for v in values if v is not None)
+        assert r.events == len(values) and r.with_collection_time == len(present)
+        if present:
+            assert r.max_lag_s == present[-1]
+            assert r.p50_lag_s in present and r.p50_lag_s <= r.p90_lag_s <= r.p99_lag_s <= r.max_lag_s
