@@ -88,15 +88,33 @@ FLAT_COLUMNS = ["event_id", "event_type", "repo_name", "actor_login",
                 "created_at", "collected_at", "text_content"]
 
 
-def ingest_events(raw: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -> DataFrame:
-    """Raw events to deduplicated flat events of the tracked types.
-
-    Of rows sharing an id the first in fetch order is kept. Rows are
-    flattened first, so the shuffle on ``event_id`` carries flat strings only;
-    the minimum of a struct led by ``(poll_id, poll_pos)`` picks the first copy.
+def ingest_events_with_position(raw: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -> DataFrame:
+    """Deduplicated flat events of the tracked types with the ``poll_id`` and
+    ``poll_pos`` of the copy kept (the first in fetch order).
+
+    Rows are flattened first, so the shuffle on ``event_id`` carries flat
+    strings only; the minimum of a struct led by ``(poll_id, poll_pos)`` picks
+    the first copy (a sort-based aggregate, which spills instead of failing
+    when an executor's share does not fit in memory).
     """
     flat = normalize_events(accepted_events(raw, types))
     ordered = F.struct("poll_id", "poll_pos", *[c for c in FLAT_COLUMNS if c != "event_id"])
     return (flat.groupBy("event_id")
             .agg(F.min(ordered).alias("first"))
-            .select("event_id", *[F.col(f"first.{c}").alias(c) for c in FLAT_COLUMNS if c != "event_id"]))
+            .select("event_id", *[F.col(f"first.{c}").alias(c) for c in FLAT_COLUMNS if c != "event_id"],
+                    "first.poll_id", "first.poll_pos"))
+
+
+def ingest_events(raw: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -> DataFrame:
+    """Raw events to deduplicated flat events of the tracked types; of rows
+    sharing an id the first in fetch order is kept."""
+    return ingest_events_with_position(raw, types).select(*FLAT_COLUMNS)
+
+
+def new_events_per_poll_of(raw: DataFrame, kept: DataFrame) -> DataFrame:
+    """``new_events_per_poll`` from already deduplicated events that carry the
+    ``poll_id`` of their kept copy; every poll of ``raw`` is listed."""
+    polls = raw.select("poll_id").distinct()
+    firsts = kept.groupBy("poll_id").agg(F.count(F.lit(1)).alias("new_events"))
+    return (polls.join(firsts, "poll_id", "left")
+            .select("poll_id", F.coalesce("new_events", F.lit(0)).cast("long").alias("new_events")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from techpulse.operators import ingest
 from techpulse.plans.inputs import landed_events, message_log, raw_events, spread_if_narrow
@@ -10,6 +11,10 @@ from techpulse.schemas import INGESTED_EVENT, MESSAGE
 from techpulse.session import new_run_folder
 from techpulse.sources import messages as msg
 
+# The written flat table also keeps where the kept copy was fetched.
+FLAT_WITH_POSITION = StructType(INGESTED_EVENT.fields + [StructField("poll_id", LongType()),
+                                                         StructField("poll_pos", IntegerType())])
+
 
 def raw_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed raw events with the declared nested schema, every row as fetched."""
@@ -60,16 +65,19 @@ def replay_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_batch_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Batch ingest of the landed raw events into ``out_dir``.
 
-    Writes the deduplicated flat events (``flat_events``), the same events as
-    keyed messages (``messages``) and the new-event count per poll
-    (``poll_counts``). Returns the three paths.
+    Writes the deduplicated flat events (``flat_events``, with the poll and
+    page position of the copy kept), the same events as keyed messages
+    (``messages``) and the new-event count per poll (``poll_counts``), and
+    returns the three paths. Deduplication runs once; the other two outputs
+    are read from the written flat table.
     """
     raw = spread_if_narrow(raw_events(spark, data_dir))
     paths = {name: f"{out_dir}/{name}" for name in ("flat_events", "messages", "poll_counts")}
-    ingest.ingest_events(raw).write.mode("overwrite").parquet(paths["flat_events"])
-    flat = spark.read.schema(INGESTED_EVENT).parquet(paths["flat_events"])
+    ingest.ingest_events_with_position(raw).write.mode("overwrite").parquet(paths["flat_events"])
+    flat = spark.read.schema(FLAT_WITH_POSITION).parquet(paths["flat_events"])
     msg.encode_messages(flat).write.mode("overwrite").parquet(paths["messages"])
-    ingest.new_events_per_poll(raw).write.mode("overwrite").parquet(paths["poll_counts"])
+    (ingest.new_events_per_poll_of(raw_events(spark, data_dir), flat)
+     .write.mode("overwrite").parquet(paths["poll_counts"]))
     return paths
 
 
@@ -78,7 +86,7 @@ def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     a flat table, as keyed messages and with per-poll counts; returns the
     flat table as written."""
     paths = run_batch_ingest(spark, data_dir, new_run_folder(spark, "batch_ingest"))
-    return spark.read.schema(INGESTED_EVENT).parquet(paths["flat_events"])
+    return spark.read.schema(INGESTED_EVENT).parquet(paths["flat_events"]).select(*ingest.FLAT_COLUMNS)
 
 
 def ingested_messages(spark: SparkSession, out_dir: str) -> DataFrame:

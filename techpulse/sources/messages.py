@@ -32,9 +32,15 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     A value that is not a JSON object (invalid, truncated, ``null``, an array)
     gives null in all seven; extra fields are ignored. Columns in ``keep`` are
     carried along to identify the message.
+
+    The decoded struct is expanded by ``inline`` (one row per message, a null
+    struct giving null fields). As a generator output it is a barrier for
+    filter pushdown, so each value is parsed once, and filters on the decoded
+    fields run after any repartitioning of the raw messages instead of being
+    pushed under it.
     """
-    decoded = decode_value("value").alias("event")
-    return messages.select(*keep, decoded).select(*keep, *[F.col(f"event.{f}") for f in FLAT_FIELDS])
+    decoded = F.inline(F.array(decode_value("value")))
+    return messages.select(*keep, decoded)
 
 
 def encode_messages(events: DataFrame) -> DataFrame:
