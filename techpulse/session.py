@@ -100,19 +100,21 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
-    """Create many empty marker files. Local paths are created directly;
-    other file systems go through Hadoop, several calls in flight at once."""
+    """Create many empty marker files through the Hadoop file system of the
+    first path. On a local file system they are created directly; on other
+    file systems several Hadoop calls are in flight at once."""
     if not paths:
         return
-    if all(p.startswith("file:") or p.startswith("/") for p in paths):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs.Path(paths[0]).getFileSystem(conf)
+    if fs.getUri().getScheme() == "file":
         for p in paths:
-            with open(local_path(p), "wb"):
+            local = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(p)).toUri().getPath()
+            with open(local, "wb"):
                 pass
         return
     from concurrent.futures import ThreadPoolExecutor
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs = jvm.org.apache.hadoop.fs.Path(paths[0]).getFileSystem(conf)
 
     def create(p: str) -> None:
         fs.create(jvm.org.apache.hadoop.fs.Path(p), True).close()

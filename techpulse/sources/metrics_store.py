@@ -46,13 +46,9 @@ def write_log_bulk(spark: SparkSession, log: DataFrame, root: str) -> None:
     # batch in one task, so every batch directory gets a single file.
     distinct = (log.repartition("run_id", "batch_id")
                 .dropDuplicates(["run_id", "batch_id", "window_start", "matched_keyword"]))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (distinct.select("run_id", "batch_id", *_DATA_COLUMNS)
-         .write.mode("overwrite").partitionBy("run_id", "batch_id").parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (distinct.select("run_id", "batch_id", *_DATA_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "batch_id").parquet(root))
     directories = glob_paths(spark, f"{root.rstrip('/')}/run_id=*/batch_id=*")
     touch_all(spark, [f"{directory}/{MARKER}" for directory in directories])
 
