@@ -66,15 +66,6 @@ def new_run_folder(spark: SparkSession, job_name: str) -> str:
     return f"{root}/{job_name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -94,11 +85,6 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a completion marker) through the Hadoop file system."""
-    touch_all(spark, [path])
-
-
 def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
     """Create many empty marker files through the Hadoop file system of the
     first path. On a local file system they are created directly; on other
@@ -123,5 +109,5 @@ def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
         list(pool.map(create, paths))
 
 
-__all__ = ["build_session", "work_root", "new_run_folder", "local_path", "path_exists",
-           "glob_paths", "touch", "touch_all", "CHECKPOINT_CONF"]
+__all__ = ["build_session", "work_root", "new_run_folder", "path_exists", "glob_paths", "touch_all",
+           "CHECKPOINT_CONF"]

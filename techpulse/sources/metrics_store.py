@@ -76,14 +76,6 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return frame.select(*[F.col(f.name).cast(f.dataType) for f in data_schema.fields])
 
 
-def read_update_table(spark: SparkSession, path: str) -> DataFrame:
-    """An update log kept as one Parquet table (not per-batch folders); an
-    absent path reads as an empty typed table."""
-    if not path_exists(spark, path):
-        return empty_log(spark)
-    return spark.read.schema(WINDOW_UPDATE).parquet(path)
-
-
 def write_timeline_batch(entries: DataFrame, root: str, run_id: int, batch_id: int) -> None:
     """Store the snapshot entry of one micro-batch next to its log batch."""
     entries.select("write_seq", "entry").write.mode("overwrite").parquet(batch_dir(root, run_id, batch_id))
