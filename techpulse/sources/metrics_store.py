@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from techpulse.schemas import TIMELINE_ENTRY, WINDOW_UPDATE, WINDOW_UPDATE_CSV
 from techpulse.session import glob_paths, path_exists, touch_all
@@ -28,10 +29,11 @@ def batch_dir(root: str, run_id: int, batch_id: int) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}/batch_id={batch_id}"
 
 
-def write_log_batch(updates: DataFrame, root: str, run_id: int, batch_id: int) -> None:
+def write_log_batch(updates: DataFrame, root: str, run_id: int, batch_id: int,
+                    columns: list[str] | None = None) -> None:
     """Store one micro-batch of window updates in its own directory,
     replacing any earlier copy. The committer writes the completion marker."""
-    (updates.select(*_DATA_COLUMNS)
+    (updates.select(*(columns or _DATA_COLUMNS))
      .write.mode("overwrite").parquet(batch_dir(root, run_id, batch_id)))
 
 
@@ -59,19 +61,31 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
     return [m[: -len(MARKER) - 1] for m in markers]
 
 
-def empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], WINDOW_UPDATE)
+# A repository-grain update log: one count per (window, term, repository).
+WINDOW_REPO_UPDATE = StructType([
+    StructField("run_id", LongType()),
+    StructField("batch_id", LongType()),
+    StructField("window_start", TimestampType()),
+    StructField("window_end", TimestampType()),
+    StructField("matched_keyword", StringType()),
+    StructField("event_count", LongType()),
+    StructField("repo_name", StringType()),
+])
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
+def empty_log(spark: SparkSession, schema: StructType = WINDOW_UPDATE) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The stored update log with its declared schema, committed batches only;
     an absent or empty root reads as an empty typed table."""
+    data_schema = schema or WINDOW_UPDATE
     if not path_exists(spark, root):
-        return empty_log(spark)
+        return empty_log(spark, data_schema)
     dirs = committed_batches(spark, root)
     if not dirs:
-        return empty_log(spark)
-    data_schema = WINDOW_UPDATE
+        return empty_log(spark, data_schema)
     frame = (spark.read.schema(data_schema).option("basePath", root).parquet(*dirs))
     return frame.select(*[F.col(f.name).cast(f.dataType) for f in data_schema.fields])
 

@@ -24,28 +24,45 @@ from techpulse.operators import update_log as ul
 from techpulse.sources import metrics_store as store
 
 
+TERM_GRAIN = "term"
+REPOSITORY_GRAIN = "repository"
+
+
 @dataclass(frozen=True)
 class MetricsStreamSettings:
-    """Window length and slide, watermark delay and trigger of the job."""
+    """Window length and slide, watermark delay, trigger and state grain.
+
+    ``grain="term"`` keeps, per (window, term), the count and the list of
+    repository names, and stores updates in the update-log shape read by the
+    dashboard views. ``grain="repository"`` keeps one count per (window, term,
+    repository) instead: state and emitted rows stay small however many
+    mentions a popular term collects in one window, and term and repository
+    totals both follow by summing.
+    """
     window: str = "1 minute"
     slide: str | None = None
     watermark: str = "2 minutes"
     trigger_interval: str = "30 seconds"
     query_name: str | None = None
+    grain: str = TERM_GRAIN
 
 
 def window_updates(events: DataFrame, terms: Sequence[str],
                    settings: MetricsStreamSettings = MetricsStreamSettings()) -> DataFrame:
     """Watermarked window aggregation of a (streaming) flat-event DataFrame.
 
-    Per (window, term): ``event_count`` and ``repos``. The watermark is set on
-    the mention rows, so events without a match do not advance it.
+    Per (window, term): ``event_count`` and ``repos``; with the repository
+    grain, per (window, term, repo_name): ``event_count``. The watermark is set
+    on the mention rows, so events without a match do not advance it.
     """
     mention_rows = m.mentions(events, terms).select("event_time", "matched_keyword", "repo_name")
     win = (F.window("event_time", settings.window, settings.slide) if settings.slide
            else F.window("event_time", settings.window))
-    return (mention_rows.withWatermark("event_time", settings.watermark)
-            .groupBy(win.alias("window"), "matched_keyword")
+    watermarked = mention_rows.withWatermark("event_time", settings.watermark)
+    if settings.grain == REPOSITORY_GRAIN:
+        return (watermarked.groupBy(win.alias("window"), "matched_keyword", "repo_name")
+                .agg(F.count(F.lit(1)).alias("event_count")))
+    return (watermarked.groupBy(win.alias("window"), "matched_keyword")
             .agg(F.count(F.lit(1)).alias("event_count"), F.collect_list("repo_name").alias("repos")))
 
 
@@ -61,24 +78,27 @@ class MetricsStreamPaths:
         return cls(f"{folder}/checkpoint", f"{folder}/log", f"{folder}/timeline")
 
 
-def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int):
+def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, grain: str = TERM_GRAIN):
     """The ``foreachBatch`` function: store the batch's updates and snapshot.
 
     A batch with no output writes nothing, so batch ids in the log and the
     timeline have gaps. The batch is persisted while its three writes run and
     released afterwards; if an executor is lost the blocks are recomputed.
     """
+    detail = (F.col("repo_name") if grain == REPOSITORY_GRAIN
+              else F.sort_array("repos").alias("repos"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"),
-                            "matched_keyword", "event_count",
-                            F.sort_array("repos").alias("repos")).persist()
+                            "matched_keyword", "event_count", detail).persist()
         try:
             if rows.isEmpty():
                 return
-            store.write_log_batch(rows, paths.log, run_id, batch_id)
+            store.write_log_batch(rows, paths.log, run_id, batch_id, rows.columns)
             logged = rows.select(F.lit(run_id).cast("long").alias("run_id"),
-                                 F.lit(batch_id).cast("long").alias("batch_id"), *ul.LOG_COLUMNS[2:])
+                                 F.lit(batch_id).cast("long").alias("batch_id"),
+                                 "window_start", "matched_keyword", "event_count")
             snapshot = ul.encode_snapshots(ul.batch_snapshots(logged))
             store.write_timeline_batch(snapshot.withColumn("write_seq", F.col("batch_id")),
                                        paths.timeline, run_id, batch_id)
@@ -99,7 +119,7 @@ def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: Metrics
     """
     writer = (window_updates(events, terms, settings).writeStream
               .outputMode("update")
-              .foreachBatch(metrics_batch_writer(paths, run_id))
+              .foreachBatch(metrics_batch_writer(paths, run_id, settings.grain))
               .option("checkpointLocation", paths.checkpoint))
     if settings.query_name:
         writer = writer.queryName(settings.query_name)
@@ -117,9 +137,10 @@ def run_until_caught_up(query) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def stored_updates(spark: SparkSession, paths: MetricsStreamPaths) -> DataFrame:
+def stored_updates(spark: SparkSession, paths: MetricsStreamPaths, grain: str = TERM_GRAIN) -> DataFrame:
     """The committed update log of the run(s) stored under ``paths``."""
-    return store.read_log(spark, paths.log)
+    schema = store.WINDOW_REPO_UPDATE if grain == REPOSITORY_GRAIN else None
+    return store.read_log(spark, paths.log, schema)
 
 
 def stored_timeline(spark: SparkSession, paths: MetricsStreamPaths) -> DataFrame:
@@ -127,9 +148,13 @@ def stored_timeline(spark: SparkSession, paths: MetricsStreamPaths) -> DataFrame
 
 
 def final_window_counts(log: DataFrame) -> DataFrame:
-    """The last emitted count of every (window, term), over all runs stored."""
-    return (log.groupBy("window_start", "window_end", "matched_keyword")
-            .agg(F.max("event_count").alias("event_count")))
+    """The last emitted count of every (window, term), over all runs stored.
+    A repository-grain log is summed over the final count of each repository."""
+    keys = ["window_start", "window_end", "matched_keyword"]
+    if "repo_name" in log.columns:
+        per_repo = log.groupBy(*keys, "repo_name").agg(F.max("event_count").alias("event_count"))
+        return per_repo.groupBy(*keys).agg(F.sum("event_count").cast("long").alias("event_count"))
+    return log.groupBy(*keys).agg(F.max("event_count").alias("event_count"))
 
 
 def committed_batch_ids(spark: SparkSession, checkpoint: str) -> DataFrame:
