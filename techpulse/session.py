@@ -96,8 +96,8 @@ def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
     fs = jvm.org.apache.hadoop.fs.Path(paths[0]).getFileSystem(conf)
     if fs.getUri().getScheme() == "file":
         for p in paths:
-            local = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(p)).toUri().getPath()
-            with open(local, "wb"):
+            local = p[len("file:"):] if p.startswith("file:") else p
+            with open(local.replace("///", "/", 1) if local.startswith("///") else local, "wb"):
                 pass
         return
     from concurrent.futures import ThreadPoolExecutor

@@ -48,9 +48,11 @@ def write_log_bulk(spark: SparkSession, log: DataFrame, root: str) -> None:
     # batch in one task, so every batch directory gets a single file.
     distinct = (log.repartition("run_id", "batch_id")
                 .dropDuplicates(["run_id", "batch_id", "window_start", "matched_keyword"]))
-    (distinct.select("run_id", "batch_id", *_DATA_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "batch_id").parquet(root))
+    writer = distinct.select("run_id", "batch_id", *_DATA_COLUMNS).write.partitionBy("run_id", "batch_id")
+    if path_exists(spark, root):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    else:
+        writer.mode("errorifexists").parquet(root)
     directories = glob_paths(spark, f"{root.rstrip('/')}/run_id=*/batch_id=*")
     touch_all(spark, [f"{directory}/{MARKER}" for directory in directories])
 
