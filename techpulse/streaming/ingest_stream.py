@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from techpulse.operators import ingest
@@ -72,10 +73,12 @@ def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame
     """Streaming flat events of the tracked types, each id emitted once per
     horizon of fetch time (first copy in fetch order)."""
     flat = ingest.normalize_events(ingest.accepted_events(raw))
-    return (flat.withWatermark("collected_at", horizon)
+    kept = (flat.withWatermark("collected_at", horizon)
             .groupBy("event_id")
             .applyInPandasWithState(first_copies(horizon), FLAT_WITH_ORDER, _STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+    # Newly accepted events per micro-batch, reported in the query progress.
+    return kept.observe("ingest", F.count(F.lit(1)).alias("new_events"))
 
 
 @dataclass(frozen=True)

@@ -68,14 +68,17 @@ def window_updates(events: DataFrame, terms: Sequence[str],
 
 @dataclass(frozen=True)
 class MetricsStreamPaths:
-    """Where one run keeps its checkpoint, update log and timeline."""
+    """Where one run keeps its checkpoint, update log and timeline, and
+    optionally a CSV copy of every micro-batch for readers without Parquet."""
     checkpoint: str
     log: str
     timeline: str
+    csv: str | None = None
 
     @classmethod
-    def under(cls, folder: str) -> "MetricsStreamPaths":
-        return cls(f"{folder}/checkpoint", f"{folder}/log", f"{folder}/timeline")
+    def under(cls, folder: str, with_csv: bool = False) -> "MetricsStreamPaths":
+        return cls(f"{folder}/checkpoint", f"{folder}/log", f"{folder}/timeline",
+                   f"{folder}/csv" if with_csv else None)
 
 
 def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, grain: str = TERM_GRAIN):
@@ -102,6 +105,9 @@ def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, grain: str = TE
             snapshot = ul.encode_snapshots(ul.batch_snapshots(logged))
             store.write_timeline_batch(snapshot.withColumn("write_seq", F.col("batch_id")),
                                        paths.timeline, run_id, batch_id)
+            if paths.csv:
+                flat = rows if grain == REPOSITORY_GRAIN else rows.withColumn("repos", F.to_json("repos"))
+                store.write_csv(flat, store.batch_dir(paths.csv, run_id, batch_id))
         finally:
             rows.unpersist()
 
