@@ -105,6 +105,20 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("q")[2].alias("p99_lag_s"), "max_lag_s"))
 
 
+def repo_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (repository, term): when the repository first mentioned the term
+    (event time and UTC day), when it last did, and how many mentions it made.
+    Tracks adoption rather than volume: a repository counts once per term
+    however active it is. One keyed aggregation with map-side combining, so
+    the busiest repository is pre-aggregated in every task."""
+    return (message_mentions(spark, data_dir)
+            .groupBy(F.col("repo_name").alias("repository"), "matched_keyword")
+            .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+                 F.count(F.lit(1)).alias("mentions"))
+            .select("repository", "matched_keyword", "first_seen", utc_day("first_seen").alias("first_day"),
+                    "last_seen", "mentions"))
+
+
 def term_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per term and UTC day with the previous calendar day's count (0
     when that day had none) and the change. The previous day comes from an

@@ -185,6 +185,11 @@ SELECT d.day, d.matched_keyword, d.mentions, coalesce(p.mentions, 0) AS previous
        d.mentions - coalesce(p.mentions, 0) AS change
 FROM daily d LEFT JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day"""
 
+REPO_FIRST_MENTIONS_SQL = MESSAGE_MENTIONS + """
+SELECT repo_name AS repository, matched_keyword, min(event_time) AS first_seen,
+       CAST(min(event_time) AS DATE) AS first_day, max(event_time) AS last_seen, count(*) AS mentions
+FROM mentions GROUP BY ALL"""
+
 # Raw events: text extraction, flattening, filtering and deduplication.
 _RAW_TEXT = """
 raw_text AS (
@@ -477,6 +482,7 @@ def by_query() -> dict[str, str]:
         "approx_top_repos": APPROX_TOP_REPOS_EXACT_SQL,
         "top_terms": TOP_TERMS_SQL,
         "term_daily_change": TERM_DAILY_CHANGE_SQL,
+        "repo_first_mentions": REPO_FIRST_MENTIONS_SQL,
         "filter_event_types": FILTER_EVENT_TYPES_SQL,
         "require_event_id": REQUIRE_EVENT_ID_SQL,
         "extract_text": EXTRACT_TEXT_SQL,
