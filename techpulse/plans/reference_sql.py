@@ -258,6 +258,14 @@ RAW_BACKFILL_TERM_TOTALS_SQL = "WITH " + ",".join(
     [_RAW_TEXT, _ACCEPTED, _INGESTED, _kept("ingested"), _vocab("default"), _MENTIONS]) + """
 SELECT matched_keyword, count(*) AS mentions FROM mentions GROUP BY ALL"""
 
+RAW_EVENT_SCAN_SQL = """
+SELECT id, type, actor, repo, created_at, payload, poll_id, poll_pos, fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM repo_events"""
+
+KAFKA_SOURCE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", "timestampType"
+FROM activity_messages"""
+
 REPLAY_SCAN_SQL = """
 SELECT event_id, event_type, repo_name, actor_login, created_at, collected_at, text_content FROM landed_events"""
 
@@ -492,6 +500,8 @@ def by_query() -> dict[str, str]:
         "ingest_raw_events": INGEST_RAW_EVENTS_SQL,
         "raw_backfill_term_totals": RAW_BACKFILL_TERM_TOTALS_SQL,
         "replay_scan": REPLAY_SCAN_SQL,
+        "raw_event_scan": RAW_EVENT_SCAN_SQL,
+        "kafka_source": KAFKA_SOURCE_SQL,
         "metrics_scan": METRICS_SCAN_SQL,
         "metrics_sink": METRICS_SINK_SQL,
         "batch_keyword_totals": BATCH_KEYWORD_TOTALS_SQL,

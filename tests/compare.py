@@ -20,6 +20,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(value):
+    if hasattr(value, "asDict"):
+        return norm(value.asDict())
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -34,8 +36,6 @@ def norm(value):
         return int(value) if value == int(value) else round(float(value), 6)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from techpulse.plans import dashboard_jobs, ingest_jobs, log_jobs, mention_jobs
+from tests.compare import norm
 
 
 def total(df, col):
@@ -101,3 +104,20 @@ def test_arrival_lag_profile_against_exact_values(spark, odd):
         if present:
             assert r.max_lag_s == present[-1]
             assert r.p50_lag_s in present and r.p50_lag_s <= r.p90_lag_s <= r.p99_lag_s <= r.max_lag_s
+
+
+def test_messages_round_trip_on_the_table(spark, odd):
+    from techpulse.sources.messages import decode_messages
+    landed = ingest_jobs.replay_scan(spark, odd)
+    encoded = ingest_jobs.encode_messages(spark, odd)
+    assert encoded.filter(F.col("key").isNull()).count() == landed.filter(
+        F.col("repo_name").isNull() | (F.col("repo_name") == "")).count()
+    decoded = decode_messages(encoded, keep=())
+    assert Counter(tuple(r) for r in decoded.collect()) == Counter(tuple(r) for r in landed.collect())
+
+
+def test_csv_export_round_trip_on_the_table(spark, odd):
+    from techpulse.operators import update_log as ul
+    exported = ul.from_csv_rows(log_jobs.metrics_csv_export(spark, odd)).select(*ul.LOG_COLUMNS)
+    expected = ul.sorted_repos(ul.distinct_updates(log_jobs.metrics_scan(spark, odd))).select(*ul.LOG_COLUMNS)
+    assert Counter(map(norm, exported.collect())) == Counter(map(norm, expected.collect()))
