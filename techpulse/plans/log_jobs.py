@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from techpulse.functions.times import utc_day
 from techpulse.operators import update_log as ul
 from techpulse.operators.leaderboards import top_n_per_group
 from techpulse.plans.inputs import update_log
-
-from techpulse.session import new_run_folder, path_exists
+from techpulse.schemas import WINDOW_UPDATE
+from techpulse.session import new_run_folder, path_exists, remove_own_folder
 from techpulse.sources import metrics_store as store
 
+# The current-state table: the latest emitted row of every (run, window, term).
+STATE_TABLE = StructType([
+    StructField("run_id", WINDOW_UPDATE["run_id"].dataType),
+    StructField("window_start", WINDOW_UPDATE["window_start"].dataType),
+    StructField("matched_keyword", WINDOW_UPDATE["matched_keyword"].dataType),
+    StructField("window_end", WINDOW_UPDATE["window_end"].dataType),
+    StructField("event_count", WINDOW_UPDATE["event_count"].dataType),
+    StructField("repos", WINDOW_UPDATE["repos"].dataType),
+    StructField("last_batch_id", WINDOW_UPDATE["batch_id"].dataType),
+    StructField("window_day", DateType()),
+])
+
 
 def metrics_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored update log with its declared schema, every row."""
@@ -77,28 +94,41 @@ def term_repo_leaderboard(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return top_n_per_group(per_pair, "keyword", "repository", n)
 
 
+# Days one merge may touch; a streaming batch touches one or two, a full
+# backfill one per day of history.
+MAX_STATE_DAYS = 100_000
+
+
 def upsert_state(spark: SparkSession, state_root: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the current-state table under ``state_root``.
 
-    Each merge writes a new version folder (a table is never overwritten
-    while it is read) and then records it as current. Returns the new state
-    as written.
+    The table is partitioned by the UTC day of ``window_start``. A merge reads
+    only the days its updates touch (partition pruning), merges them, stages
+    the result in a scratch folder and then replaces just those day
+    partitions, so its cost follows the updates, not the table: with a
+    watermark, a streaming batch touches the latest day or two. Merging the
+    same batch again leaves the table unchanged. Returns the state table.
     """
-    current_file = f"{state_root}/_current"
-    current = _current_version(spark, current_file)
-    state = spark.read.parquet(f"{state_root}/v{current}") if current is not None else None
-    merged = ul.merge_state(state, updates)
-    version = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{state_root}/v{version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(current_file)
-    return spark.read.parquet(f"{state_root}/v{version}")
-
-
-def _current_version(spark: SparkSession, current_file: str) -> int | None:
-    if not path_exists(spark, current_file):
-        return None
-    row = spark.read.parquet(current_file).first()
-    return None if row is None else int(row.version)
+    days = [r.window_day for r in updates.select(utc_day("window_start").alias("window_day"))
+            .distinct().limit(MAX_STATE_DAYS + 1).collect()]
+    if len(days) > MAX_STATE_DAYS:
+        raise ValueError(f"one merge may touch at most {MAX_STATE_DAYS} days")
+    exists = path_exists(spark, state_root)
+    current = None
+    if exists:
+        current = (spark.read.schema(STATE_TABLE).parquet(state_root)
+                   .filter(F.col("window_day").isin(days)).drop("window_day"))
+    merged = ul.merge_state(current, updates).withColumn("window_day", utc_day("window_start"))
+    staging = f"{state_root}_staging/{uuid.uuid4().hex}"
+    merged.write.partitionBy("window_day").parquet(staging)
+    staged = spark.read.schema(STATE_TABLE).parquet(staging)
+    writer = staged.write.partitionBy("window_day")
+    if exists:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(state_root)
+    else:
+        writer.parquet(state_root)
+    remove_own_folder(spark, staging)
+    return spark.read.schema(STATE_TABLE).parquet(state_root).drop("window_day")
 
 
 def window_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same
+    run (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths matching a glob, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -110,4 +119,5 @@ def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
 
 
 __all__ = ["build_session", "work_root", "new_run_folder", "path_exists", "glob_paths", "touch_all",
+           "remove_own_folder",
            "CHECKPOINT_CONF"]

@@ -120,3 +120,18 @@ def test_publish_through_a_client(spark, tmp_path):
     assert len(stored) == rows.count()
     assert "0|total_ai_events_detected||5" in stored
     assert "1|total_ai_events_detected||1" in stored
+
+
+def test_upsert_rewrites_only_touched_days(spark):
+    import glob
+    d1 = dt.datetime(2026, 3, 3, 0, 0)
+    rows = ROWS + [(0, 4, d1, d1 + dt.timedelta(minutes=1), "rag", 1, ["q"])]
+    df = log(spark, rows)
+    root = new_run_folder(spark, "test_state_days") + "/state"
+    log_jobs.upsert_state(spark, root, df.filter("batch_id < 4"))
+    local = root[len("file:"):] if root.startswith("file:") else root
+    first_day = sorted(glob.glob(f"{local}/window_day=2026-03-02/*.parquet"))
+    state = log_jobs.upsert_state(spark, root, df.filter("batch_id = 4"))
+    assert sorted(glob.glob(f"{local}/window_day=2026-03-02/*.parquet")) == first_day
+    assert glob.glob(f"{local}/window_day=2026-03-03/*.parquet")
+    assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in ul.merge_state(None, df).collect())
