@@ -6,11 +6,13 @@ most once, on its grouping key, after map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from techpulse.operators import ingest, mentions as m, sketches, windows
-from techpulse.plans.inputs import decoded_messages, landed_events, raw_events, spread_if_narrow, vocabulary
+from techpulse.plans.inputs import (decoded_messages, landed_events, message_log_for_matching, raw_events,
+                                   spread_if_narrow, vocabulary)
+from techpulse.sources.messages import decode_messages as decode_message_values
 from techpulse.functions.times import parse_iso_timestamp, utc_day
 from techpulse.operators.leaderboards import top_n
 from techpulse.session import new_run_folder
@@ -18,6 +20,12 @@ from techpulse.session import new_run_folder
 _MSG_ID = ["partition", "offset"]
 
 
+def decode_messages_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages that also keep their append time."""
+    return decode_message_values(message_log_for_matching(spark, data_dir),
+                                 keep=("partition", "offset", "timestamp"))
+
+
 def kept_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages that have an id, a repository and a parseable time,
     with cleaned and combined text."""
@@ -105,6 +113,51 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("q")[2].alias("p99_lag_s"), "max_lag_s"))
 
 
+# Watermark delays compared by ``watermark_sweep``, in seconds.
+SWEEP_DELAYS = (60, 120, 300, 600, 1800, 3600)
+
+
+def watermark_sweep(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = SWEEP_DELAYS,
+                    window_seconds: int = 60) -> DataFrame:
+    """For each watermark delay, how many mentions arrive after the watermark
+    has already passed the end of their window.
+
+    Messages are taken in arrival order (append time, then partition and
+    offset) and the watermark is advanced continuously: before each message it
+    is the latest mention event time seen so far minus the delay. A streaming
+    run advances it once per micro-batch, so its drops stay at or below these
+    counts; the sweep shows which delay keeps late mentions rare.
+
+    The running maximum is a distributed prefix scan: arrivals are cut into
+    one-minute chunks, the maximum of all earlier chunks comes from a small
+    per-chunk table, and only the running maximum inside a chunk needs an
+    ordered window, partitioned by chunk.
+    """
+    terms = vocabulary(spark, data_dir)
+    msgs = decode_messages_with_arrival(spark, data_dir)
+    rows = (m.mentions(msgs, terms)
+            .select("partition", "offset", "timestamp", "event_time",
+                    F.window("event_time", f"{window_seconds} seconds").end.alias("window_end"))
+            .withColumn("chunk", F.floor(F.unix_micros("timestamp") / F.lit(60_000_000))))
+    per_chunk = rows.groupBy("chunk").agg(F.max("event_time").alias("chunk_max"))
+    before_chunk = per_chunk.select(
+        "chunk", F.max("chunk_max").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("earlier_max"))
+    in_chunk = Window.partitionBy("chunk").orderBy("timestamp", "partition", "offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    seen = (rows.withColumn("chunk_so_far", F.max("event_time").over(in_chunk))
+            .join(before_chunk, "chunk")
+            .withColumn("latest_seen", F.greatest("chunk_so_far", "earlier_max")))
+    slack = F.unix_seconds("latest_seen") - F.unix_seconds("window_end")
+    counts = seen.agg(F.count(F.lit(1)).alias("mentions"),
+                      *[F.count_if(slack >= d).alias(f"late_{d}") for d in delays])
+    stacked = F.explode(F.array(*[F.struct(F.lit(d).cast("long").alias("delay_seconds"),
+                                           F.col(f"late_{d}").alias("late_mentions")) for d in delays]))
+    return (counts.select("mentions", stacked.alias("d"))
+            .select("d.delay_seconds", "mentions", "d.late_mentions",
+                    (F.col("d.late_mentions") / F.greatest(F.col("mentions"), F.lit(1))).alias("late_share")))
+
+
 def repo_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (repository, term): when the repository first mentioned the term
     (event time and UTC day), when it last did, and how many mentions it made.

@@ -121,3 +121,24 @@ def test_csv_export_round_trip_on_the_table(spark, odd):
     exported = ul.from_csv_rows(log_jobs.metrics_csv_export(spark, odd)).select(*ul.LOG_COLUMNS)
     expected = ul.sorted_repos(ul.distinct_updates(log_jobs.metrics_scan(spark, odd))).select(*ul.LOG_COLUMNS)
     assert Counter(map(norm, exported.collect())) == Counter(map(norm, expected.collect()))
+
+
+def test_watermark_sweep_against_a_sequential_scan(spark, odd):
+    from techpulse.plans.inputs import vocabulary
+    from techpulse.operators import mentions as m
+    delays = (60, 600, 3600)
+    got = {r.delay_seconds: (r.mentions, r.late_mentions)
+           for r in mention_jobs.watermark_sweep(spark, odd, delays).collect()}
+    rows = m.mentions(mention_jobs.decode_messages_with_arrival(spark, odd), vocabulary(spark, odd)).select(
+        "timestamp", "partition", "offset", F.unix_seconds("event_time").alias("e"),
+        F.unix_seconds(F.window("event_time", "60 seconds").end).alias("end")).collect()
+    # The same rule as a plain sequential scan over arrival order.
+    ordered = sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset))
+    late = {d: 0 for d in delays}
+    latest = None
+    for r in ordered:
+        if latest is not None:
+            for d in delays:
+                late[d] += latest - r.end >= d
+        latest = r.e if latest is None else max(latest, r.e)
+    assert got == {d: (len(rows), late[d]) for d in delays}
