@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from techpulse.schemas import TIMELINE_ENTRY, WINDOW_UPDATE
+from techpulse.session import path_exists
 from techpulse.sources.landed import read_landed_events
 from techpulse.sources.messages import decode_messages, read_message_log
 from techpulse.sources.raw_events import read_raw_events
@@ -46,12 +47,22 @@ def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_events(spark, table_path(data_dir, "landed_events"))
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Stored metrics; before the first write the storage is absent and reads
+    as an empty table with the declared columns."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_parquet(spark, path, schema)
+
+
 def update_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, "window_updates"), WINDOW_UPDATE)
+    """The update log of the streaming metrics job (empty when absent)."""
+    return _stored_or_empty(spark, table_path(data_dir, "window_updates"), WINDOW_UPDATE)
 
 
 def timeline_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, "timeline_entries"), TIMELINE_ENTRY)
+    """Stored timeline snapshots (empty when absent)."""
+    return _stored_or_empty(spark, table_path(data_dir, "timeline_entries"), TIMELINE_ENTRY)
 
 
 def vocabulary(spark: SparkSession, data_dir: str, list_name: str = "default") -> list[str]:

@@ -135,3 +135,12 @@ def test_upsert_rewrites_only_touched_days(spark):
     assert sorted(glob.glob(f"{local}/window_day=2026-03-02/*.parquet")) == first_day
     assert glob.glob(f"{local}/window_day=2026-03-03/*.parquet")
     assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in ul.merge_state(None, df).collect())
+
+
+def test_absent_storage_reads_empty(spark, tmp_path):
+    empty_dir = str(tmp_path)
+    scanned = log_jobs.metrics_scan(spark, empty_dir)
+    assert scanned.count() == 0 and scanned.schema == WINDOW_UPDATE
+    assert log_jobs.running_total(spark, empty_dir).first().total == 0
+    assert dashboard_jobs.top_technology(spark, empty_dir).first().top_technology == "-"
+    assert dashboard_jobs.kpi_summary(spark, empty_dir).count() == 0
