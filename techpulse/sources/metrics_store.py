@@ -2,12 +2,18 @@
 
 Layout of a log root::
 
-    <root>/run_id=<r>/batch_id=<b>/part-*.parquet
-    <root>/run_id=<r>/batch_id=<b>/_SUCCESS      completion marker
+    <root>/run_id=<r>/segment=<k>/batch_id=<b>/part-*.parquet
+    <root>/run_id=<r>/segment=<k>/batch_id=<b>/_SUCCESS    completion marker
+    <root>/compacted/run_id=<r>/segment=<k>/part-*.parquet  a closed segment as one table
+    <root>/compacted/run_id=<r>/segment=<k>/_SUCCESS
 
 Each micro-batch is written to its own directory with overwrite, so a replay
 of the batch replaces the earlier copy. Readers take only directories that
-hold the marker, so a batch that is half written is never read.
+hold the marker, so a batch that is half written is never read. Batches are
+grouped in segments of ``SEGMENT_BATCHES`` consecutive ids per run; once a
+run has moved past a segment, ``compact_segment`` rewrites it as one table and
+readers take that table instead of listing the segment's batch directories,
+so what a reader lists grows with the number of segments, not of batches.
 """
 
 from __future__ import annotations
@@ -22,11 +28,17 @@ from techpulse.schemas import TIMELINE_ENTRY, WINDOW_UPDATE, WINDOW_UPDATE_CSV
 from techpulse.session import glob_paths, path_exists, touch_all
 
 MARKER = "_SUCCESS"
+SEGMENT_BATCHES = 10_000
+COMPACTED = "compacted"
 _DATA_COLUMNS = ["window_start", "window_end", "matched_keyword", "event_count", "repos"]
 
 
+def segment_of(batch_id: int) -> int:
+    return batch_id // SEGMENT_BATCHES
+
+
 def batch_dir(root: str, run_id: int, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/run_id={run_id}/batch_id={batch_id}"
+    return f"{root.rstrip('/')}/run_id={run_id}/segment={segment_of(batch_id)}/batch_id={batch_id}"
 
 
 def write_log_batch(updates: DataFrame, root: str, run_id: int, batch_id: int,
@@ -48,19 +60,68 @@ def write_log_bulk(spark: SparkSession, log: DataFrame, root: str) -> None:
     # batch in one task, so every batch directory gets a single file.
     distinct = (log.repartition("run_id", "batch_id")
                 .dropDuplicates(["run_id", "batch_id", "window_start", "matched_keyword"]))
-    writer = distinct.select("run_id", "batch_id", *_DATA_COLUMNS).write.partitionBy("run_id", "batch_id")
+    rows = distinct.select("run_id", F.floor(F.col("batch_id") / F.lit(SEGMENT_BATCHES)).alias("segment"),
+                           "batch_id", *_DATA_COLUMNS)
+    writer = rows.write.partitionBy("run_id", "segment", "batch_id")
     if path_exists(spark, root):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
     else:
         writer.mode("errorifexists").parquet(root)
-    directories = glob_paths(spark, f"{root.rstrip('/')}/run_id=*/batch_id=*")
+    directories = glob_paths(spark, f"{root.rstrip('/')}/run_id=*/segment=*/batch_id=*")
     touch_all(spark, [f"{directory}/{MARKER}" for directory in directories])
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Batch directories that hold the completion marker."""
-    markers = glob_paths(spark, f"{root.rstrip('/')}/run_id=*/batch_id=*/{MARKER}")
-    return [m[: -len(MARKER) - 1] for m in markers]
+def _segments(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(run_id=..., segment=...) folder names of every segment of the log."""
+    found = []
+    for path in glob_paths(spark, f"{root.rstrip('/')}/run_id=*/segment=*"):
+        run_part, segment_part = path.rstrip("/").split("/")[-2:]
+        found.append((run_part, segment_part))
+    return found
+
+
+def compact_segment(spark: SparkSession, root: str, run_id: int, segment: int) -> str:
+    """Rewrite the committed batches of one closed segment as one table with
+    a ``batch_id`` column. Call it once the run writes to a later segment;
+    batch directories stay in place (a reader then takes the table)."""
+    source = f"{root.rstrip('/')}/run_id={run_id}/segment={segment}"
+    target = f"{root.rstrip('/')}/{COMPACTED}/run_id={run_id}/segment={segment}"
+    markers = glob_paths(spark, f"{source}/batch_id=*/{MARKER}")
+    dirs = [m[: -len(MARKER) - 1] for m in markers]
+    batch_schema = StructType([f for f in WINDOW_UPDATE.fields if f.name != "run_id"])
+    frame = (spark.read.schema(batch_schema).option("basePath", source).parquet(*dirs)
+             if dirs else spark.createDataFrame([], batch_schema))
+    frame.select("batch_id", *_DATA_COLUMNS).write.mode("overwrite").parquet(target)
+    return target
+
+
+def closed_segments(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """(run, segment) pairs below the latest segment of their run and not yet
+    compacted: the ones ``compact_segment`` can rewrite."""
+    latest: dict[int, int] = {}
+    pairs = []
+    for run_part, segment_part in _segments(spark, root):
+        run_id, segment = int(run_part.split("=")[1]), int(segment_part.split("=")[1])
+        pairs.append((run_id, segment))
+        latest[run_id] = max(latest.get(run_id, segment), segment)
+    compacted = {(int(p.split("/")[-3].split("=")[1]), int(p.split("/")[-2].split("=")[1]))
+                 for p in glob_paths(spark, f"{root.rstrip('/')}/{COMPACTED}/run_id=*/segment=*/{MARKER}")}
+    return sorted((r, k) for r, k in pairs if k < latest[r] and (r, k) not in compacted)
+
+
+def committed_batches(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """Compacted segment folders, and the committed batch directories of the
+    segments that are not compacted."""
+    base = root.rstrip("/")
+    compacted = [m[: -len(MARKER) - 1] for m in glob_paths(spark, f"{base}/{COMPACTED}/run_id=*/segment=*/{MARKER}")]
+    done = {tuple(path.split("/")[-2:]) for path in compacted}
+    batches = []
+    for run_part, segment_part in _segments(spark, base):
+        if (run_part, segment_part) in done:
+            continue
+        markers = glob_paths(spark, f"{base}/{run_part}/{segment_part}/batch_id=*/{MARKER}")
+        batches.extend(m[: -len(MARKER) - 1] for m in markers)
+    return compacted, batches
 
 
 # A repository-grain update log: one count per (window, term, repository).
@@ -79,17 +140,32 @@ def empty_log(spark: SparkSession, schema: StructType = WINDOW_UPDATE) -> DataFr
     return spark.createDataFrame([], schema)
 
 
+def _read_stored(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
+    """Compacted segments and committed batch directories under ``root``,
+    with the declared schema (partition folders supply run and batch ids)."""
+    if not path_exists(spark, root):
+        return None
+    compacted, batches = committed_batches(spark, root)
+    parts = []
+    if batches:
+        parts.append(spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*batches))
+    if compacted:
+        parts.append(spark.read.schema(schema)
+                     .option("basePath", f"{root.rstrip('/')}/{COMPACTED}").parquet(*compacted))
+    if not parts:
+        return None
+    frame = parts[0]
+    for part in parts[1:]:
+        frame = frame.unionByName(part)
+    return frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The stored update log with its declared schema, committed batches only;
     an absent or empty root reads as an empty typed table."""
     data_schema = schema or WINDOW_UPDATE
-    if not path_exists(spark, root):
-        return empty_log(spark, data_schema)
-    dirs = committed_batches(spark, root)
-    if not dirs:
-        return empty_log(spark, data_schema)
-    frame = (spark.read.schema(data_schema).option("basePath", root).parquet(*dirs))
-    return frame.select(*[F.col(f.name).cast(f.dataType) for f in data_schema.fields])
+    frame = _read_stored(spark, root, data_schema)
+    return frame if frame is not None else empty_log(spark, data_schema)
 
 
 def write_timeline_batch(entries: DataFrame, root: str, run_id: int, batch_id: int) -> None:
@@ -100,14 +176,10 @@ def write_timeline_batch(entries: DataFrame, root: str, run_id: int, batch_id: i
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Stored timeline entries (run, write order, JSON text); absent storage
     reads as an empty typed table."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], TIMELINE_ENTRY)
-    dirs = committed_batches(spark, root)
-    if not dirs:
-        return spark.createDataFrame([], TIMELINE_ENTRY)
-    frame = (spark.read.schema("write_seq bigint, entry string, run_id bigint, batch_id bigint")
-             .option("basePath", root).parquet(*dirs))
-    return frame.select("run_id", "write_seq", "entry")
+    schema = StructType([StructField("run_id", LongType()), StructField("write_seq", LongType()),
+                         StructField("entry", StringType())])
+    frame = _read_stored(spark, root, schema)
+    return frame if frame is not None else spark.createDataFrame([], TIMELINE_ENTRY)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

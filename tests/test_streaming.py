@@ -69,5 +69,5 @@ def test_repository_grain_and_csv_copy(spark):
     paths = run(spark, ms.REPOSITORY_GRAIN)
     finals = ms.final_window_counts(ms.stored_updates(spark, paths, ms.REPOSITORY_GRAIN)).collect()
     assert {r.window_start.minute for r in finals} == {0, 8, 10}
-    csv = spark.read.option("header", True).csv(f"{paths.csv}/*/*")
+    csv = spark.read.option("header", True).csv(f"{paths.csv}/*/*/*")
     assert csv.filter(F.col("repo_name") == "o/r").count() == csv.count() > 0

@@ -81,7 +81,7 @@ def test_store_skips_uncommitted_batches(spark):
     # A batch directory without its completion marker, as left by a crash.
     df.filter("run_id = 0 AND batch_id = 3").select("window_start", "window_end", "matched_keyword",
                                                     "event_count", "repos").write.parquet(
-        f"{root}/run_id=0/batch_id=3/_temporary_data", mode="overwrite")
+        f"{store.batch_dir(root, 0, 3)}/_temporary_data", mode="overwrite")
     got = store.read_log(spark, root).collect()
     assert [(r.run_id, r.batch_id) for r in got] == [(1, 0)]
 
@@ -144,3 +144,20 @@ def test_absent_storage_reads_empty(spark, tmp_path):
     assert log_jobs.running_total(spark, empty_dir).first().total == 0
     assert dashboard_jobs.top_technology(spark, empty_dir).first().top_technology == "-"
     assert dashboard_jobs.kpi_summary(spark, empty_dir).count() == 0
+
+
+def test_compacted_segments_read_the_same(spark, monkeypatch):
+    monkeypatch.setattr(store, "SEGMENT_BATCHES", 2)
+    root = new_run_folder(spark, "test_compact") + "/log"
+    df = log(spark)
+    store.write_log_bulk(spark, df, root)
+    before = sorted(tuple(r) for r in ul.sorted_repos(store.read_log(spark, root)).collect())
+    closed = store.closed_segments(spark, root)
+    assert closed == [(0, 0)]
+    for run_id, segment in closed:
+        store.compact_segment(spark, root, run_id, segment)
+    assert store.closed_segments(spark, root) == []
+    compacted, batches = store.committed_batches(spark, root)
+    assert len(compacted) == 1 and all("segment=0" not in b or "run_id=1" in b for b in batches)
+    after = sorted(tuple(r) for r in ul.sorted_repos(store.read_log(spark, root)).collect())
+    assert after == before
