@@ -88,22 +88,27 @@ def compact_segment(spark: SparkSession, root: str, run_id: int, segment: int) -
     target = f"{root.rstrip('/')}/{COMPACTED}/run_id={run_id}/segment={segment}"
     markers = glob_paths(spark, f"{source}/batch_id=*/{MARKER}")
     dirs = [m[: -len(MARKER) - 1] for m in markers]
-    batch_schema = StructType([f for f in WINDOW_UPDATE.fields if f.name != "run_id"])
-    frame = (spark.read.schema(batch_schema).option("basePath", source).parquet(*dirs)
-             if dirs else spark.createDataFrame([], batch_schema))
-    frame.select("batch_id", *_DATA_COLUMNS).write.mode("overwrite").parquet(target)
+    if not dirs:
+        return target
+    # Keep whatever columns the batches hold (log or timeline rows).
+    frame = spark.read.option("basePath", source).parquet(*dirs)
+    frame.write.mode("overwrite").parquet(target)
     return target
 
 
-def closed_segments(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """(run, segment) pairs below the latest segment of their run and not yet
-    compacted: the ones ``compact_segment`` can rewrite."""
-    latest: dict[int, int] = {}
+def closed_segments(spark: SparkSession, root: str,
+                    current: dict[int, int] | None = None) -> list[tuple[int, int]]:
+    """(run, segment) pairs below the current segment of their run and not yet
+    compacted: the ones ``compact_segment`` can rewrite. The current segment
+    of a run is taken from ``current`` when given (a writer knows it before
+    its batch exists), else it is the latest segment stored."""
+    latest: dict[int, int] = dict(current or {})
     pairs = []
     for run_part, segment_part in _segments(spark, root):
         run_id, segment = int(run_part.split("=")[1]), int(segment_part.split("=")[1])
         pairs.append((run_id, segment))
-        latest[run_id] = max(latest.get(run_id, segment), segment)
+        if current is None or run_id not in current:
+            latest[run_id] = max(latest.get(run_id, segment), segment)
     compacted = {(int(p.split("/")[-3].split("=")[1]), int(p.split("/")[-2].split("=")[1]))
                  for p in glob_paths(spark, f"{root.rstrip('/')}/{COMPACTED}/run_id=*/segment=*/{MARKER}")}
     return sorted((r, k) for r, k in pairs if k < latest[r] and (r, k) not in compacted)
@@ -146,18 +151,20 @@ def _read_stored(spark: SparkSession, root: str, schema: StructType) -> DataFram
     if not path_exists(spark, root):
         return None
     compacted, batches = committed_batches(spark, root)
+    columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     parts = []
     if batches:
-        parts.append(spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*batches))
+        parts.append(spark.read.schema(schema).option("basePath", root.rstrip("/"))
+                     .parquet(*batches).select(*columns))
     if compacted:
-        parts.append(spark.read.schema(schema)
-                     .option("basePath", f"{root.rstrip('/')}/{COMPACTED}").parquet(*compacted))
+        parts.append(spark.read.schema(schema).option("basePath", f"{root.rstrip('/')}/{COMPACTED}")
+                     .parquet(*compacted).select(*columns))
     if not parts:
         return None
     frame = parts[0]
     for part in parts[1:]:
         frame = frame.unionByName(part)
-    return frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return frame
 
 
 def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:

@@ -92,6 +92,8 @@ def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, grain: str = TE
               else F.sort_array("repos").alias("repos"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % store.SEGMENT_BATCHES == 0:
+            compact_closed_segments(batch.sparkSession, paths, run_id, store.segment_of(batch_id))
         rows = batch.select(F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"),
                             "matched_keyword", "event_count", detail).persist()
@@ -114,6 +116,15 @@ def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, grain: str = TE
     return write
 
 
+def compact_closed_segments(spark: SparkSession, paths: MetricsStreamPaths, run_id: int,
+                            current_segment: int) -> None:
+    """Compact the log and timeline segments this run has moved past."""
+    for root in (paths.log, paths.timeline):
+        for run, segment in store.closed_segments(spark, root, {run_id: current_segment}):
+            if run == run_id:
+                store.compact_segment(spark, root, run, segment)
+
+
 def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: MetricsStreamPaths, run_id: int,
                          settings: MetricsStreamSettings = MetricsStreamSettings(),
                          available_now: bool = False):

@@ -71,3 +71,15 @@ def test_repository_grain_and_csv_copy(spark):
     assert {r.window_start.minute for r in finals} == {0, 8, 10}
     csv = spark.read.option("header", True).csv(f"{paths.csv}/*/*/*")
     assert csv.filter(F.col("repo_name") == "o/r").count() == csv.count() > 0
+
+
+def test_sink_compacts_segments_it_moved_past(spark, monkeypatch):
+    from techpulse.sources import metrics_store as store
+    monkeypatch.setattr(store, "SEGMENT_BATCHES", 2)
+    paths = run(spark)
+    compacted, _ = store.committed_batches(spark, paths.log)
+    assert len(compacted) == 2
+    log = ms.stored_updates(spark, paths)
+    emitted = sorted((r.batch_id, r.window_start.minute, r.event_count) for r in log.collect())
+    assert emitted == [(0, 0, 2), (1, 0, 3), (2, 10, 1), (3, 0, 4), (4, 8, 1)]
+    assert ms.stored_timeline(spark, paths).count() == 5
