@@ -61,12 +61,18 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAU
     """Subscribe to the event topic. Starts from the latest offsets by default
     and tolerates data loss (expired offsets are skipped, not fatal). Needs the
     spark-sql-kafka connector on the classpath."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
-            .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "false"))
+    try:
+        return reader.load()
+    except Exception as error:
+        if "kafka" in str(error).lower() and "data source" in str(error).lower():
+            raise RuntimeError("the Kafka source needs the spark-sql-kafka connector on the classpath "
+                               "(spark.jars.packages)") from error
+        raise
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:

@@ -135,3 +135,25 @@ def test_saved_events_json_array(spark, tmp_path):
         got.setdefault(r.event_id, []).append(r.matched_keyword)
     assert got == {"s1": ["langchain", "rag", "openai", "embedding"], "s2": ["llm"],
                    "s3": ["vector database", "generative ai"]}
+
+
+def test_kafka_frames(spark):
+    df = spark.createDataFrame([("1", "PushEvent", "o/r", "u", None, None, "t")],
+                               "event_id string, event_type string, repo_name string, actor_login string,"
+                               " created_at string, collected_at string, text_content string")
+    frame = msg.kafka_frame(msg.encode_messages(df), "topic-a")
+    assert frame.columns == ["key", "value", "topic"]
+    assert frame.first().topic == "topic-a"
+    opts = msg.kafka_sink_options("broker:9092", "topic-a")
+    assert opts["kafka.retries"] == "5" and opts["kafka.linger.ms"] == "200" and opts["topic"] == "topic-a"
+
+
+def test_kafka_source_explains_a_missing_connector(spark):
+    import pytest
+    try:
+        df = msg.kafka_source(spark, "localhost:1", "t")
+    except RuntimeError as error:
+        assert "spark-sql-kafka" in str(error)
+    else:
+        assert df.isStreaming
+        pytest.skip("the Kafka connector is installed")
