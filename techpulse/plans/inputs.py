@@ -19,8 +19,13 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     work that follows (JSON decoding, regular expressions, substring tests)
     dominates. Large inputs already have many splits and pass unchanged, so
     no shuffle is added where the scan itself is parallel."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) plan as they are.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
