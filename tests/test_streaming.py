@@ -83,3 +83,30 @@ def test_sink_compacts_segments_it_moved_past(spark, monkeypatch):
     emitted = sorted((r.batch_id, r.window_start.minute, r.event_count) for r in log.collect())
     assert emitted == [(0, 0, 2), (1, 0, 3), (2, 10, 1), (3, 0, 4), (4, 8, 1)]
     assert ms.stored_timeline(spark, paths).count() == 5
+
+
+def test_stream_equals_batch_when_nothing_is_late(spark):
+    import random
+    from techpulse.operators import mentions as m
+    from techpulse.operators import windows
+    rng = random.Random(7)
+    folder = new_run_folder(spark, "test_stream_batch")
+    terms = ["rag", "llm", "gpt"]
+    # Made-up events over three hours, arriving out of order in six files.
+    texts = ["rag and llm", "storage", "chatgpt", "nothing here", "LLM rag gpt"]
+    rows = [(f"e{i}", "PushEvent", f"o/r{rng.randint(0, 4)}", "u",
+             f"2026-03-02T{rng.randint(0, 2):02d}:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}Z",
+             None, rng.choice(texts)) for i in range(300)]
+    for k in range(6):
+        spark.createDataFrame(rows[k * 50:(k + 1) * 50], FLAT_EVENT).coalesce(1).write.mode("append") \
+            .parquet(f"{folder}/source")
+    expected = sorted(tuple(r) for r in windows.window_counts(
+        m.mentions(spark.createDataFrame(rows, FLAT_EVENT), terms)).collect())
+    for per_trigger in (1, 4):
+        paths = ms.MetricsStreamPaths.under(f"{folder}/run{per_trigger}")
+        events = stream_landed_events(spark, f"{folder}/source", max_files_per_trigger=per_trigger)
+        ms.run_until_caught_up(ms.start_metrics_stream(
+            events, terms, paths, run_id=0, settings=ms.MetricsStreamSettings(watermark="1 day"),
+            available_now=True))
+        got = sorted(tuple(r) for r in ms.final_window_counts(ms.stored_updates(spark, paths)).collect())
+        assert got == expected
