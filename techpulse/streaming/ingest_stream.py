@@ -4,12 +4,13 @@ Raw events (in fetch order) -> tracked types with an id -> flat events ->
 deduplication of ids within a one-hour horizon of fetch time -> flat events
 appended to a folder, and keyed messages.
 
-Deduplication keeps one small state per id (the fetch time of the copy last
-emitted) in the checkpointed state store. Within a micro-batch the copies of
-an id are taken in fetch order, so the copy emitted is the first one fetched,
-whatever the order in which rows reach the task. The state expires once the
-watermark on fetch time passes the horizon, so memory stays bounded on an
-unbounded stream.
+Deduplication keeps, in the checkpointed state store, the fetch time of the
+copy last emitted for every id seen within the horizon, grouped by a hash
+bucket of the id so that one Python call handles many ids. Within a
+micro-batch the copies of an id are taken in fetch order, so the copy emitted
+is the first one fetched, whatever the order in which rows reach the task.
+Ids are forgotten once the watermark on fetch time passes their horizon, so
+memory stays bounded on an unbounded stream.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from techpulse.sources import messages as msg
 DEDUP_HORIZON = "1 hour"
 _HORIZON_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
+_FLAT_WITH_ORDER_COLUMNS = ["poll_id", "poll_pos"] + [f.name for f in INGESTED_EVENT.fields]
 FLAT_WITH_ORDER = "poll_id bigint, poll_pos int, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in INGESTED_EVENT.fields)
-_STATE = "last_emitted_ms long"
 
 
 def horizon_ms(horizon: str) -> int:
@@ -41,40 +42,59 @@ def horizon_ms(horizon: str) -> int:
     return int(float(amount) * _HORIZON_SECONDS[unit.rstrip("s")] * 1000)
 
 
+# Ids are spread over this many state keys per shuffle partition; each key
+# holds the ids of its bucket seen within the horizon, so one Python call
+# handles many ids while each key's state stays a small share of the horizon.
+BUCKETS_PER_PARTITION = 32
+_STATE = "ids array<string>, last_emitted_ms array<long>"
+
+
 def first_copies(horizon: str = DEDUP_HORIZON):
-    """Per-id state function: emit a copy when no copy was emitted within the
-    horizon before it, in fetch order; remember the last emission."""
+    """State function per id bucket: emit a copy of an id when no copy of it
+    was emitted within the horizon before, in fetch order; remember the last
+    emission per id and forget ids whose horizon the watermark has passed."""
     window_ms = horizon_ms(horizon)
 
     def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(["poll_id", "poll_pos"], kind="stable").reset_index(drop=True)
-        fetched_ms = rows["collected_at"].to_numpy().astype("datetime64[ms]").astype(np.int64)
-        last = state.get[0] if state.exists else None
+        last = dict(zip(*state.get)) if state.exists else {}
+        watermark = state.getCurrentWatermarkMs()
+        frames = [] if state.hasTimedOut else [b for b in batches if len(b)]
         keep = []
-        for position, ts in enumerate(fetched_ms.tolist()):
-            if last is None or ts - last > window_ms:
-                keep.append(position)
-                last = ts
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last + window_ms, state.getCurrentWatermarkMs() + 1))
+        rows = None
+        if frames:
+            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            rows = rows.sort_values(["poll_id", "poll_pos"], kind="stable").reset_index(drop=True)
+            fetched_ms = rows["collected_at"].to_numpy().astype("datetime64[ms]").astype(np.int64).tolist()
+            for position, (event_id, ts) in enumerate(zip(rows["event_id"].tolist(), fetched_ms)):
+                previous = last.get(event_id)
+                if previous is None or ts - previous > window_ms:
+                    keep.append(position)
+                    last[event_id] = ts
+        last = {i: t for i, t in last.items() if t + window_ms > watermark}
+        if not last:
+            state.remove()
+        else:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp(max(min(last.values()) + window_ms, watermark + 1))
         if keep:
-            yield rows if len(keep) == len(rows) else rows.iloc[keep]
+            chosen = rows if len(keep) == len(rows) else rows.iloc[keep]
+            yield chosen[_FLAT_WITH_ORDER_COLUMNS]
 
     return emit
 
 
-def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON, buckets: int | None = None) -> DataFrame:
     """Streaming flat events of the tracked types, each id emitted once per
-    horizon of fetch time (first copy in fetch order)."""
+    horizon of fetch time (first copy in fetch order). ``buckets`` defaults to
+    ``BUCKETS_PER_PARTITION`` times the shuffle partitions; like the number of
+    state partitions it is fixed by the checkpoint once the query has run."""
+    if buckets is None:
+        partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = BUCKETS_PER_PARTITION * partitions
     flat = ingest.normalize_events(ingest.accepted_events(raw))
     kept = (flat.withWatermark("collected_at", horizon)
-            .groupBy("event_id")
+            .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
+            .groupBy("_bucket")
             .applyInPandasWithState(first_copies(horizon), FLAT_WITH_ORDER, _STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
     # Newly accepted events per micro-batch, reported in the query progress.
