@@ -172,6 +172,29 @@ def repo_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
                     "last_seen", "mentions"))
 
 
+def weekly_rising_terms(spark: SparkSession, data_dir: str, n: int = 5, min_mentions: int = 5) -> DataFrame:
+    """Per UTC week (starting Monday): the ``n`` terms whose mentions grew most
+    against the week before, among terms with at least ``min_mentions`` that
+    week; ties by term descending. The previous week comes from an
+    equi-join on (term, week - 7 days), so a term absent the week before
+    counts from zero."""
+    day = utc_day("event_time")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = (message_mentions(spark, data_dir).groupBy(week.alias("week_start"), "matched_keyword")
+              .agg(F.count(F.lit(1)).alias("mentions")))
+    previous = weekly.select(F.date_add("week_start", 7).alias("week_start"), "matched_keyword",
+                             F.col("mentions").alias("previous_mentions"))
+    growth = (weekly.filter(F.col("mentions") >= min_mentions)
+              .join(previous, ["week_start", "matched_keyword"], "left")
+              .select("week_start", "matched_keyword", "mentions",
+                      F.coalesce("previous_mentions", F.lit(0)).cast("long").alias("previous_mentions"))
+              .withColumn("growth", (F.col("mentions") - F.col("previous_mentions")).cast("long")))
+    by_growth = Window.partitionBy("week_start").orderBy(F.desc("growth"), F.desc("matched_keyword"))
+    return (growth.withColumn("rank", F.row_number().over(by_growth))
+            .filter(F.col("rank") <= n)
+            .select("week_start", "rank", "matched_keyword", "mentions", "previous_mentions", "growth"))
+
+
 def term_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per term and UTC day with the previous calendar day's count (0
     when that day had none) and the change. The previous day comes from an

@@ -185,6 +185,23 @@ SELECT d.day, d.matched_keyword, d.mentions, coalesce(p.mentions, 0) AS previous
        d.mentions - coalesce(p.mentions, 0) AS change
 FROM daily d LEFT JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day"""
 
+WEEKLY_RISING_TERMS_SQL = MESSAGE_MENTIONS + """,
+weekly AS (
+    SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, matched_keyword, count(*) AS mentions
+    FROM mentions GROUP BY ALL
+),
+growth AS (
+    SELECT w.week_start, w.matched_keyword, w.mentions, coalesce(p.mentions, 0) AS previous_mentions,
+           w.mentions - coalesce(p.mentions, 0) AS growth
+    FROM weekly w LEFT JOIN weekly p ON p.matched_keyword = w.matched_keyword AND p.week_start + 7 = w.week_start
+    WHERE w.mentions >= 5
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, matched_keyword DESC) AS INTEGER) AS rank
+    FROM growth
+)
+SELECT week_start, rank, matched_keyword, mentions, previous_mentions, growth FROM ranked WHERE rank <= 5"""
+
 REPO_FIRST_MENTIONS_SQL = MESSAGE_MENTIONS + """
 SELECT repo_name AS repository, matched_keyword, min(event_time) AS first_seen,
        CAST(min(event_time) AS DATE) AS first_day, max(event_time) AS last_seen, count(*) AS mentions
@@ -491,6 +508,7 @@ def by_query() -> dict[str, str]:
         "top_terms": TOP_TERMS_SQL,
         "term_daily_change": TERM_DAILY_CHANGE_SQL,
         "repo_first_mentions": REPO_FIRST_MENTIONS_SQL,
+        "weekly_rising_terms": WEEKLY_RISING_TERMS_SQL,
         "filter_event_types": FILTER_EVENT_TYPES_SQL,
         "require_event_id": REQUIRE_EVENT_ID_SQL,
         "extract_text": EXTRACT_TEXT_SQL,
