@@ -172,6 +172,19 @@ def repo_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
                     "last_seen", "mentions"))
 
 
+def term_actor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and term: mentions and the number of distinct actors behind
+    them (missing or empty logins not counted), to tell broad adoption from
+    one busy account. The distinct count is exact: a first aggregation on
+    (day, term, actor) combines map-side, the second counts its rows."""
+    day = utc_day("event_time").alias("day")
+    per_actor = (message_mentions(spark, data_dir)
+                 .groupBy(day, "matched_keyword", F.nullif(F.col("actor_login"), F.lit("")).alias("actor"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_actor.groupBy("day", "matched_keyword")
+            .agg(F.sum("n").cast("long").alias("mentions"), F.count("actor").alias("actors")))
+
+
 def weekly_rising_terms(spark: SparkSession, data_dir: str, n: int = 5, min_mentions: int = 5) -> DataFrame:
     """Per UTC week (starting Monday): the ``n`` terms whose mentions grew most
     against the week before, among terms with at least ``min_mentions`` that

@@ -185,6 +185,11 @@ SELECT d.day, d.matched_keyword, d.mentions, coalesce(p.mentions, 0) AS previous
        d.mentions - coalesce(p.mentions, 0) AS change
 FROM daily d LEFT JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day"""
 
+TERM_ACTOR_REACH_SQL = MESSAGE_MENTIONS + """
+SELECT CAST(event_time AS DATE) AS day, matched_keyword, count(*) AS mentions,
+       count(DISTINCT nullif(actor_login, '')) AS actors
+FROM mentions GROUP BY ALL"""
+
 WEEKLY_RISING_TERMS_SQL = MESSAGE_MENTIONS + """,
 weekly AS (
     SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, matched_keyword, count(*) AS mentions
@@ -509,6 +514,7 @@ def by_query() -> dict[str, str]:
         "term_daily_change": TERM_DAILY_CHANGE_SQL,
         "repo_first_mentions": REPO_FIRST_MENTIONS_SQL,
         "weekly_rising_terms": WEEKLY_RISING_TERMS_SQL,
+        "term_actor_reach": TERM_ACTOR_REACH_SQL,
         "filter_event_types": FILTER_EVENT_TYPES_SQL,
         "require_event_id": REQUIRE_EVENT_ID_SQL,
         "extract_text": EXTRACT_TEXT_SQL,
