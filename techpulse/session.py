@@ -8,14 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "techpulse", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool | None = None) -> SparkSession:
     """Return a session with the settings the jobs rely on.
 
     Times are stored and compared in UTC, adaptive execution coalesces small
-    shuffles and splits skewed ones, and the web UI stays off.
+    shuffles and splits skewed ones, and the web UI stays off. On a cluster
+    (or with ``rocksdb_state=True``) streaming state lives in RocksDB, bundled
+    with Spark, which keeps it off the JVM heap and checkpoints it
+    incrementally, so window and deduplication state can grow past executor
+    memory; in local mode the default in-memory store is faster for small
+    state. A checkpoint keeps the provider it started with.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,7 +36,12 @@ def build_session(app_name: str = "techpulse", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    use_rocksdb = rocksdb_state if rocksdb_state is not None else not _is_local(spark)
+    if use_rocksdb:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -110,3 +110,17 @@ def test_stream_equals_batch_when_nothing_is_late(spark):
             available_now=True))
         got = sorted(tuple(r) for r in ms.final_window_counts(ms.stored_updates(spark, paths)).collect())
         assert got == expected
+
+
+def test_rocksdb_state_gives_the_same_stream(spark):
+    from techpulse.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        paths = run(spark)
+    finally:
+        spark.conf.set(key, previous)
+    log = ms.stored_updates(spark, paths)
+    emitted = sorted((r.batch_id, r.window_start.minute, r.event_count) for r in log.collect())
+    assert emitted == [(0, 0, 2), (1, 0, 3), (2, 10, 1), (3, 0, 4), (4, 8, 1)]
