@@ -172,6 +172,29 @@ def repo_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
                     "last_seen", "mentions"))
 
 
+def repo_term_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: how many distinct terms it mentions, its mentions, and
+    its most-mentioned term (ties by term descending). Counts per (repository,
+    term) combine map-side first, so the busiest repository never reaches one
+    task as raw rows."""
+    per_term = (message_mentions(spark, data_dir)
+                .groupBy(F.col("repo_name").alias("repository"), "matched_keyword")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (per_term.groupBy("repository")
+            .agg(F.count(F.lit(1)).alias("terms"), F.sum("n").cast("long").alias("mentions"),
+                 F.max(F.struct("n", "matched_keyword"))["matched_keyword"].alias("top_term")))
+
+
+def event_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and event type: kept events, events mentioning at least one
+    term and mentions, to see which kinds of activity carry the talk."""
+    n_terms = F.size("matched_terms")
+    return (matched_events(spark, data_dir)
+            .groupBy(utc_day("event_time").alias("day"), "event_type")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(n_terms > 0).alias("matching_events"),
+                 F.sum(n_terms).cast("long").alias("mentions")))
+
+
 def term_actor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and term: mentions and the number of distinct actors behind
     them (missing or empty logins not counted), to tell broad adoption from

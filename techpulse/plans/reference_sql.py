@@ -185,6 +185,22 @@ SELECT d.day, d.matched_keyword, d.mentions, coalesce(p.mentions, 0) AS previous
        d.mentions - coalesce(p.mentions, 0) AS change
 FROM daily d LEFT JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day"""
 
+REPO_TERM_BREADTH_SQL = MESSAGE_MENTIONS + """,
+per_term AS (SELECT repo_name AS repository, matched_keyword, count(*) AS n FROM mentions GROUP BY ALL)
+SELECT repository, count(*) AS terms, sum(n)::BIGINT AS mentions,
+       arg_max(matched_keyword, (n, matched_keyword)) AS top_term
+FROM per_term GROUP BY repository"""
+
+EVENT_TYPE_MIX_SQL = "WITH " + ",".join([_DECODED, _kept("decoded"), _vocab("default")]) + """,
+per_event AS (
+    SELECT c."partition", c."offset", c.event_type, c.event_time, count(v.term) AS n
+    FROM combined c LEFT JOIN vocab v ON instr(c.combined, v.term) > 0
+    GROUP BY ALL
+)
+SELECT CAST(event_time AS DATE) AS day, event_type, count(*) AS events,
+       count(*) FILTER (WHERE n > 0) AS matching_events, sum(n)::BIGINT AS mentions
+FROM per_event GROUP BY ALL"""
+
 TERM_ACTOR_REACH_SQL = MESSAGE_MENTIONS + """
 SELECT CAST(event_time AS DATE) AS day, matched_keyword, count(*) AS mentions,
        count(DISTINCT nullif(actor_login, '')) AS actors
@@ -515,6 +531,8 @@ def by_query() -> dict[str, str]:
         "repo_first_mentions": REPO_FIRST_MENTIONS_SQL,
         "weekly_rising_terms": WEEKLY_RISING_TERMS_SQL,
         "term_actor_reach": TERM_ACTOR_REACH_SQL,
+        "repo_term_breadth": REPO_TERM_BREADTH_SQL,
+        "event_type_mix": EVENT_TYPE_MIX_SQL,
         "filter_event_types": FILTER_EVENT_TYPES_SQL,
         "require_event_id": REQUIRE_EVENT_ID_SQL,
         "extract_text": EXTRACT_TEXT_SQL,
