@@ -53,9 +53,11 @@ def window_updates(events: DataFrame, terms: Sequence[str],
 
     Per (window, term): ``event_count`` and ``repos``; with the repository
     grain, per (window, term, repo_name): ``event_count``. The watermark is set
-    on the mention rows, so events without a match do not advance it.
+    on the mention rows, so events without a match do not advance it. The
+    mentions of each micro-batch are reported in its progress as ``metrics``.
     """
-    mention_rows = m.mentions(events, terms).select("event_time", "matched_keyword", "repo_name")
+    mention_rows = (m.mentions(events, terms).select("event_time", "matched_keyword", "repo_name")
+                    .observe("metrics", F.count(F.lit(1)).alias("mentions")))
     win = (F.window("event_time", settings.window, settings.slide) if settings.slide
            else F.window("event_time", settings.window))
     watermarked = mention_rows.withWatermark("event_time", settings.watermark)

@@ -1,0 +1,38 @@
+"""Progress of a streaming query as a table, for monitoring.
+
+Spark keeps the progress of the latest micro-batches on the driver (one small
+record per batch, ``spark.sql.streaming.numRecentProgressUpdates`` of them);
+this turns those records into rows.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+PROGRESS_SCHEMA = ("batch_id bigint, input_rows bigint, mentions bigint, state_rows bigint, "
+                   "state_rows_updated bigint, dropped_by_watermark bigint, duration_ms bigint")
+
+
+def progress_rows(progress: list[dict]) -> list[tuple]:
+    rows = []
+    for p in progress:
+        operators = p.get("stateOperators") or []
+        observed = (p.get("observedMetrics") or {}).get("metrics") or {}
+        rows.append((
+            int(p["batchId"]),
+            int(p.get("numInputRows") or 0),
+            int(observed["mentions"]) if observed.get("mentions") is not None else None,
+            sum(int(o.get("numRowsTotal") or 0) for o in operators),
+            sum(int(o.get("numRowsUpdated") or 0) for o in operators),
+            sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in operators),
+            int((p.get("durationMs") or {}).get("triggerExecution") or 0),
+        ))
+    return rows
+
+
+def progress_frame(spark: SparkSession, query) -> DataFrame:
+    """One row per recent micro-batch of ``query``."""
+    records = [json.loads(p.json) if hasattr(p, "json") else p for p in query.recentProgress]
+    return spark.createDataFrame(progress_rows(records), PROGRESS_SCHEMA)
