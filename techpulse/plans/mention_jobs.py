@@ -172,6 +172,21 @@ def repo_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
                     "last_seen", "mentions"))
 
 
+def term_burstiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term, over the one-minute windows in which it is mentioned: how many
+    such minutes, and the median, 90th and 99th percentile (approximate, fixed
+    memory per term) and maximum of mentions per minute, to size alert
+    thresholds for spikes."""
+    per_minute = windows.window_counts(message_mentions(spark, data_dir))
+    quantiles = F.percentile_approx("event_count", [0.5, 0.9, 0.99], 10000)
+    return (per_minute.groupBy("matched_keyword")
+            .agg(F.count(F.lit(1)).alias("active_minutes"), quantiles.alias("q"),
+                 F.max("event_count").alias("max_per_minute"))
+            .select("matched_keyword", "active_minutes", F.col("q")[0].alias("p50_per_minute"),
+                    F.col("q")[1].alias("p90_per_minute"), F.col("q")[2].alias("p99_per_minute"),
+                    "max_per_minute"))
+
+
 def repo_term_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: how many distinct terms it mentions, its mentions, and
     its most-mentioned term (ties by term descending). Counts per (repository,

@@ -142,3 +142,14 @@ def test_watermark_sweep_against_a_sequential_scan(spark, odd):
                 late[d] += latest - r.end >= d
         latest = r.e if latest is None else max(latest, r.e)
     assert got == {d: (len(rows), late[d]) for d in delays}
+
+
+def test_term_burstiness_against_exact_values(spark, odd):
+    minutes = {}
+    for r in mention_jobs.window_keyword_counts(spark, odd).collect():
+        minutes.setdefault(r.matched_keyword, []).append(r.event_count)
+    for r in mention_jobs.term_burstiness(spark, odd).collect():
+        values = sorted(minutes[r.matched_keyword])
+        assert r.active_minutes == len(values) and r.max_per_minute == values[-1]
+        assert r.p50_per_minute in values and r.p50_per_minute <= r.p90_per_minute <= r.p99_per_minute
+        assert r.p99_per_minute <= r.max_per_minute
