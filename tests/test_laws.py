@@ -153,3 +153,18 @@ def test_term_burstiness_against_exact_values(spark, odd):
         assert r.active_minutes == len(values) and r.max_per_minute == values[-1]
         assert r.p50_per_minute in values and r.p50_per_minute <= r.p90_per_minute <= r.p99_per_minute
         assert r.p99_per_minute <= r.max_per_minute
+
+
+def test_dashboard_refresh_sections(spark, sf001):
+    panel = dashboard_jobs.dashboard_refresh(spark, sf001).collect()
+    sections = {}
+    for r in panel:
+        sections.setdefault(r.section, []).append(r)
+    assert set(sections) == {"top_keywords", "selected_keywords", "top_repos", "kpi", "activity"}
+    top = dashboard_jobs.top_keywords(spark, sf001).collect()
+    assert sorted((r.position, r.label, r.value) for r in sections["top_keywords"]) == \
+        sorted((r.rank, r.keyword, r["count"]) for r in top)
+    assert all(r.url == "https://github.com/" + r.label for r in sections["top_repos"])
+    assert len(sections["activity"]) == dashboard_jobs.activity_series(spark, sf001).count()
+    totals = [r.value for r in sections["kpi"] if r.label == "total"]
+    assert totals == [log_jobs.running_total(spark, sf001).first().total]
