@@ -76,9 +76,12 @@ def kpi_figures(log: DataFrame, entries: DataFrame) -> DataFrame:
                     F.max(F.struct("count", "keyword"))["keyword"].alias("top_technology"),
                     F.count(F.lit(1)).alias("n_terms")))
     repos = ul.repo_totals(log, by_run=True).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_repos"))
-    latest = tl.latest_snapshot(entries)
-    parsed_runs = (tl.recent_timeline(entries).groupBy("run_id")
-                   .agg(F.count(F.lit(1)).alias("n_points")))
+    recent = (tl.recent_timeline(entries).groupBy("run_id")
+              .agg(F.max_by(F.struct("ai_event_count", "timestamp"), "position").alias("last"),
+                   F.count(F.lit(1)).alias("n_points")))
+    latest = recent.select("run_id", F.col("last.ai_event_count").alias("latest_count"),
+                           F.col("last.timestamp").alias("last_time"))
+    parsed_runs = recent.select("run_id", "n_points")
     runs = log.select("run_id").union(entries.select("run_id")).distinct()
     total = F.coalesce("total", F.lit(0)).cast("long")
     latest_count = F.coalesce("latest_count", F.lit(0)).cast("long")
