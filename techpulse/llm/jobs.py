@@ -1,18 +1,47 @@
 """Corpus jobs of the form ``job(spark, data_dir) -> DataFrame``.
 
 Each applies one operator of this package to its whole table and returns a
-compact digest of the result: counts, positions and checksums.
+compact digest of the result: counts, positions and checksums. Tokenizer files
+are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from techpulse.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from techpulse.llm.packing import PackingSettings, pack_sequences
+from techpulse.llm.personal_data import find_personal_data
 from techpulse.llm.tables import corpus_table
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each token of every document lies in training sequences of 1024 tokens."""
+    pieces = pack_sequences(corpus_table(spark, data_dir, "documents"), PackingSettings(tokenizer_file("byte_bpe_50k.json")))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"),
                                  NearDuplicateSettings(shingle_words=3, percent=85))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind, and where it stands."""
+    found = find_personal_data(corpus_table(spark, data_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    return found.select("doc_id", *counts, F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -101,11 +101,3 @@ def words(part: Slice, fold_case: bool = False) -> Words:
     start, end = at[::2], at[1::2]
     hashes = hash_spans((_BYTE_FOLDED if fold_case else _BYTE)[data], start, end)
     return Words(start, end, hashes, np.searchsorted(start, offsets))
-
-
-def take_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The indices start[0], start[0]+1, ... of several ranges, one after another."""
-    total = np.cumsum(length)
-    if not len(total) or not total[-1]:
-        return np.empty(0, np.int64)
-    return np.repeat(start - (total - length), length) + np.arange(total[-1])
