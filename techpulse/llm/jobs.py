@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from techpulse.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from techpulse.llm.packing import PackingSettings, pack_sequences
 from techpulse.llm.personal_data import find_personal_data
-from techpulse.llm.tables import corpus_table
+from techpulse.llm.tables import Scratch, corpus_table
+from techpulse.llm.url_rules import judge_urls
+from techpulse.llm.warc import read_archives, write_archives
+from techpulse.llm.word_bpe import encode_and_decode
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,6 +30,30 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and checksums of every document's ids and of the text they decode to."""
+    coded = encode_and_decode(corpus_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and list the records."""
+    archives = write_archives(corpus_table(spark, data_dir, "pages"), Scratch(spark, "archives"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Host, path and verdict of the rules that ``judged_urls`` applies.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule that decides on every page's URL, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(corpus_table(spark, data_dir, "pages"), rules)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"),
