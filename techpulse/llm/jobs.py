@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from techpulse.llm.fingerprints import compare_with_next
+from techpulse.llm.languages import language_of, learn_languages
 from techpulse.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from techpulse.llm.packing import PackingSettings, pack_sequences
 from techpulse.llm.personal_data import find_personal_data
@@ -38,6 +40,19 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def held_out() -> Column:
+    """Marks the quarter of documents, by the checksum of their id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that learned from three quarters of them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    found = language_of(F.col("text"), learn_languages(docs.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives, read them back and list the records."""
     archives = write_archives(corpus_table(spark, data_dir, "pages"), Scratch(spark, "archives"))
@@ -54,6 +69,13 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(corpus_table(spark, data_dir, "pages"), rules)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
+    compared = compare_with_next(corpus_table(spark, data_dir, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"),
