@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from techpulse.llm.fingerprints import compare_with_next
 from techpulse.llm.languages import language_of, learn_languages
 from techpulse.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from techpulse.llm.neighbours import nearest_neighbours
 from techpulse.llm.packing import PackingSettings, pack_sequences
 from techpulse.llm.personal_data import find_personal_data
+from techpulse.llm.quality import ACCEPTED_QUALITY, learn_quality, quality_of
 from techpulse.llm.tables import Scratch, corpus_table
 from techpulse.llm.url_rules import judge_urls
 from techpulse.llm.warc import read_archives, write_archives
@@ -53,6 +55,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, by a model that learned from three quarters of the labels."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    score = quality_of(F.col("text"), learn_quality(docs, labels.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives, read them back and list the records."""
     archives = write_archives(corpus_table(spark, data_dir, "pages"), Scratch(spark, "archives"))
@@ -79,7 +95,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"),
-                                 NearDuplicateSettings(shingle_words=3, percent=85))
+                                 NearDuplicateSettings(shingle_words=3, percent=85)).drop("text_hash")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

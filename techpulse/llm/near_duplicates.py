@@ -80,7 +80,7 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """``doc_id``, the size of its shingle set, the set's hash (null if empty) and its band keys."""
+    """``doc_id``, a hash of the text, the size of its shingle set, the set's hash (null if empty) and its band keys."""
     k, bands, rows = settings.shingle_words, settings.bands, settings.rows
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +91,11 @@ def sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
                 nodes.append(int(mix(s ^ _SHINGLE[9]).sum().astype(np.int64)) if len(s) else None)
                 keys.append(band_keys(s, bands, rows).astype(np.int64) if len(s) else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "bands"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "node", "bands"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).mapInArrow(
+        sketch, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, bands array<bigint>")
 
 
 def _links_in(star: list[tuple[int, bool, np.ndarray]], percent: int) -> list[tuple[int, int]]:
@@ -153,8 +153,8 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     """Group documents whose shingle sets have at least ``percent`` % Jaccard similarity.
 
     Reads ``doc_id`` and ``text`` only. Returns, for every row, ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of its group) and
-    ``kept`` (whether that is its own). Null and wordless texts have no
+    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of its group),
+    ``kept`` (whether that is its own) and ``text_hash`` (to tell rows of one id apart). Null and wordless texts have no
     shingles and form no links: each is its own group. Rows that repeat a
     ``doc_id`` are judged each by its own text; a null ``doc_id`` never names a
     group unless all of the group's are null, and is then not kept.
@@ -185,10 +185,21 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     ids = nodes.select("node", "doc_id").join(groups, "node")
     named = ids.join(ids.groupBy("component").agg(F.min("doc_id").alias("linked_id")), "component").select("node", "linked_id")
     alone = nodes.select("node", F.col("doc_id").alias("first_id"))
-    found = rows.select("doc_id", "n_shingles", "node").join(alone.join(named, "node", "left"), "node", "left")
+    found = rows.select("doc_id", "text_hash", "n_shingles", "node").join(alone.join(named, "node", "left"), "node", "left")
     component = F.coalesce("linked_id", "first_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
+                        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"), "text_hash")
+
+
+def keep_one_of_each_group(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
+    """``docs`` without the rows that are not ``kept``, and without exact repeats of an id and its text.
+
+    Texts without words are kept, and so are rows without an id.
+    """
+    groups = near_duplicate_groups(docs, settings)
+    dropped = groups.where("NOT kept AND doc_id IS NOT NULL").select("doc_id", "text_hash").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return keyed.join(dropped, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def _full_sets(docs: DataFrame, owners: DataFrame, k: int) -> DataFrame:
