@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from techpulse.llm.byte_bpe import ByteBpe
+from techpulse.llm.tables import Scratch
 
 HASH_DIMENSIONS = 256
 CURVE_DIMENSIONS = 3
@@ -124,6 +125,7 @@ def pack_sequences(docs: DataFrame, settings: PackingSettings) -> DataFrame:
     """
     curve = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         _tokenize(settings), "doc_id bigint, curve bigint, ids binary, width int")
+    curve = Scratch(docs.sparkSession, "packing").save(curve)  # sorting by range reads its input twice
     ordered = curve.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
     return ordered.select("doc_id", "ids", "width").mapInArrow(
         _fill(settings.length), "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
