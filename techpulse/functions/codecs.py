@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from techpulse.schemas import FLAT_EVENT, FLAT_FIELDS
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def message_key(repo_name: Column | str = "repo_name") -> Column:
@@ -24,9 +26,18 @@ def message_value(*fields: Column) -> Column:
 
 def decode_value(value: Column | str = "value") -> Column:
     """Message bytes to the flat-event struct. Invalid JSON, JSON that is not an
-    object, and a null value all give null fields."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), FLAT_EVENT)
+    object, and a null value all give null."""
+    v = (F.col(value) if isinstance(value, str) else value).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), ArrayType(FLAT_EVENT), _STRICT)
+    return F.when((F.size(parsed) == 1) & ends_with_value(v), parsed[0])
+
+
+def ends_with_value(text: Column) -> Column:
+    """Whether nothing follows the JSON object in ``text`` that its wrapping in
+    brackets would hide. The parser stops at the closing bracket, so a text with
+    one of its own after a brace is read again as the field of an object."""
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", _STRICT | {"mode": "PERMISSIVE"})
+    return F.when(text.rlike(r"\}\s*\]"), field["v"].isNotNull()).otherwise(F.lit(True))
 
 
 def snapshot_json(timestamp_text: Column, batch_id: Column, count: Column,

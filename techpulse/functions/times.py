@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time: yyyy-MM-ddTHH:mm:ss, optional fraction, optional zone Z or +hh:mm.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,9 +38,11 @@ def utc_day(ts: Column | str) -> Column:
 
 def utc_wallclock(ts: Column | str) -> Column:
     """The UTC wall-clock time of a timestamp as a zone-less timestamp, so that
-    formatting gives UTC in any session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              _col(ts).cast("timestamp_ntz"))
+    formatting gives UTC in any session time zone. Counted from the epoch, since
+    local time names one hour a year twice where clocks change."""
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds.cast("decimal(18,6)"))
 
 
 def format_utc(ts: Column | str, pattern: str) -> Column:

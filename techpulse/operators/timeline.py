@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from techpulse.functions.codecs import ends_with_value
 from techpulse.functions.times import last_update_text, parse_iso_timestamp
 
 TIMELINE_CAP = 1000
@@ -23,17 +24,19 @@ def _count_value(doc: Column) -> Column:
     field = F.try_variant_get(doc, "$.ai_event_count", "variant")
     kind = F.schema_of_variant(field)
     as_text = F.try_variant_get(field, "$", "string")
-    integral_decimal = kind.rlike(r"^DECIMAL\(\d+,0\)$")
     return (F.when(field.isNull(), F.lit(0).cast("long"))
-            .when(kind.isin(_INTEGER_TYPES) | integral_decimal, F.try_variant_get(field, "$", "bigint"))
-            .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint")))
+            .when(kind.isin(_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint"))
+            .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint")))
 
 
 def parse_timeline(entries: DataFrame) -> DataFrame:
     """Decode snapshot entries to ``timestamp`` (UTC), ``ai_event_count`` and
     ``batch_id``; entries that are not JSON objects, lack a parseable
     timestamp or carry an unreadable count are skipped."""
-    doc = F.try_parse_json("entry")
+    # Wrapped, text after the object makes the entry unreadable instead of being left unread.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "entry", F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull() & ends_with_value(F.col("entry"))
+    doc = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
     parsed = entries.select(
         "run_id", "write_seq",
         F.schema_of_variant(doc).alias("_kind"),

@@ -1,9 +1,10 @@
 """The update log of the streaming metrics job and everything derived from it.
 
 The log holds one row per emitted (run, micro-batch, window, term) with the
-cumulative count so far. Replayed micro-batches repeat rows exactly, so all
-views first reduce the log to one row per ``LOG_KEY``. Groups are
-(run, window, term); a group's current value is its latest emitted row.
+cumulative count so far and the repositories behind it, or, as the streaming job
+writes it, one row per repository (``repo_name``) as well. Replayed micro-batches
+repeat rows exactly, so all views first reduce the log to one row per key. A
+group's current value is its latest emitted row.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ LOG_COLUMNS = ["run_id", "batch_id", "window_start", "window_end", "matched_keyw
 def distinct_updates(log: DataFrame) -> DataFrame:
     """One row per emitted (run, batch, window, term): replayed copies of a
     micro-batch are stored once."""
-    return log.dropDuplicates(LOG_KEY)
+    return log.dropDuplicates(LOG_KEY + ["repo_name"] * ("repo_name" in log.columns))
 
 
 def sorted_repos(log: DataFrame) -> DataFrame:
@@ -43,6 +44,8 @@ def latest_per_group(log: DataFrame) -> DataFrame:
 
 def final_counts(log: DataFrame) -> DataFrame:
     """Greatest (latest cumulative) count of each (run, window, term)."""
+    if "repo_name" in log.columns:
+        return final_repo_counts(log).groupBy(*GROUP_KEY).agg(F.sum("n").cast("long").alias("event_count"))
     return log.groupBy(*GROUP_KEY).agg(F.max("event_count").alias("event_count"))
 
 
@@ -59,17 +62,21 @@ def keyword_totals_reemit(log: DataFrame) -> DataFrame:
             .agg(F.sum("event_count").cast("long").alias("count")))
 
 
-def latest_repos(log: DataFrame) -> DataFrame:
-    """One row per repository entry in the latest list of every group."""
+def final_repo_counts(log: DataFrame) -> DataFrame:
+    """Latest number of mentions ``n`` of each (run, window, term, repository).
+    From a log with repository lists, one row per list entry."""
+    if "repo_name" in log.columns:
+        return (log.groupBy(*GROUP_KEY, F.col("repo_name").alias("repository"))
+                .agg(F.max("event_count").alias("n")))
     latest = F.max_by("repos", "batch_id")
     return (log.groupBy(*GROUP_KEY).agg(latest.alias("repos"))
-            .select("run_id", "matched_keyword", F.explode("repos").alias("repository")))
+            .select(*GROUP_KEY, F.explode("repos").alias("repository"), F.lit(1).cast("long").alias("n")))
 
 
 def repo_totals(log: DataFrame, by_run: bool = False) -> DataFrame:
     """All-time mentions per repository (case-sensitive names)."""
     keys = ["run_id", "repository"] if by_run else ["repository"]
-    return latest_repos(log).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    return final_repo_counts(log).groupBy(*keys).agg(F.sum("n").cast("long").alias("count"))
 
 
 def grand_total(log: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@ published to the metric store."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from techpulse.operators import timeline as tl
 from techpulse.operators import update_log as ul
 from techpulse.plans.inputs import timeline_entries, update_log, vocabulary
 from techpulse.functions.times import last_update_text
+from techpulse.session import new_run_folder
+from techpulse.sources import metrics_store as store
 
 LEADERBOARD_SIZE = 10
 
@@ -109,7 +114,7 @@ def store_rows(log: DataFrame, entries: DataFrame, cap: int = tl.TIMELINE_CAP) -
     """Rows to publish per run under the four store keys, as absolute values:
     term totals, repository totals, the grand total (``""`` member, 0 when
     none) and the newest ``cap`` timeline entries with their 0-based position,
-    newest first."""
+    newest first. An entry stored several times has its newest position."""
     finals = ul.final_counts(log)
     terms = (finals.groupBy("run_id", F.col("matched_keyword").alias("member"))
              .agg(F.sum("event_count").cast("long").alias("value"))
@@ -125,12 +130,19 @@ def store_rows(log: DataFrame, entries: DataFrame, cap: int = tl.TIMELINE_CAP) -
     newest = Window.partitionBy("run_id").orderBy(F.desc("write_seq"))
     timeline = (tl.retain_newest(entries, cap)
                 .select("run_id", F.lit(STORE_KEYS[3]).alias("store_key"), F.col("entry").alias("member"),
-                        (F.row_number().over(newest) - 1).cast("long").alias("value")))
+                        (F.row_number().over(newest) - 1).cast("long").alias("value"))
+                .groupBy("run_id", "store_key", "member").agg(F.min("value").alias("value")))
     return terms.unionByName(repos).unionByName(totals).unionByName(timeline)
 
 
-def publish_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_rows(update_log(spark, data_dir), timeline_entries(spark, data_dir))
+def publish_metric_store(spark: SparkSession, data_dir: str,
+                         client: Callable[[], store.StoreClient] | None = None) -> DataFrame:
+    """Publish the rows of every run through ``client`` and return them. Without
+    a client they go to a folder under the work root and are read back from it."""
+    rows = store_rows(update_log(spark, data_dir), timeline_entries(spark, data_dir))
+    root = new_run_folder(spark, "metric_store")
+    store.publish(rows, client or partial(store.FolderStore, root))
+    return rows if client else store.read_folder_store(spark, root)
 
 
 def dashboard_panel(log: DataFrame, entries: DataFrame, chosen: list[str],

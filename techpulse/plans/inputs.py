@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from techpulse.schemas import TIMELINE_ENTRY, WINDOW_UPDATE
 from techpulse.session import path_exists
+from techpulse.sources.api_pages import read_api_pages
 from techpulse.sources.landed import read_landed_events
 from techpulse.sources.messages import decode_messages, read_message_log
 from techpulse.sources.raw_events import read_raw_events
@@ -13,39 +14,21 @@ from techpulse.sources.tables import read_parquet, table_path
 from techpulse.sources.vocabulary import load_terms
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there
-    are cores (a small table stored as one row group), because the per-row
-    work that follows (JSON decoding, regular expressions, substring tests)
-    dominates. Large inputs already have many splits and pass unchanged, so
-    no shuffle is added where the scan itself is parallel."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) plan as they are.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_events(spark, table_path(data_dir, "repo_events"))
 
 
-def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_message_log(spark, table_path(data_dir, "activity_messages"))
+def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_api_pages(spark, table_path(data_dir, "api_pages"))
 
 
-def message_log_for_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log, spread over the cores if its scan is narrow."""
-    return spread_if_narrow(message_log(spark, data_dir))
+def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_message_log(spark, table_path(data_dir, "activity_messages"))
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat events decoded from the message log, with partition and offset."""
-    return decode_messages(message_log_for_matching(spark, data_dir))
+    return decode_messages(message_log(spark, data_dir))
 
 
 def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:

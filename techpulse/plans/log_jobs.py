@@ -88,17 +88,12 @@ def replayed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_repo_leaderboard(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per term, the ``n`` repositories that mention it most."""
-    per_pair = (ul.latest_repos(update_log(spark, data_dir))
-                .groupBy("matched_keyword", "repository").count()
+    per_pair = (ul.final_repo_counts(update_log(spark, data_dir))
+                .groupBy("matched_keyword", "repository").agg(F.sum("n").cast("long").alias("count"))
                 .withColumnRenamed("matched_keyword", "keyword"))
     return top_n_per_group(per_pair, "keyword", "repository", n)
 
 
-# Days one merge may touch; a streaming batch touches one or two, a full
-# backfill one per day of history.
-MAX_STATE_DAYS = 100_000
-
-
 def upsert_state(spark: SparkSession, state_root: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the current-state table under ``state_root``.
 
@@ -109,15 +104,12 @@ def upsert_state(spark: SparkSession, state_root: str, updates: DataFrame) -> Da
     watermark, a streaming batch touches the latest day or two. Merging the
     same batch again leaves the table unchanged. Returns the state table.
     """
-    days = [r.window_day for r in updates.select(utc_day("window_start").alias("window_day"))
-            .distinct().limit(MAX_STATE_DAYS + 1).collect()]
-    if len(days) > MAX_STATE_DAYS:
-        raise ValueError(f"one merge may touch at most {MAX_STATE_DAYS} days")
+    days = updates.select(utc_day("window_start").alias("window_day")).distinct()
     exists = path_exists(spark, state_root)
     current = None
     if exists:
         current = (spark.read.schema(STATE_TABLE).parquet(state_root)
-                   .filter(F.col("window_day").isin(days)).drop("window_day"))
+                   .join(days, "window_day", "left_semi").drop("window_day"))
     merged = ul.merge_state(current, updates).withColumn("window_day", utc_day("window_start"))
     staging = f"{state_root}_staging/{uuid.uuid4().hex}"
     merged.write.partitionBy("window_day").parquet(staging)

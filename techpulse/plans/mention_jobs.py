@@ -6,12 +6,16 @@ most once, on its grouping key, after map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from techpulse.functions.codecs import decode_value
+from techpulse.functions.text import term_hits
 from techpulse.operators import ingest, mentions as m, sketches, windows
-from techpulse.plans.inputs import (decoded_messages, landed_events, message_log_for_matching, raw_events,
-                                   spread_if_narrow, vocabulary)
+from techpulse.plans.inputs import (decoded_messages, landed_events, message_log, raw_events,
+                                   vocabulary)
 from techpulse.sources.messages import decode_messages as decode_message_values
 from techpulse.functions.times import parse_iso_timestamp, utc_day
 from techpulse.operators.leaderboards import top_n
@@ -22,7 +26,7 @@ _MSG_ID = ["partition", "offset"]
 
 def decode_messages_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages that also keep their append time."""
-    return decode_message_values(message_log_for_matching(spark, data_dir),
+    return decode_message_values(message_log(spark, data_dir),
                                  keep=("partition", "offset", "timestamp"))
 
 
@@ -226,9 +230,9 @@ def term_actor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_rising_terms(spark: SparkSession, data_dir: str, n: int = 5, min_mentions: int = 5) -> DataFrame:
     """Per UTC week (starting Monday): the ``n`` terms whose mentions grew most
     against the week before, among terms with at least ``min_mentions`` that
-    week; ties by term descending. The previous week comes from an
-    equi-join on (term, week - 7 days), so a term absent the week before
-    counts from zero."""
+    week; ties by term descending. Only terms that grew are listed. The previous
+    week comes from an equi-join on (term, week - 7 days), so a term absent the
+    week before counts from zero. The first week has none before it and no rows."""
     day = utc_day("event_time")
     week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
     weekly = (message_mentions(spark, data_dir).groupBy(week.alias("week_start"), "matched_keyword")
@@ -239,7 +243,8 @@ def weekly_rising_terms(spark: SparkSession, data_dir: str, n: int = 5, min_ment
               .join(previous, ["week_start", "matched_keyword"], "left")
               .select("week_start", "matched_keyword", "mentions",
                       F.coalesce("previous_mentions", F.lit(0)).cast("long").alias("previous_mentions"))
-              .withColumn("growth", (F.col("mentions") - F.col("previous_mentions")).cast("long")))
+              .withColumn("growth", (F.col("mentions") - F.col("previous_mentions")).cast("long"))
+              .where((F.col("growth") > 0) & (F.col("week_start") > weekly.agg(F.min("week_start")).scalar())))
     by_growth = Window.partitionBy("week_start").orderBy(F.desc("growth"), F.desc("matched_keyword"))
     return (growth.withColumn("rank", F.row_number().over(by_growth))
             .filter(F.col("rank") <= n)
@@ -247,17 +252,20 @@ def weekly_rising_terms(spark: SparkSession, data_dir: str, n: int = 5, min_ment
 
 
 def term_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mentions per term and UTC day with the previous calendar day's count (0
-    when that day had none) and the change. The previous day comes from an
-    equi-join on (term, day - 1), so every day is compared with its own
-    predecessor even when days are missing."""
+    """Mentions per term and UTC day with the previous calendar day's count and
+    the change. A day on which a term falls to 0 has a row as well, up to the last
+    day of the log. Each day's count is added once as its own and once as the
+    previous one of the day after."""
     daily = windows.daily_counts(message_mentions(spark, data_dir))
-    previous = daily.select("matched_keyword", F.date_add("day", 1).alias("day"),
-                            F.col("mentions").alias("previous_mentions"))
-    return (daily.join(previous, ["matched_keyword", "day"], "left")
-            .select("day", "matched_keyword", "mentions",
-                    F.coalesce("previous_mentions", F.lit(0)).cast("long").alias("previous_mentions"),
-                    (F.col("mentions") - F.coalesce("previous_mentions", F.lit(0))).cast("long").alias("change")))
+    none = F.lit(0).cast("long")
+    after = daily.select(F.date_add("day", 1).alias("day"), "matched_keyword", none.alias("mentions"),
+                         F.col("mentions").alias("previous_mentions"))
+    both = daily.select("day", "matched_keyword", "mentions", none.alias("previous_mentions")).union(after)
+    return (both.groupBy("day", "matched_keyword")
+            .agg(F.sum("mentions").cast("long").alias("mentions"), F.sum("previous_mentions").cast("long").alias("previous_mentions"))
+            .where(F.col("day") <= daily.agg(F.max("day")).scalar())
+            .select("day", "matched_keyword", "mentions", "previous_mentions",
+                    (F.col("mentions") - F.col("previous_mentions")).alias("change")))
 
 
 def matching_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +335,93 @@ def replay_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offline replay of saved flat events through cleaning, matching and
     one-minute window counting, written as a table."""
     terms = vocabulary(spark, data_dir)
-    table = windows.window_counts_with_repos(m.mentions(spread_if_narrow(landed_events(spark, data_dir)), terms))
+    table = windows.window_counts_with_repos(m.mentions(landed_events(spark, data_dir), terms))
     return _write_window_table(spark, table, "landed_replay")
 
 
 def raw_backfill_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events through ingest filtering and deduplication to mention totals
     per term (each event counts at most once per term)."""
-    flat = ingest.ingest_events(spread_if_narrow(raw_events(spark, data_dir)))
+    flat = ingest.ingest_events(raw_events(spark, data_dir))
     return windows.term_totals(m.mentions(flat, vocabulary(spark, data_dir)))
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that the metrics job drops, unchanged and with the first reason
+    that holds, written as a table so that they can be repaired and sent again."""
+    event = F.col("event")
+    reason = (F.when(event.isNull(), "unreadable").when(event["event_id"].isNull(), "no_event_id")
+              .when(event["repo_name"].isNull(), "no_repo_name")
+              .when(parse_iso_timestamp(event["created_at"]).isNull(), "bad_time"))
+    dropped = (message_log(spark, data_dir).withColumn("event", decode_value("value"))
+               .select("partition", "offset", "timestamp", "key", "value", reason.alias("reason")).where("reason IS NOT NULL"))
+    path = f"{new_run_folder(spark, 'quarantine')}/messages"
+    dropped.write.parquet(path)
+    return spark.read.schema(dropped.schema).parquet(path)
+
+
+def matched_words_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written words that make each term match, such as storage for rag: every
+    occurrence with the letters and digits that adjoin it, and its messages."""
+    # A look-ahead from each start of a word finds occurrences that overlap as well.
+    pattern = F.concat(F.lit(r"(?<![a-z0-9])(?=([a-z0-9]*?\Q"), "term", F.lit(r"\E[a-z0-9]*))"))
+    # A term that begins with another character can start anywhere.
+    anywhere = F.concat(F.lit(r"(?=(\Q"), "term", F.lit(r"\E[a-z0-9]*))"))
+    found = matched_events(spark, data_dir).select("combined", F.explode("matched_terms").alias("term")).select(
+        "term", F.explode(F.array_distinct(F.regexp_extract_all(
+            "combined", F.when(F.col("term").rlike("^[a-z0-9]"), pattern).otherwise(anywhere), F.lit(1)))).alias("word"))
+    return (found.groupBy(F.col("term").alias("matched_keyword"), "word").agg(F.count(F.lit(1)).alias("messages"))
+            .withColumn("whole_word", F.col("word") == F.col("matched_keyword")))
+
+
+def _pairs(terms: str) -> Column:
+    """All pairs of an array of distinct terms, at most one per pair of the vocabulary."""
+    return F.explode(F.flatten(F.transform(terms, lambda a: F.transform(
+        F.filter(terms, lambda b: b > a), lambda b: F.struct(a.alias("term_a"), b.alias("term_b"))))))
+
+
+def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of terms: the repositories that mention both, the messages
+    that do so at once, and the overlap of the terms' repositories (Jaccard)."""
+    by_repo = message_mentions(spark, data_dir).select("repo_name", "matched_keyword").distinct()
+    audience = by_repo.groupBy("matched_keyword").agg(F.count(F.lit(1)).alias("n"))
+    both = (by_repo.groupBy("repo_name").agg(F.collect_set("matched_keyword").alias("terms"))
+            .select(_pairs("terms").alias("p")).groupBy("p.term_a", "p.term_b").agg(F.count(F.lit(1)).alias("repositories")))
+    at_once = (matched_events(spark, data_dir).select(_pairs("matched_terms").alias("p"))
+               .groupBy("p.term_a", "p.term_b").agg(F.count(F.lit(1)).alias("shared_messages")))
+    return (both.join(at_once, ["term_a", "term_b"], "left")
+            .join(audience.select(F.col("matched_keyword").alias("term_a"), F.col("n").alias("n_a")), "term_a")
+            .join(audience.select(F.col("matched_keyword").alias("term_b"), F.col("n").alias("n_b")), "term_b")
+            .select("term_a", "term_b", "repositories", F.coalesce("shared_messages", F.lit(0)).cast("long").alias("shared_messages"),
+                    (F.col("repositories") / (F.col("n_a") + F.col("n_b") - F.col("repositories"))).alias("similarity")))
+
+
+def adoption_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the repositories that first mention a term on a day, how many mention
+    it again so many days later."""
+    days = message_mentions(spark, data_dir).select("matched_keyword", "repo_name", utc_day("event_time").alias("day")).distinct()
+    first = days.groupBy("matched_keyword", "repo_name").agg(F.min("day").alias("cohort_day"))
+    active = (days.join(first, ["matched_keyword", "repo_name"])
+              .groupBy("matched_keyword", "cohort_day", F.date_diff("day", "cohort_day").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    size = active.where("days_after = 0").select("matched_keyword", "cohort_day", F.col("active").alias("cohort_size"))
+    return (active.join(size, ["matched_keyword", "cohort_day"])
+            .select("matched_keyword", "cohort_day", "days_after", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def vocabulary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words missing from the vocabulary: how much more often than messages in
+    general those with the word mention a tracked technology (``lift``). Words that
+    hold a term, or that a term is made of, are left out."""
+    terms = vocabulary(spark, data_dir)
+    parts = {w for term in terms for w in re.findall("[a-z0-9]+", term)}
+    events = matched_events(spark, data_dir).select("repo_name", "text_clean", (F.size("matched_terms") > 0).alias("matches"))
+    word = F.array_distinct(F.regexp_extract_all("text_clean", F.lit("([a-z0-9]*[a-z][a-z0-9]*)"), F.lit(1)))
+    per_repo = (events.select("repo_name", "matches", F.explode(word).alias("word"))
+                .where(~F.col("word").isin(sorted(parts)) & ~F.arrays_overlap(term_hits("word", terms), F.array(*map(F.lit, terms))).eqNullSafe(True))
+                .groupBy("word", "repo_name").agg(F.count(F.lit(1)).alias("messages"), F.count_if("matches").alias("matching")))
+    rate = events.agg(F.count_if("matches") / F.count(F.lit(1))).scalar()
+    return (per_repo.groupBy("word").agg(F.sum("messages").alias("messages"), F.sum("matching").alias("matching_messages"),
+                                         F.count_if(F.col("matching") > 0).alias("repositories"))
+            .where("matching_messages > 0").withColumn("lift", F.col("matching_messages") / F.col("messages") / rate))

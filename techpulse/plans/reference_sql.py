@@ -181,9 +181,11 @@ FROM totals ORDER BY mentions DESC, keyword DESC LIMIT 10"""
 
 TERM_DAILY_CHANGE_SQL = MESSAGE_MENTIONS + """,
 daily AS (SELECT CAST(event_time AS DATE) AS day, matched_keyword, count(*) AS mentions FROM mentions GROUP BY ALL)
-SELECT d.day, d.matched_keyword, d.mentions, coalesce(p.mentions, 0) AS previous_mentions,
-       d.mentions - coalesce(p.mentions, 0) AS change
-FROM daily d LEFT JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day"""
+SELECT coalesce(d.day, p.day + 1) AS day, coalesce(d.matched_keyword, p.matched_keyword) AS matched_keyword,
+       coalesce(d.mentions, 0) AS mentions, coalesce(p.mentions, 0) AS previous_mentions,
+       coalesce(d.mentions, 0) - coalesce(p.mentions, 0) AS change
+FROM daily d FULL JOIN daily p ON p.matched_keyword = d.matched_keyword AND p.day + 1 = d.day
+WHERE coalesce(d.day, p.day + 1) <= (SELECT max(day) FROM daily)"""
 
 REPO_TERM_BREADTH_SQL = MESSAGE_MENTIONS + """,
 per_term AS (SELECT repo_name AS repository, matched_keyword, count(*) AS n FROM mentions GROUP BY ALL)
@@ -215,7 +217,8 @@ growth AS (
     SELECT w.week_start, w.matched_keyword, w.mentions, coalesce(p.mentions, 0) AS previous_mentions,
            w.mentions - coalesce(p.mentions, 0) AS growth
     FROM weekly w LEFT JOIN weekly p ON p.matched_keyword = w.matched_keyword AND p.week_start + 7 = w.week_start
-    WHERE w.mentions >= 5
+    WHERE w.mentions >= 5 AND w.mentions > coalesce(p.mentions, 0)
+      AND w.week_start > (SELECT min(week_start) FROM weekly)
 ),
 ranked AS (
     SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, matched_keyword DESC) AS INTEGER) AS rank
@@ -499,7 +502,7 @@ SELECT run_id, 'top_ai_keywords' AS store_key, member, value FROM run_terms
 UNION ALL SELECT run_id, 'top_ai_repos', member, value FROM run_repos
 UNION ALL SELECT runs.run_id, 'total_ai_events_detected', '', coalesce(t.value, 0)::BIGINT
           FROM runs LEFT JOIN run_totals t USING (run_id)
-UNION ALL SELECT run_id, 'ai_activity_timeline', member, value FROM newest WHERE value < 1000"""
+UNION ALL SELECT run_id, 'ai_activity_timeline', member, min(value) FROM newest WHERE value < 1000 GROUP BY ALL"""
 
 
 def by_query() -> dict[str, str]:

@@ -80,6 +80,13 @@ TIMELINE_ENTRY = T.StructType([
     T.StructField("entry", T.StringType()),
 ])
 
+# One saved response of the activity API.
+API_PAGE = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Named vocabularies for matching.
 TERM_LIST = T.StructType([
     T.StructField("list_name", T.StringType()),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,8 +83,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(system.exists(hpath))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -90,45 +92,38 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     run (never a caller's path)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.delete(hpath, True)
 
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths matching a glob, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(hpath)
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = system.globStatus(hpath)
     if statuses is None:
         return []
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
-def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
-    """Create many empty marker files through the Hadoop file system of the
-    first path. On a local file system they are created directly; on other
-    file systems several Hadoop calls are in flight at once."""
-    if not paths:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs = jvm.org.apache.hadoop.fs.Path(paths[0]).getFileSystem(conf)
-    if fs.getUri().getScheme() == "file":
-        for p in paths:
-            local = p[len("file:"):] if p.startswith("file:") else p
-            with open(local.replace("///", "/", 1) if local.startswith("///") else local, "wb"):
-                pass
-        return
-    from concurrent.futures import ThreadPoolExecutor
+def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location that driver and executors share,
+    for code in tasks, which has no Hadoop client."""
+    return fs.FileSystem.from_uri("/" + uri[5:].lstrip("/") if uri.startswith("file:/") else uri)
+
 
-    def create(p: str) -> None:
-        fs.create(jvm.org.apache.hadoop.fs.Path(p), True).close()
+def touch_all(files: DataFrame) -> None:
+    """Create an empty file at every location in the only column of ``files``,
+    from the tasks that hold the rows."""
+    def touch(rows: Iterable[Row]) -> None:
+        for row in rows:
+            system, path = shared_file(row[0])
+            system.open_output_stream(path).close()
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(create, paths))
+    files.foreachPartition(touch)
 
 
 __all__ = ["build_session", "work_root", "new_run_folder", "path_exists", "glob_paths", "touch_all",
-           "remove_own_folder",
+           "shared_file", "remove_own_folder",
            "CHECKPOINT_CONF"]

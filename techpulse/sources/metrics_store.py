@@ -2,43 +2,36 @@
 
 Layout of a log root::
 
-    <root>/run_id=<r>/segment=<k>/batch_id=<b>/part-*.parquet
-    <root>/run_id=<r>/segment=<k>/batch_id=<b>/_SUCCESS    completion marker
-    <root>/compacted/run_id=<r>/segment=<k>/part-*.parquet  a closed segment as one table
-    <root>/compacted/run_id=<r>/segment=<k>/_SUCCESS
+    <root>/run_id=<r>/batch_id=<b>/part-*.parquet
+    <root>/run_id=<r>/batch_id=<b>/_SUCCESS    completion marker
 
 Each micro-batch is written to its own directory with overwrite, so a replay
 of the batch replaces the earlier copy. Readers take only directories that
-hold the marker, so a batch that is half written is never read. Batches are
-grouped in segments of ``SEGMENT_BATCHES`` consecutive ids per run; once a
-run has moved past a segment, ``compact_segment`` rewrites it as one table and
-readers take that table instead of listing the segment's batch directories,
-so what a reader lists grows with the number of segments, not of batches.
+hold the marker, so a batch that is half written is never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import parquet
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from techpulse.schemas import TIMELINE_ENTRY, WINDOW_UPDATE, WINDOW_UPDATE_CSV
-from techpulse.session import glob_paths, path_exists, touch_all
+from techpulse.session import glob_paths, path_exists, shared_file, touch_all
 
 MARKER = "_SUCCESS"
-SEGMENT_BATCHES = 10_000
-COMPACTED = "compacted"
+_STORED = pa.schema([("run_id", pa.int64()), ("store_key", pa.string()), ("member", pa.string()), ("value", pa.int64())])
 _DATA_COLUMNS = ["window_start", "window_end", "matched_keyword", "event_count", "repos"]
 
 
-def segment_of(batch_id: int) -> int:
-    return batch_id // SEGMENT_BATCHES
-
-
 def batch_dir(root: str, run_id: int, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/run_id={run_id}/segment={segment_of(batch_id)}/batch_id={batch_id}"
+    return f"{root.rstrip('/')}/run_id={run_id}/batch_id={batch_id}"
 
 
 def write_log_batch(updates: DataFrame, root: str, run_id: int, batch_id: int,
@@ -54,79 +47,20 @@ def write_log_bulk(spark: SparkSession, log: DataFrame, root: str) -> None:
 
     Exact repeats of a replayed batch are stored once. Only the batch
     directories present in ``log`` are replaced (dynamic partition
-    overwrite); a completion marker is then added to each of them.
+    overwrite), and only they are marked as complete, once all are written.
     """
-    # Clustering on (run, batch) also serves the deduplication, and puts each
-    # batch in one task, so every batch directory gets a single file.
-    distinct = (log.repartition("run_id", "batch_id")
+    # An explicit number of partitions keeps adaptive execution from merging
+    # this narrow table into one writing task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = (log.repartition(tasks, "run_id", "batch_id")
                 .dropDuplicates(["run_id", "batch_id", "window_start", "matched_keyword"]))
-    rows = distinct.select("run_id", F.floor(F.col("batch_id") / F.lit(SEGMENT_BATCHES)).alias("segment"),
-                           "batch_id", *_DATA_COLUMNS)
-    writer = rows.write.partitionBy("run_id", "segment", "batch_id")
+    writer = distinct.select("run_id", "batch_id", *_DATA_COLUMNS).write.partitionBy("run_id", "batch_id")
     if path_exists(spark, root):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
     else:
         writer.mode("errorifexists").parquet(root)
-    directories = glob_paths(spark, f"{root.rstrip('/')}/run_id=*/segment=*/batch_id=*")
-    touch_all(spark, [f"{directory}/{MARKER}" for directory in directories])
-
-
-def _segments(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(run_id=..., segment=...) folder names of every segment of the log."""
-    found = []
-    for path in glob_paths(spark, f"{root.rstrip('/')}/run_id=*/segment=*"):
-        run_part, segment_part = path.rstrip("/").split("/")[-2:]
-        found.append((run_part, segment_part))
-    return found
-
-
-def compact_segment(spark: SparkSession, root: str, run_id: int, segment: int) -> str:
-    """Rewrite the committed batches of one closed segment as one table with
-    a ``batch_id`` column. Call it once the run writes to a later segment;
-    batch directories stay in place (a reader then takes the table)."""
-    source = f"{root.rstrip('/')}/run_id={run_id}/segment={segment}"
-    target = f"{root.rstrip('/')}/{COMPACTED}/run_id={run_id}/segment={segment}"
-    markers = glob_paths(spark, f"{source}/batch_id=*/{MARKER}")
-    dirs = [m[: -len(MARKER) - 1] for m in markers]
-    if not dirs:
-        return target
-    # Keep whatever columns the batches hold (log or timeline rows).
-    frame = spark.read.option("basePath", source).parquet(*dirs)
-    frame.write.mode("overwrite").parquet(target)
-    return target
-
-
-def closed_segments(spark: SparkSession, root: str,
-                    current: dict[int, int] | None = None) -> list[tuple[int, int]]:
-    """(run, segment) pairs below the current segment of their run and not yet
-    compacted: the ones ``compact_segment`` can rewrite. The current segment
-    of a run is taken from ``current`` when given (a writer knows it before
-    its batch exists), else it is the latest segment stored."""
-    latest: dict[int, int] = dict(current or {})
-    pairs = []
-    for run_part, segment_part in _segments(spark, root):
-        run_id, segment = int(run_part.split("=")[1]), int(segment_part.split("=")[1])
-        pairs.append((run_id, segment))
-        if current is None or run_id not in current:
-            latest[run_id] = max(latest.get(run_id, segment), segment)
-    compacted = {(int(p.split("/")[-3].split("=")[1]), int(p.split("/")[-2].split("=")[1]))
-                 for p in glob_paths(spark, f"{root.rstrip('/')}/{COMPACTED}/run_id=*/segment=*/{MARKER}")}
-    return sorted((r, k) for r, k in pairs if k < latest[r] and (r, k) not in compacted)
-
-
-def committed_batches(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
-    """Compacted segment folders, and the committed batch directories of the
-    segments that are not compacted."""
-    base = root.rstrip("/")
-    compacted = [m[: -len(MARKER) - 1] for m in glob_paths(spark, f"{base}/{COMPACTED}/run_id=*/segment=*/{MARKER}")]
-    done = {tuple(path.split("/")[-2:]) for path in compacted}
-    batches = []
-    for run_part, segment_part in _segments(spark, base):
-        if (run_part, segment_part) in done:
-            continue
-        markers = glob_paths(spark, f"{base}/{run_part}/{segment_part}/batch_id=*/{MARKER}")
-        batches.extend(m[: -len(MARKER) - 1] for m in markers)
-    return compacted, batches
+    batches = log.select("run_id", "batch_id").distinct().repartition(tasks)
+    touch_all(batches.select(F.format_string(f"{root.rstrip('/')}/run_id=%d/batch_id=%d/{MARKER}", "run_id", "batch_id")))
 
 
 # A repository-grain update log: one count per (window, term, repository).
@@ -146,25 +80,16 @@ def empty_log(spark: SparkSession, schema: StructType = WINDOW_UPDATE) -> DataFr
 
 
 def _read_stored(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
-    """Compacted segments and committed batch directories under ``root``,
-    with the declared schema (partition folders supply run and batch ids)."""
-    if not path_exists(spark, root):
-        return None
-    compacted, batches = committed_batches(spark, root)
-    columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-    parts = []
-    if batches:
-        parts.append(spark.read.schema(schema).option("basePath", root.rstrip("/"))
-                     .parquet(*batches).select(*columns))
-    if compacted:
-        parts.append(spark.read.schema(schema).option("basePath", f"{root.rstrip('/')}/{COMPACTED}")
-                     .parquet(*compacted).select(*columns))
-    if not parts:
+    """The complete batch directories under ``root`` with the declared schema
+    (the directories supply run and batch ids)."""
+    base = root.rstrip("/")
+    complete = [m[: -len(MARKER) - 1] for m in glob_paths(spark, f"{base}/run_id=*/batch_id=*/{MARKER}")]
+    if not complete:
         return None
-    frame = parts[0]
-    for part in parts[1:]:
-        frame = frame.unionByName(part)
-    return frame
+    every = glob_paths(spark, f"{base}/run_id=*/batch_id=*")
+    paths = complete if len(every) > len(complete) else [base]
+    return (spark.read.schema(schema).option("basePath", base).parquet(*paths)
+            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
 
 
 def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
@@ -189,37 +114,96 @@ def read_timeline(spark: SparkSession, root: str) -> DataFrame:
     return frame if frame is not None else spark.createDataFrame([], TIMELINE_ENTRY)
 
 
+# A term may begin or end with a blank, which CSV readers and writers drop by default.
+_CSV = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write flat rows as a folder of CSV files with a header. Timestamps keep
     microseconds and an explicit offset."""
     (rows.write.mode("overwrite")
-     .option("header", True)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .csv(path))
+     .options(**_CSV).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported CSV rows back with the declared schema."""
     return (spark.read.schema(WINDOW_UPDATE_CSV)
-            .option("header", True)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("mode", "FAILFAST")
-            .csv(path))
+            .options(**_CSV).csv(path))
+
+
+class StoreClient(Protocol):
+    """What ``publish`` needs of a key-value store: a context manager around the
+    writes of one task."""
 
+    def __enter__(self) -> StoreClient: ...
 
-StoreWriter = Callable[[Iterable[tuple[int, str, str, int]]], None]
+    def __exit__(self, *error: object) -> None: ...
 
+    def set(self, run_id: int, store_key: str, member: str, value: int, version: str) -> None:
+        """Set a member's value, replacing an earlier one, and the version that wrote it."""
 
-def publish(rows: DataFrame, writer_factory: Callable[[], StoreWriter]) -> None:
+    def keep_only(self, version: str) -> None:
+        """Remove all members that ``version`` did not write."""
+
+
+def publish(rows: DataFrame, client: Callable[[], StoreClient]) -> None:
     """Write ``(run_id, store_key, member, value)`` rows through a store client.
 
-    ``writer_factory`` is called once per partition on the executors and
-    returns a function that receives that partition's rows. Values are
-    absolute, so the writer replaces earlier values and publishing twice
+    ``client`` is called in every task that writes. Once all rows are set, members
+    left by an earlier publish are removed: timeline entries that dropped out, for
+    one. Values are absolute, so publishing twice, or repeating a failed task,
     leaves the store unchanged.
     """
-    def write_partition(partition):
-        write = writer_factory()
-        write((r.run_id, r.store_key, r.member, r.value) for r in partition)
+    version = uuid.uuid4().hex
+
+    def write_partition(partition: Iterable[Row]) -> None:
+        with client() as store:
+            for r in partition:
+                store.set(r.run_id, r.store_key, r.member, r.value, version)
 
     rows.select("run_id", "store_key", "member", "value").foreachPartition(write_partition)
+    with client() as store:
+        store.keep_only(version)
+
+
+class FolderStore:
+    """A store client that keeps the values as Parquet files in a shared folder,
+    one folder per version, and the name of the current version in ``current``."""
+
+    def __init__(self, root: str) -> None:
+        self.root, self.rows, self.version = root.rstrip("/"), [], ""
+
+    def __enter__(self) -> FolderStore:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self.rows and not any(error):
+            table = pa.Table.from_pylist(self.rows, schema=_STORED)
+            system, path = shared_file(f"{self.root}/{self.version}/{uuid.uuid4().hex}.parquet")
+            system.create_dir(path.rsplit("/", 1)[0])
+            parquet.write_table(table, path, filesystem=system)
+
+    def set(self, run_id: int, store_key: str, member: str, value: int, version: str) -> None:
+        self.version = version
+        self.rows.append({"run_id": run_id, "store_key": store_key, "member": member, "value": value})
+
+    def keep_only(self, version: str) -> None:
+        system, path = shared_file(f"{self.root}/current")
+        system.create_dir(path.rsplit("/", 1)[0])
+        with system.open_output_stream(path) as out:
+            out.write(version.encode())
+
+
+def read_folder_store(spark: SparkSession, root: str) -> DataFrame:
+    """The current values in a ``FolderStore``, one row per (run_id, store_key, member)."""
+    schema = "run_id bigint, store_key string, member string, value bigint"
+    system, path = shared_file(f"{root.rstrip('/')}/current")
+    with system.open_input_stream(path) as stored:
+        version = stored.read().decode()
+    folder = f"{root.rstrip('/')}/{version}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    # A task that failed after writing leaves a second copy of its rows.
+    return spark.read.schema(schema).parquet(folder).distinct()

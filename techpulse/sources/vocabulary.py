@@ -8,27 +8,16 @@ from pyspark.sql import functions as F
 from techpulse.schemas import TERM_LIST
 from techpulse.sources.tables import read_parquet
 
-# Matching builds one expression per term, so a vocabulary must stay small.
-MAX_TERMS = 2000
 
-
-def load_terms(spark: SparkSession, path: str, list_name: str = "default",
-               max_terms: int = MAX_TERMS) -> list[str]:
+def load_terms(spark: SparkSession, path: str, list_name: str = "default") -> list[str]:
     """Terms of one named list in position order, as stored (no case folding
-    or trimming); a term listed twice is kept once, at its first position.
-
-    At most ``max_terms`` rows are fetched; a longer list is an error rather
-    than a silently cut vocabulary.
-    """
+    or trimming); a term listed twice is kept once, at its first position."""
     rows = (read_parquet(spark, path, TERM_LIST)
             .filter(F.col("list_name") == list_name)
             .filter(F.col("term").isNotNull())
             .select("position", "term")
             .orderBy("position")
-            .limit(max_terms + 1)
             .collect())
-    if len(rows) > max_terms:
-        raise ValueError(f"term list {list_name!r} holds more than {max_terms} terms")
     terms: list[str] = []
     seen: set[str] = set()
     for row in rows:

@@ -2,7 +2,9 @@
 
 Raw events (in fetch order) -> tracked types with an id -> flat events ->
 deduplication of ids within a one-hour horizon of fetch time -> flat events
-appended to a folder, and keyed messages.
+appended to a folder through Spark's file sink, whose log tells readers which
+files count, so a repeated micro-batch is read once -> keyed messages for a
+folder or a broker topic.
 
 Deduplication keeps, in the checkpointed state store, the fetch time of the
 copy last emitted for every id seen within the horizon, grouped by a hash
@@ -18,10 +20,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from techpulse.operators import ingest
@@ -64,7 +66,7 @@ def first_copies(horizon: str = DEDUP_HORIZON):
         if frames:
             rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
             rows = rows.sort_values(["poll_id", "poll_pos"], kind="stable").reset_index(drop=True)
-            fetched_ms = rows["collected_at"].to_numpy().astype("datetime64[ms]").astype(np.int64).tolist()
+            fetched_ms = (rows["fetched_us"] // 1000).tolist()
             for position, (event_id, ts) in enumerate(zip(rows["event_id"].tolist(), fetched_ms)):
                 previous = last.get(event_id)
                 if previous is None or ts - previous > window_ms:
@@ -93,6 +95,8 @@ def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON, buckets: int
         buckets = BUCKETS_PER_PARTITION * partitions
     flat = ingest.normalize_events(ingest.accepted_events(raw))
     kept = (flat.withWatermark("collected_at", horizon)
+            # Local times, which Python would see, cannot be compared with the watermark.
+            .withColumn("fetched_us", F.unix_micros("collected_at"))
             .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(first_copies(horizon), FLAT_WITH_ORDER, _STATE, "append",
@@ -103,40 +107,49 @@ def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON, buckets: int
 
 @dataclass(frozen=True)
 class IngestStreamPaths:
+    """Checkpoints of the two queries, and the folders they append to."""
     checkpoint: str
     flat: str
+    messages_checkpoint: str
     messages: str
 
     @classmethod
     def under(cls, folder: str) -> "IngestStreamPaths":
-        return cls(f"{folder}/checkpoint", f"{folder}/flat", f"{folder}/messages")
+        return cls(f"{folder}/checkpoint", f"{folder}/flat", f"{folder}/messages_checkpoint", f"{folder}/messages")
 
 
-def ingest_batch_writer(paths: IngestStreamPaths):
-    """``foreachBatch`` function: each micro-batch's flat events and keyed
-    messages go to their own ``batch_id=N`` directories, overwritten on
-    replay, so a restart neither loses nor repeats rows."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("poll_id", "poll_pos").persist()
-        try:
-            if rows.isEmpty():
-                return
-            rows.write.mode("overwrite").parquet(f"{paths.flat}/batch_id={batch_id}")
-            (msg.encode_messages(rows).write.mode("overwrite")
-             .parquet(f"{paths.messages}/batch_id={batch_id}"))
-        finally:
-            rows.unpersist()
-
-    return write
+def _started(writer: DataStreamWriter, available_now: bool, trigger_interval: str) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime=trigger_interval)).start()
 
 
 def start_ingest_stream(raw: DataFrame, paths: IngestStreamPaths, horizon: str = DEDUP_HORIZON,
-                        available_now: bool = False, trigger_interval: str = "30 seconds"):
-    """Start the ingest query on a streaming raw-event DataFrame."""
-    writer = (deduplicated_flat(raw, horizon).writeStream
-              .outputMode("append")
-              .foreachBatch(ingest_batch_writer(paths))
+                        available_now: bool = False, trigger_interval: str = "30 seconds") -> StreamingQuery:
+    """Start the ingest query on a streaming raw-event DataFrame: flat events
+    are appended to ``paths.flat``, each exactly once."""
+    writer = (deduplicated_flat(raw, horizon).drop("poll_id", "poll_pos").writeStream
+              .outputMode("append").format("parquet")
+              .option("path", paths.flat)
               .option("checkpointLocation", paths.checkpoint))
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime=trigger_interval))
-    return writer.start()
+    return _started(writer, available_now, trigger_interval)
+
+
+def stream_ingested_events(spark: SparkSession, paths: IngestStreamPaths, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The flat events of the ingest query, read onward as a stream."""
+    return (spark.readStream.schema(INGESTED_EVENT).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(paths.flat))
+
+
+def start_message_stream(events: DataFrame, paths: IngestStreamPaths, bootstrap_servers: str | None = None,
+                         topic: str = msg.DEFAULT_TOPIC, available_now: bool = False,
+                         trigger_interval: str = "30 seconds") -> StreamingQuery:
+    """Publish streamed flat events as keyed messages, to a broker's topic or,
+    without one, to ``paths.messages``. A broker may see the messages of a
+    repeated micro-batch again, with equal keys and values."""
+    writer = (msg.encode_messages(events).writeStream.outputMode("append")
+              .option("checkpointLocation", paths.messages_checkpoint))
+    if bootstrap_servers:
+        writer = writer.format("kafka").options(**msg.kafka_sink_options(bootstrap_servers, topic))
+    else:
+        writer = writer.format("parquet").option("path", paths.messages)
+    return _started(writer, available_now, trigger_interval)

@@ -1,8 +1,7 @@
 """The streaming metrics job.
 
 Flat events -> clean, match, explode -> watermark on event time (advanced by
-mentions only) -> counts per (window, term) with the repository list ->
-update mode -> ``foreachBatch`` sink that stores each micro-batch in its own
+mentions only) -> counts per (window, term, repository) -> update mode -> ``foreachBatch`` sink that stores each micro-batch in its own
 log directory (overwritten if the batch is replayed) and writes one timeline
 snapshot per non-empty batch.
 
@@ -16,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from techpulse.operators import mentions as m
@@ -24,48 +23,31 @@ from techpulse.operators import update_log as ul
 from techpulse.sources import metrics_store as store
 
 
-TERM_GRAIN = "term"
-REPOSITORY_GRAIN = "repository"
-
-
 @dataclass(frozen=True)
 class MetricsStreamSettings:
-    """Window length and slide, watermark delay, trigger and state grain.
-
-    ``grain="term"`` keeps, per (window, term), the count and the list of
-    repository names, and stores updates in the update-log shape read by the
-    dashboard views. ``grain="repository"`` keeps one count per (window, term,
-    repository) instead: state and emitted rows stay small however many
-    mentions a popular term collects in one window, and term and repository
-    totals both follow by summing.
-    """
+    """Window length and slide, watermark delay and trigger."""
     window: str = "1 minute"
     slide: str | None = None
     watermark: str = "2 minutes"
     trigger_interval: str = "30 seconds"
     query_name: str | None = None
-    grain: str = TERM_GRAIN
 
 
 def window_updates(events: DataFrame, terms: Sequence[str],
                    settings: MetricsStreamSettings = MetricsStreamSettings()) -> DataFrame:
     """Watermarked window aggregation of a (streaming) flat-event DataFrame.
 
-    Per (window, term): ``event_count`` and ``repos``; with the repository
-    grain, per (window, term, repo_name): ``event_count``. The watermark is set
-    on the mention rows, so events without a match do not advance it. The
-    mentions of each micro-batch are reported in its progress as ``metrics``.
+    Per (window, term, repo_name): ``event_count``. State and emitted rows stay
+    small however many mentions a popular term collects in a window; totals by
+    term and by repository both follow by summing. The watermark is set on the
+    mention rows, so events without a match do not advance it.
     """
-    mention_rows = (m.mentions(events, terms).select("event_time", "matched_keyword", "repo_name")
-                    .observe("metrics", F.count(F.lit(1)).alias("mentions")))
+    mention_rows = m.mentions(events, terms).select("event_time", "matched_keyword", "repo_name")
     win = (F.window("event_time", settings.window, settings.slide) if settings.slide
            else F.window("event_time", settings.window))
-    watermarked = mention_rows.withWatermark("event_time", settings.watermark)
-    if settings.grain == REPOSITORY_GRAIN:
-        return (watermarked.groupBy(win.alias("window"), "matched_keyword", "repo_name")
-                .agg(F.count(F.lit(1)).alias("event_count")))
-    return (watermarked.groupBy(win.alias("window"), "matched_keyword")
-            .agg(F.count(F.lit(1)).alias("event_count"), F.collect_list("repo_name").alias("repos")))
+    return (mention_rows.withWatermark("event_time", settings.watermark)
+            .groupBy(win.alias("window"), "matched_keyword", "repo_name")
+            .agg(F.count(F.lit(1)).alias("event_count")))
 
 
 @dataclass(frozen=True)
@@ -83,50 +65,35 @@ class MetricsStreamPaths:
                    f"{folder}/csv" if with_csv else None)
 
 
-def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, grain: str = TERM_GRAIN):
+def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int):
     """The ``foreachBatch`` function: store the batch's updates and snapshot.
 
     A batch with no output writes nothing, so batch ids in the log and the
     timeline have gaps. The batch is persisted while its three writes run and
     released afterwards; if an executor is lost the blocks are recomputed.
     """
-    detail = (F.col("repo_name") if grain == REPOSITORY_GRAIN
-              else F.sort_array("repos").alias("repos"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % store.SEGMENT_BATCHES == 0:
-            compact_closed_segments(batch.sparkSession, paths, run_id, store.segment_of(batch_id))
         rows = batch.select(F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"),
-                            "matched_keyword", "event_count", detail).persist()
+                            "matched_keyword", "event_count", "repo_name").persist()
         try:
             if rows.isEmpty():
                 return
             store.write_log_batch(rows, paths.log, run_id, batch_id, rows.columns)
             logged = rows.select(F.lit(run_id).cast("long").alias("run_id"),
                                  F.lit(batch_id).cast("long").alias("batch_id"),
-                                 "window_start", "matched_keyword", "event_count")
+                                 "window_start", "matched_keyword", "event_count", "repo_name")
             snapshot = ul.encode_snapshots(ul.batch_snapshots(logged))
             store.write_timeline_batch(snapshot.withColumn("write_seq", F.col("batch_id")),
                                        paths.timeline, run_id, batch_id)
             if paths.csv:
-                flat = rows if grain == REPOSITORY_GRAIN else rows.withColumn("repos", F.to_json("repos"))
-                store.write_csv(flat, store.batch_dir(paths.csv, run_id, batch_id))
+                store.write_csv(rows, store.batch_dir(paths.csv, run_id, batch_id))
         finally:
             rows.unpersist()
 
     return write
 
 
-def compact_closed_segments(spark: SparkSession, paths: MetricsStreamPaths, run_id: int,
-                            current_segment: int) -> None:
-    """Compact the log and timeline segments this run has moved past."""
-    for root in (paths.log, paths.timeline):
-        for run, segment in store.closed_segments(spark, root, {run_id: current_segment}):
-            if run == run_id:
-                store.compact_segment(spark, root, run, segment)
-
-
 def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: MetricsStreamPaths, run_id: int,
                          settings: MetricsStreamSettings = MetricsStreamSettings(),
                          available_now: bool = False):
@@ -138,7 +105,7 @@ def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: Metrics
     """
     writer = (window_updates(events, terms, settings).writeStream
               .outputMode("update")
-              .foreachBatch(metrics_batch_writer(paths, run_id, settings.grain))
+              .foreachBatch(metrics_batch_writer(paths, run_id))
               .option("checkpointLocation", paths.checkpoint))
     if settings.query_name:
         writer = writer.queryName(settings.query_name)
@@ -156,10 +123,9 @@ def run_until_caught_up(query) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def stored_updates(spark: SparkSession, paths: MetricsStreamPaths, grain: str = TERM_GRAIN) -> DataFrame:
+def stored_updates(spark: SparkSession, paths: MetricsStreamPaths) -> DataFrame:
     """The committed update log of the run(s) stored under ``paths``."""
-    schema = store.WINDOW_REPO_UPDATE if grain == REPOSITORY_GRAIN else None
-    return store.read_log(spark, paths.log, schema)
+    return store.read_log(spark, paths.log, store.WINDOW_REPO_UPDATE)
 
 
 def stored_timeline(spark: SparkSession, paths: MetricsStreamPaths) -> DataFrame:
@@ -167,13 +133,22 @@ def stored_timeline(spark: SparkSession, paths: MetricsStreamPaths) -> DataFrame
 
 
 def final_window_counts(log: DataFrame) -> DataFrame:
-    """The last emitted count of every (window, term), over all runs stored.
-    A repository-grain log is summed over the final count of each repository."""
+    """The last count of every (window, term), over all runs stored: the sum of
+    the last emitted count of each repository."""
     keys = ["window_start", "window_end", "matched_keyword"]
-    if "repo_name" in log.columns:
-        per_repo = log.groupBy(*keys, "repo_name").agg(F.max("event_count").alias("event_count"))
-        return per_repo.groupBy(*keys).agg(F.sum("event_count").cast("long").alias("event_count"))
-    return log.groupBy(*keys).agg(F.max("event_count").alias("event_count"))
+    per_repo = log.groupBy(*keys, "repo_name").agg(F.max("event_count").alias("event_count"))
+    return per_repo.groupBy(*keys).agg(F.sum("event_count").cast("long").alias("event_count"))
+
+
+def batch_progress(log: DataFrame) -> DataFrame:
+    """What each micro-batch of the stored log brought: groups it updated,
+    mentions that were new in it, and its latest window. A group's new mentions
+    are its count less the one emitted before."""
+    group = ["run_id", "window_start", "matched_keyword", "repo_name"]
+    before = F.lag("event_count", 1, 0).over(Window.partitionBy(*group).orderBy("batch_id"))
+    return (log.withColumn("new", F.col("event_count") - before).groupBy("run_id", "batch_id")
+            .agg(F.count(F.lit(1)).alias("updated_groups"), F.sum("new").cast("long").alias("new_mentions"),
+                 F.max("window_end").alias("latest_window_end")))
 
 
 def committed_batch_ids(spark: SparkSession, checkpoint: str) -> DataFrame:

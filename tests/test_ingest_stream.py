@@ -4,6 +4,10 @@ first copy in fetch order, one-hour horizon, re-emission after it."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+
+import pytest
 
 from techpulse.schemas import RAW_EVENT
 from techpulse.session import new_run_folder
@@ -26,27 +30,41 @@ BATCHES = [
 ]
 
 
-def test_horizon_and_first_copy(spark):
+EMITTED = [("a", "first/copy", T0), ("b", "o/b", T0), ("c", "o/c", T0), ("c", "o/c", T0 + dt.timedelta(hours=2)),
+           ("d", "o/d", T0 + dt.timedelta(hours=2))]
+
+
+def ingest(spark, zone="UTC"):
+    """Run the ingest and message queries over the made-up batches, each file a micro-batch."""
     folder = new_run_folder(spark, "test_ingest_stream")
     for rows in BATCHES:
         spark.createDataFrame(rows, RAW_EVENT).coalesce(1).write.mode("append").parquet(f"{folder}/source")
     paths = ing.IngestStreamPaths.under(folder)
-    for buckets in (1, 64):
-        run_paths = ing.IngestStreamPaths.under(f"{folder}/b{buckets}")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
         raw_stream = stream_raw_events(spark, f"{folder}/source", max_files_per_trigger=1)
-        writer = (ing.deduplicated_flat(raw_stream, buckets=buckets).writeStream.outputMode("append")
-                  .foreachBatch(ing.ingest_batch_writer(run_paths))
-                  .option("checkpointLocation", run_paths.checkpoint).trigger(availableNow=True))
-        run_until_caught_up(writer.start())
-        flat = spark.read.parquet(run_paths.flat).collect()
-        emitted = sorted((r.event_id, r.repo_name, r.collected_at) for r in flat)
-        assert emitted == [
-            ("a", "first/copy", T0),
-            ("b", "o/b", T0),
-            ("c", "o/c", T0),
-            ("c", "o/c", T0 + dt.timedelta(hours=2)),
-            ("d", "o/d", T0 + dt.timedelta(hours=2)),
-        ]
-        messages = spark.read.parquet(run_paths.messages)
-        assert messages.count() == len(emitted)
-    assert paths.flat.endswith("/flat")
+        run_until_caught_up(ing.start_ingest_stream(raw_stream, paths, available_now=True))
+        run_until_caught_up(ing.start_message_stream(ing.stream_ingested_events(spark, paths), paths, available_now=True))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return paths
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_horizon_and_first_copy(spark, zone):
+    paths = ingest(spark, zone)
+    flat = spark.read.parquet(paths.flat).collect()
+    assert sorted((r.event_id, r.repo_name, r.collected_at) for r in flat) == EMITTED
+    assert spark.read.parquet(paths.messages).count() == len(EMITTED)
+
+
+def test_a_repeated_micro_batch_is_read_once(spark):
+    """Without its commit record, the last micro-batch runs again after a restart."""
+    paths = ingest(spark)
+    commits = sorted(glob.glob(f"{paths.checkpoint.removeprefix('file:')}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    for record in (commits[-1], os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")):
+        os.unlink(record)
+    source = f"{paths.checkpoint.rsplit('/', 1)[0]}/source"
+    run_until_caught_up(ing.start_ingest_stream(stream_raw_events(spark, source, max_files_per_trigger=1), paths, available_now=True))
+    run_until_caught_up(ing.start_message_stream(ing.stream_ingested_events(spark, paths), paths, available_now=True))
+    assert spark.read.parquet(paths.messages).count() == spark.read.parquet(paths.flat).count() == len(EMITTED)

@@ -29,13 +29,12 @@ def land(spark, folder):
         spark.createDataFrame(rows, FLAT_EVENT).coalesce(1).write.mode("append").parquet(folder)
 
 
-def run(spark, grain=ms.TERM_GRAIN):
+def run(spark):
     folder = new_run_folder(spark, "test_stream")
     land(spark, f"{folder}/source")
     paths = ms.MetricsStreamPaths.under(folder, with_csv=True)
     events = stream_landed_events(spark, f"{folder}/source", max_files_per_trigger=1)
-    query = ms.start_metrics_stream(events, ["rag"], paths, run_id=3,
-                                    settings=ms.MetricsStreamSettings(grain=grain), available_now=True)
+    query = ms.start_metrics_stream(events, ["rag"], paths, run_id=3, available_now=True)
     ms.run_until_caught_up(query)
     return paths
 
@@ -65,26 +64,16 @@ def test_reemission_and_late_rows(spark):
     assert {r.run_id for r in entries.collect()} == {3}
 
 
-def test_repository_grain_and_csv_copy(spark):
-    paths = run(spark, ms.REPOSITORY_GRAIN)
-    finals = ms.final_window_counts(ms.stored_updates(spark, paths, ms.REPOSITORY_GRAIN)).collect()
+def test_csv_copy_and_progress(spark):
+    paths = run(spark)
+    progress = ms.batch_progress(ms.stored_updates(spark, paths)).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.updated_groups, r.new_mentions) for r in progress] == [(0, 1, 2), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 1)]
+    finals = ms.final_window_counts(ms.stored_updates(spark, paths)).collect()
     assert {r.window_start.minute for r in finals} == {0, 8, 10}
     csv = spark.read.option("header", True).csv(f"{paths.csv}/*/*/*")
     assert csv.filter(F.col("repo_name") == "o/r").count() == csv.count() > 0
 
 
-def test_sink_compacts_segments_it_moved_past(spark, monkeypatch):
-    from techpulse.sources import metrics_store as store
-    monkeypatch.setattr(store, "SEGMENT_BATCHES", 2)
-    paths = run(spark)
-    compacted, _ = store.committed_batches(spark, paths.log)
-    assert len(compacted) == 2
-    log = ms.stored_updates(spark, paths)
-    emitted = sorted((r.batch_id, r.window_start.minute, r.event_count) for r in log.collect())
-    assert emitted == [(0, 0, 2), (1, 0, 3), (2, 10, 1), (3, 0, 4), (4, 8, 1)]
-    assert ms.stored_timeline(spark, paths).count() == 5
-
-
 def test_stream_equals_batch_when_nothing_is_late(spark):
     import random
     from techpulse.operators import mentions as m

@@ -4,6 +4,7 @@ total policies and the store layout. The emitted rows are made up."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from techpulse.operators import update_log as ul
 from techpulse.plans import dashboard_jobs, log_jobs
@@ -74,16 +75,27 @@ def test_store_replaces_a_replayed_batch(spark):
     assert len(first) == 5
 
 
-def test_store_skips_uncommitted_batches(spark):
+def test_half_written_batch_stays_hidden(spark):
+    """A directory without the marker, as a crash leaves it, is skipped, and
+    storing other batches later does not bring it to light."""
     root = new_run_folder(spark, "test_uncommitted") + "/log"
     df = log(spark)
     store.write_log_batch(df.filter("run_id = 1"), root, 1, 0)
-    # A batch directory without its completion marker, as left by a crash.
-    df.filter("run_id = 0 AND batch_id = 3").select("window_start", "window_end", "matched_keyword",
-                                                    "event_count", "repos").write.parquet(
-        f"{store.batch_dir(root, 0, 3)}/_temporary_data", mode="overwrite")
-    got = store.read_log(spark, root).collect()
-    assert [(r.run_id, r.batch_id) for r in got] == [(1, 0)]
+    columns = ["window_start", "window_end", "matched_keyword", "event_count", "repos"]
+    (df.filter("run_id = 0 AND batch_id = 3").select(*columns).write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.batch_dir(root, 0, 3)))
+    assert [(r.run_id, r.batch_id) for r in store.read_log(spark, root).collect()] == [(1, 0)]
+    store.write_log_bulk(spark, df.filter("run_id = 0 AND batch_id = 1"), root)
+    assert {(r.run_id, r.batch_id) for r in store.read_log(spark, root).collect()} == {(1, 0), (0, 1)}
+
+
+def test_bulk_write_uses_several_tasks(spark):
+    import glob
+    root = new_run_folder(spark, "test_tasks") + "/log"
+    rows = [(0, b, ROWS[0][2], ROWS[0][3], "rag", 1, ["a"]) for b in range(60)]
+    store.write_log_bulk(spark, log(spark, rows), root)
+    files = glob.glob(f"{root.removeprefix('file:')}/run_id=0/batch_id=*/part-*.parquet")
+    assert len(files) == 60 and len({f.rsplit("part-", 1)[1].split("-")[0] for f in files}) > 3
 
 
 def test_csv_round_trip(spark, tmp_path):
@@ -95,31 +107,38 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.select(*ul.LOG_COLUMNS).collect()) == expected
 
 
-def test_publish_through_a_client(spark, tmp_path):
+def test_csv_keeps_blanks_around_terms(spark, tmp_path):
+    rows = [(0, 0, ROWS[0][2], ROWS[0][3], " rag ", 1, ["a"])]
+    store.write_csv(ul.to_csv_rows(log(spark, rows)), str(tmp_path / "csv"))
+    assert store.read_csv(spark, str(tmp_path / "csv")).first().matched_keyword == " rag "
+
+
+def test_publishing_replaces_what_dropped_out(spark):
+    root = new_run_folder(spark, "test_publish")
     df = log(spark)
-    entries = spark.createDataFrame([(0, 1, '{"timestamp": "2026-03-02T00:00:00Z", "ai_event_count": 3}')],
-                                    "run_id bigint, write_seq bigint, entry string")
-    rows = dashboard_jobs.store_rows(df, entries)
-    folder = str(tmp_path)
-
-    def client():
-        # A stand-in store that keeps one file per key and member.
-        def write(items):
-            import hashlib
-            import os
-            for run_id, key, member, value in items:
-                name = hashlib.sha1(f"{run_id}|{key}|{member}".encode()).hexdigest()
-                with open(os.path.join(folder, name), "w") as fh:
-                    fh.write(f"{run_id}|{key}|{member}|{value}")
-        return write
-
-    store.publish(rows, client)
-    store.publish(rows, client)
-    import os
-    stored = sorted(open(os.path.join(folder, f)).read() for f in os.listdir(folder))
-    assert len(stored) == rows.count()
-    assert "0|total_ai_events_detected||5" in stored
-    assert "1|total_ai_events_detected||1" in stored
+    client = partial(store.FolderStore, root)
+
+    def published(texts):
+        entries = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "run_id bigint, write_seq bigint, entry string")
+        store.publish(dashboard_jobs.store_rows(df, entries, cap=3), client)
+        rows = store.read_folder_store(spark, root).collect()
+        assert len({(r.run_id, r.store_key, r.member) for r in rows}) == len(rows)
+        assert {r.run_id: r.value for r in rows if r.store_key == "total_ai_events_detected"} == {0: 5, 1: 1}
+        return {r.member: r.value for r in rows if r.store_key == "ai_activity_timeline"}
+
+    assert published(["a", "b"]) == {"b": 0, "a": 1}
+    assert published(["a", "b"]) == {"b": 0, "a": 1}
+    assert published(["a", "b", "c", "d", "c"]) == {"c": 0, "d": 1}
+
+
+def test_views_read_a_log_by_repository(spark):
+    """Five repositories in one window give a snapshot and totals of 5."""
+    start, end = ROWS[0][2], ROWS[0][3]
+    rows = [(0, 0, start, end, "rag", 1, f"o/r{i}") for i in range(5)] + [(0, 1, start, end, "rag", 2, "o/r0")]
+    df = spark.createDataFrame(rows, store.WINDOW_REPO_UPDATE)
+    assert [r.ai_event_count for r in ul.batch_snapshots(df).orderBy("batch_id").collect()] == [5, 2]
+    assert ul.keyword_totals(df).first()["count"] == 6
+    assert {r.repository: r["count"] for r in ul.repo_totals(df).collect()} == {"o/r0": 2} | {f"o/r{i}": 1 for i in range(1, 5)}
 
 
 def test_upsert_rewrites_only_touched_days(spark):
@@ -144,20 +163,3 @@ def test_absent_storage_reads_empty(spark, tmp_path):
     assert log_jobs.running_total(spark, empty_dir).first().total == 0
     assert dashboard_jobs.top_technology(spark, empty_dir).first().top_technology == "-"
     assert dashboard_jobs.kpi_summary(spark, empty_dir).count() == 0
-
-
-def test_compacted_segments_read_the_same(spark, monkeypatch):
-    monkeypatch.setattr(store, "SEGMENT_BATCHES", 2)
-    root = new_run_folder(spark, "test_compact") + "/log"
-    df = log(spark)
-    store.write_log_bulk(spark, df, root)
-    before = sorted(tuple(r) for r in ul.sorted_repos(store.read_log(spark, root)).collect())
-    closed = store.closed_segments(spark, root)
-    assert closed == [(0, 0)]
-    for run_id, segment in closed:
-        store.compact_segment(spark, root, run_id, segment)
-    assert store.closed_segments(spark, root) == []
-    compacted, batches = store.committed_batches(spark, root)
-    assert len(compacted) == 1 and all("segment=0" not in b or "run_id=1" in b for b in batches)
-    after = sorted(tuple(r) for r in ul.sorted_repos(store.read_log(spark, root)).collect())
-    assert after == before
