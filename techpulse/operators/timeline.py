@@ -29,10 +29,10 @@ def _count_value(doc: Column) -> Column:
             .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint")))
 
 
-def parse_timeline(entries: DataFrame) -> DataFrame:
-    """Decode snapshot entries to ``timestamp`` (UTC), ``ai_event_count`` and
-    ``batch_id``; entries that are not JSON objects, lack a parseable
-    timestamp or carry an unreadable count are skipped."""
+def decode_entries(entries: DataFrame) -> DataFrame:
+    """Every snapshot entry with its ``timestamp`` (UTC), ``ai_event_count`` and
+    ``batch_id``, and whether it is ``readable``: a JSON object with a parseable
+    timestamp and a readable count."""
     # Wrapped, text after the object makes the entry unreadable instead of being left unread.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "entry", F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull() & ends_with_value(F.col("entry"))
@@ -44,9 +44,13 @@ def parse_timeline(entries: DataFrame) -> DataFrame:
         _count_value(doc).alias("ai_event_count"),
         F.try_variant_get(doc, "$.batch_id", "bigint").alias("batch_id"),
     )
-    return (parsed.filter(F.col("_kind").startswith("OBJECT") & F.col("timestamp").isNotNull()
-                          & F.col("ai_event_count").isNotNull())
-            .drop("_kind"))
+    readable = F.col("_kind").startswith("OBJECT") & F.col("timestamp").isNotNull() & F.col("ai_event_count").isNotNull()
+    return parsed.withColumn("readable", F.coalesce(readable, F.lit(False))).drop("_kind")
+
+
+def parse_timeline(entries: DataFrame) -> DataFrame:
+    """The readable snapshot entries, decoded."""
+    return decode_entries(entries).filter("readable").drop("readable")
 
 
 def retain_newest(entries: DataFrame, cap: int = TIMELINE_CAP) -> DataFrame:

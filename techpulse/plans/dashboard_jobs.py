@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from techpulse.operators import leaderboards as lb
@@ -70,37 +70,24 @@ def kpi_figures(log: DataFrame, entries: DataFrame) -> DataFrame:
     """Per run: total, latest snapshot count and its positive delta, top
     term, last update text and a no-data flag.
 
-    Every input is first reduced to one row per run (or per run and term),
-    so the joins on ``run_id`` are between small tables.
+    The log and the timeline are each read once and reduced to one row per run;
+    those rows are then joined.
     """
-    finals = ul.final_counts(log)
-    per_run_term = (finals.groupBy("run_id", F.col("matched_keyword").alias("keyword"))
-                    .agg(F.sum("event_count").cast("long").alias("count")))
-    per_run = (per_run_term.groupBy("run_id")
+    per_run = (ul.final_counts(log).groupBy("run_id", F.col("matched_keyword").alias("keyword"))
+               .agg(F.sum("event_count").cast("long").alias("count"))
+               .groupBy("run_id")
                .agg(F.sum("count").cast("long").alias("total"),
-                    F.max(F.struct("count", "keyword"))["keyword"].alias("top_technology"),
-                    F.count(F.lit(1)).alias("n_terms")))
-    repos = ul.repo_totals(log, by_run=True).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_repos"))
-    recent = (tl.recent_timeline(entries).groupBy("run_id")
-              .agg(F.max_by(F.struct("ai_event_count", "timestamp"), "position").alias("last"),
-                   F.count(F.lit(1)).alias("n_points")))
-    latest = recent.select("run_id", F.col("last.ai_event_count").alias("latest_count"),
-                           F.col("last.timestamp").alias("last_time"))
-    parsed_runs = recent.select("run_id", "n_points")
-    runs = log.select("run_id").union(entries.select("run_id")).distinct()
+                    F.max(F.struct("count", "keyword"))["keyword"].alias("top_technology")))
+    snapshot = F.when(F.col("readable"), F.struct("timestamp", "write_seq", "ai_event_count"))
+    latest = tl.decode_entries(tl.retain_newest(entries)).groupBy("run_id").agg(F.max(snapshot).alias("last"))
     total = F.coalesce("total", F.lit(0)).cast("long")
-    latest_count = F.coalesce("latest_count", F.lit(0)).cast("long")
-    return (runs.join(per_run, "run_id", "left")
-            .join(repos, "run_id", "left")
-            .join(latest, "run_id", "left")
-            .join(parsed_runs, "run_id", "left")
+    latest_count = F.coalesce("last.ai_event_count", F.lit(0)).cast("long")
+    return (per_run.join(latest, "run_id", "full")
             .select("run_id", total.alias("total"), latest_count.alias("latest_count"),
                     F.when(latest_count > 0, latest_count).alias("delta"),
                     F.coalesce("top_technology", F.lit("-")).alias("top_technology"),
-                    last_update_text("last_time").alias("last_update"),
-                    ((total == 0) & F.coalesce(F.col("n_terms"), F.lit(0)).eqNullSafe(0)
-                     & F.coalesce(F.col("n_repos"), F.lit(0)).eqNullSafe(0)
-                     & F.coalesce(F.col("n_points"), F.lit(0)).eqNullSafe(0)).alias("no_data")))
+                    last_update_text("last.timestamp").alias("last_update"),
+                    (F.col("total").isNull() & F.col("last").isNull()).alias("no_data")))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,24 +102,22 @@ def store_rows(log: DataFrame, entries: DataFrame, cap: int = tl.TIMELINE_CAP) -
     term totals, repository totals, the grand total (``""`` member, 0 when
     none) and the newest ``cap`` timeline entries with their 0-based position,
     newest first. An entry stored several times has its newest position."""
-    finals = ul.final_counts(log)
-    terms = (finals.groupBy("run_id", F.col("matched_keyword").alias("member"))
-             .agg(F.sum("event_count").cast("long").alias("value"))
-             .select("run_id", F.lit(STORE_KEYS[0]).alias("store_key"), "member", "value"))
-    repos = (ul.repo_totals(log, by_run=True)
-             .select("run_id", F.lit(STORE_KEYS[1]).alias("store_key"),
-                     F.col("repository").alias("member"), F.col("count").alias("value")))
-    runs = log.select("run_id").union(entries.select("run_id")).distinct()
-    run_totals = finals.groupBy("run_id").agg(F.sum("event_count").cast("long").alias("value"))
-    totals = (runs.join(run_totals, "run_id", "left")
-              .select("run_id", F.lit(STORE_KEYS[2]).alias("store_key"), F.lit("").alias("member"),
-                      F.coalesce("value", F.lit(0)).cast("long").alias("value")))
-    newest = Window.partitionBy("run_id").orderBy(F.desc("write_seq"))
-    timeline = (tl.retain_newest(entries, cap)
-                .select("run_id", F.lit(STORE_KEYS[3]).alias("store_key"), F.col("entry").alias("member"),
-                        (F.row_number().over(newest) - 1).cast("long").alias("value"))
-                .groupBy("run_id", "store_key", "member").agg(F.min("value").alias("value")))
-    return terms.unionByName(repos).unionByName(totals).unionByName(timeline)
+    terms, repos, total, timeline = map(F.lit, STORE_KEYS)
+
+    def row(key: Column, member: Column, value: Column) -> Column:
+        return F.struct(key.alias("store_key"), member.alias("member"), value.cast("long").alias("value"))
+
+    # The log is read once: each latest row of a group adds to its term, to the
+    # total and to its repositories.
+    group = ul.latest_per_group(log)
+    parts = F.concat(F.array(row(terms, F.col("matched_keyword"), F.col("event_count")), row(total, F.lit(""), F.col("event_count"))),
+                     F.transform(F.coalesce("repos", F.array().cast("array<string>")), lambda r: row(repos, r, F.lit(1))))
+    newest = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("write_seq"))) - 1
+    entry = F.array(row(timeline, F.col("entry"), F.col("position")), row(total, F.lit(""), F.lit(0)))
+    rows = group.select("run_id", F.inline(parts)).union(
+        tl.retain_newest(entries, cap).withColumn("position", newest).select("run_id", F.inline(entry)))
+    value = F.when(F.col("store_key") == timeline, F.min("value")).otherwise(F.sum("value"))
+    return rows.groupBy("run_id", "store_key", "member").agg(value.alias("value"))
 
 
 def publish_metric_store(spark: SparkSession, data_dir: str,
@@ -158,7 +143,13 @@ def dashboard_panel(log: DataFrame, entries: DataFrame, chosen: list[str],
     keywords = lb.top_n(ul.keyword_totals(log), "keyword", n)
     selected = lb.select_names(keywords, chosen)
     repos = lb.with_repo_links(lb.top_n(ul.repo_totals(log), "repository", n))
-    kpi = kpi_figures(log, entries)
+    kpi = [("total", "total", None), ("latest_count", "latest_count", "delta"), ("top_technology", None, "top_technology"),
+           ("last_update", None, "last_update"), ("no_data", "no_data", None)]
+    figures = kpi_figures(log, entries).select("run_id", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(label).alias("label"),
+                 (F.col(value).cast("int") if value == "no_data" else F.col(value) if value else F.lit(None)).cast("long").alias("value"),
+                 (F.col(text) if text else F.lit(None)).cast("string").alias("text"))
+        for i, (label, value, text) in enumerate(kpi, 1)])))
     activity = tl.activity_series(tl.recent_timeline(entries))
 
     def rows(df, section, run_id, position, label, value, text=None, url=None, time=None):
@@ -174,13 +165,7 @@ def dashboard_panel(log: DataFrame, entries: DataFrame, chosen: list[str],
         rows(keywords, "top_keywords", null_run, F.col("rank"), F.col("keyword"), F.col("count")),
         rows(selected, "selected_keywords", null_run, F.col("rank"), F.col("keyword"), F.col("count")),
         rows(repos, "top_repos", null_run, F.col("rank"), F.col("repository"), F.col("count"), url=F.col("url")),
-        rows(kpi, "kpi", F.col("run_id"), F.lit(1), F.lit("total"), F.col("total")),
-        rows(kpi, "kpi", F.col("run_id"), F.lit(2), F.lit("latest_count"), F.col("latest_count"),
-             text=F.col("delta").cast("string")),
-        rows(kpi, "kpi", F.col("run_id"), F.lit(3), F.lit("top_technology"), F.lit(None),
-             text=F.col("top_technology")),
-        rows(kpi, "kpi", F.col("run_id"), F.lit(4), F.lit("last_update"), F.lit(None), text=F.col("last_update")),
-        rows(kpi, "kpi", F.col("run_id"), F.lit(5), F.lit("no_data"), F.col("no_data").cast("int")),
+        rows(figures, "kpi", F.col("run_id"), F.col("position"), F.col("label"), F.col("value"), text=F.col("text")),
         rows(activity, "activity", F.col("run_id"), F.col("position"), F.lit("ai_event_count"),
              F.col("ai_event_count"), time=F.col("timestamp")),
     ]

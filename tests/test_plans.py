@@ -48,3 +48,15 @@ def test_repository_lists_are_built_from_counts(spark, sf001):
     plan = plan_of(mention_jobs.window_keyword_repos(spark, sf001))
     assert "collect_list(repo_name" not in plan
     assert "partial_count" in plan
+
+
+def scans(df) -> int:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("Relation [")
+
+
+def test_dashboard_figures_read_each_table_once(spark, sf001):
+    from techpulse.plans.inputs import timeline_entries, update_log
+    log, entries = update_log(spark, sf001), timeline_entries(spark, sf001)
+    assert scans(dashboard_jobs.kpi_figures(log, entries)) == 2
+    assert scans(dashboard_jobs.store_rows(log, entries)) == 2
