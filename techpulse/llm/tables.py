@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from techpulse.session import new_run_folder, remove_own_folder
+from techpulse.session import new_run_folder, remove_own_folder, shared_file
 from techpulse.sources.tables import table_path
 
 
@@ -38,13 +37,6 @@ class Scratch:
         remove_own_folder(self.spark, saved.scratch_path)
 
 
-def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location that driver and executors share."""
-    if uri.startswith("file:/"):
-        uri = "/" + uri[5:].lstrip("/")
-    return fs.FileSystem.from_uri(uri)
-
-
 def write_shared_file(spark: SparkSession, job: str, content: bytes) -> str:
     """Write one file in the shared work folder and return its location."""
     location = f"{new_run_folder(spark, job)}/{uuid.uuid4().hex}"

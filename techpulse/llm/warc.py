@@ -20,7 +20,8 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from techpulse.llm.tables import Scratch, shared_file
+from techpulse.llm.tables import Scratch
+from techpulse.session import shared_file
 
 _READ_BYTES = 1 << 20
 _BREAKS = re.compile(r"[\x00-\x20\x7f]")

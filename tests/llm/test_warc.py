@@ -7,8 +7,9 @@ import io
 
 import pytest
 
-from techpulse.llm.tables import Scratch, shared_file
+from techpulse.llm.tables import Scratch
 from techpulse.llm.warc import member, parse_record, read_archives, read_records, write_archives
+from techpulse.session import shared_file
 
 
 def test_pages_return_from_the_archives(spark):
