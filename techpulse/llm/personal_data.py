@@ -31,7 +31,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?[(\[]dot[)\]] ?[\w-]{1,63})+", re.I)
 _NATIONAL = re.compile(r"(?<![\w+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,512}+(?![A-Za-z0-9+/_-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}+(?![A-Za-z0-9+/_-])")
+_MIXED = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")  # random keys mix letters and digits, words do not
 
 #: Words that announce each kind, in the languages of the corpus, and known parts of its values.
 CONTEXT = {
@@ -95,7 +96,8 @@ def _proposals(text: str) -> Iterator[tuple[int, int, int]]:
         yield from ((m.start(), 0, m.end()) for m in _SPELLED.finditer(text))
     if _DIGIT.search(text):
         yield from ((m.start(), 2, m.end()) for m in _CARD.finditer(text)
-                    if m.end() - m.start() > 13 and 14 <= len(_DIGIT.findall(m[0])) <= 19)
+                    if m.end() - m.start() > 13 and 14 <= len(_DIGIT.findall(m[0])) <= 19
+                    and not text[max(0, m.start() - 1):m.start()].isalnum() and not text[m.end():m.end() + 1].isalnum())
         yield from ((m.start(), 3, m.end()) for m in _NATIONAL.finditer(text))
         yield from ((m.start(), 4, m.end()) for m in _KEY.finditer(text)
                     if _DIGIT.search(m[0]) and re.search("[A-Za-z]", m[0]))
@@ -117,8 +119,7 @@ def describe(text: str, span: tuple[int, int, int], well_formed: bool) -> tuple[
     start, kind, end = span
     value, name = text[start:end], KINDS[kind]
     if name == "secret":
-        alike = len(set(value)) / min(len(value), 62)
-        form = 2 if alike > 0.3 and len(_DIGIT.findall(value)) > 3 else 0
+        form = 2 if len(_MIXED.findall(value)) > 1 else 0
     else:
         form = 2 if well_formed else 0 if name == "card" else 1
     listed = 2 if GAZETTEER[name].search(value if name == "email" else value[:12]) else 1
@@ -154,13 +155,15 @@ def fit_classifier(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50)
             own = marks[:, 0] == kind
             yes = (n * truth)[own].sum()
             logit[own] = np.log((yes + 1) / ((n * (1 - truth))[own].sum() + 1))
-        table = np.ones((3, 3, 2))  # labeler, vote, truth; one pseudo-count each, two where vote and truth agree
-        table[:, 0, 0] = table[:, 2, 1] = 2
+        table = np.ones((3, 2, 2))  # labeler, vote, truth; one pseudo-count each, two where vote and truth agree
+        table[:, 0, 0] = table[:, 1, 1] = 2
         for labeler in range(3):
-            np.add.at(table[labeler, :, 1], votes[:, labeler], n * truth)
-            np.add.at(table[labeler, :, 0], votes[:, labeler], n * (1 - truth))
+            cast = votes[:, labeler] != 1  # an unsure labeler says nothing
+            vote = votes[cast, labeler] // 2
+            np.add.at(table[labeler, :, 1], vote, (n * truth)[cast])
+            np.add.at(table[labeler, :, 0], vote, (n * (1 - truth))[cast])
             share = table[labeler] / table[labeler].sum(0)
-            logit += np.log(share[votes[:, labeler], 1] / share[votes[:, labeler], 0])
+            logit[cast] += np.log(share[vote, 1] / share[vote, 0])
         truth = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     columns = sorted({(i, int(v)) for row in marks for i, v in enumerate(row)})
     x = np.array([[row[i] == v for i, v in columns] for row in marks], float)
@@ -168,7 +171,7 @@ def fit_classifier(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50)
     for _ in range(500):
         error = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - truth
         w -= 2.0 * (x.T @ (share * error) + 1e-4 * w)
-    right = {name: float((table[i, 2, 1] + table[i, 0, 0]) / table[i, [0, 2]].sum())
+    right = {name: float((table[i, 1, 1] + table[i, 0, 0]) / table[i].sum())
              for i, name in enumerate(("form", "gazetteer", "context"))}
     return SpanClassifier(dict(zip(columns, w.tolist())), right)
 
