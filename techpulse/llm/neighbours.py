@@ -9,7 +9,8 @@ near neighbours are, measured on a few queries. Buckets are visited in that orde
 until the chances add up, and what all tables offer is ranked by exact product.
 
 Buckets are dealt into shards of bounded size, a large one over several. A shard's
-vectors stay in a task while its queries stream past.
+vectors stay in a task while its queries stream past, and a task that has several
+shards passes on only the best of all of them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 #: Intervals of a projection; the outer two are open.
 INTERVALS = 4
+#: Queries whose neighbours a task keeps before it passes them on.
+HELD_QUERIES = 200_000
 _ERF = np.vectorize(math.erf, otypes=[float])
 
 
@@ -168,40 +171,55 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: SearchS
                                               taken.column(1), pa.array(lists, pa.list_(pa.int64()))], names=names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, points, homes, ready = [], [], [], False
-        most = k * settings.tables  # a vector may stand in a shard once for every table
-        for batch in batches:
-            split = int((batch.column(0).to_numpy() == 0).sum())
-            if split:
-                part = batch.slice(0, split)
-                ids.append(part.column(1).to_numpy())
-                points.append(_matrix(part.column(2)))
-                homes.append(part.column(3).flatten().to_numpy())
-            if split == len(batch) or not ids:
-                continue
-            if not ready:
-                own, matrix, home, ready = np.concatenate(ids), np.concatenate(points), np.concatenate(homes), True
-            part, found = batch.slice(split), []
-            visits = part.column(3).to_pylist()
-            for at in range(0, len(part), 256):
-                asked, names_of = _matrix(part.column(2).slice(at, 256)), part.column(1).slice(at, 256).to_pylist()
-                product = asked @ matrix.T
-                for row, query, vector, visit in zip(product, names_of, asked, visits[at:at + 256]):
-                    open_ = np.zeros(len(buckets), bool)
-                    open_[visit] = True
-                    near = np.flatnonzero(open_[home] & (own != query))
-                    if len(near) > most:
-                        near = near[row[near] >= np.partition(row[near], len(near) - most)[len(near) - most] - 1e-9]
-                    score = (matrix[near] * vector).sum(1)  # the same sum wherever the pair meets
-                    best = near[order := np.lexsort((own[near], -score))[:most]]
-                    found.append((np.full(len(best), query), own[best], score[order]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # of each query: ids and scores, over the shards so far
+        current, parts, held = -1, [], None
+
+        def rank(query: int, ids: np.ndarray, score: np.ndarray) -> None:
+            if query in best:
+                ids, score = np.append(best[query][0], ids), np.append(best[query][1], score)
+            ids, first = np.unique(ids, return_index=True)  # a vector may come from every table
+            order = np.lexsort((ids, -score[first]))[:k]
+            best[query] = ids[order], score[first][order]
+
+        def ranked() -> pa.RecordBatch:
+            rows = [np.concatenate(c) if best else np.empty(0, t) for c, t in zip(
+                zip(*((np.full(len(i), q), i, s) for q, (i, s) in best.items())) if best else [()] * 3, (np.int64, np.int64, float))]
+            best.clear()
+            return pa.RecordBatch.from_arrays(list(map(pa.array, rows)), names=["query_id", "vec_id", "score"])
 
+        for batch in batches:
+            shard, kind = (batch.column(i).to_numpy() for i in (0, 1))
+            cuts = [0, *(np.flatnonzero((np.diff(shard) != 0) | (np.diff(kind) != 0)) + 1).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                if shard[start] != current:
+                    current, parts, held = shard[start], [], None
+                if kind[start] == 0:
+                    parts.append((part.column(2).to_numpy(), _matrix(part.column(3)), part.column(4).flatten().to_numpy()))
+                    continue
+                if held is None and parts:
+                    held = [np.concatenate(c) for c in zip(*parts)]
+                for at in range(0, len(part) if held else 0, 256):
+                    block, (own, matrix, home) = part.slice(at, 256), held
+                    asked = _matrix(block.column(3))
+                    for row, query, vector, visit in zip(asked @ matrix.T, block.column(2).to_pylist(), asked, block.column(4).to_pylist()):
+                        open_ = np.zeros(len(buckets), bool)
+                        open_[visit] = True
+                        near = np.flatnonzero(open_[home] & (own != query))
+                        if len(near) > most:
+                            near = near[row[near] >= np.partition(row[near], len(near) - most)[len(near) - most] - 1e-9]
+                        rank(query, own[near], (matrix[near] * vector).sum(1))  # the same sum wherever the pair meets
+                if len(best) > HELD_QUERIES:
+                    yield ranked()
+        yield ranked()
+
+    most = k * settings.tables
+    tasks = min(int(last[-1]) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     names = ["shard", "kind", "vec_id", "vector", "buckets"]
     schema = "shard int, kind int, vec_id bigint, vector array<double>, buckets array<bigint>"
     work = vectors.mapInArrow(place, schema).union(queries.mapInArrow(ask, schema)).repartitionById(
-        int(last[-1]) + 1, F.col("shard")).sortWithinPartitions("kind")
-    found = work.select("kind", "vec_id", "vector", "buckets").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+        tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "kind")
+    found = work.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
