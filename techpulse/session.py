@@ -68,7 +68,6 @@ def work_root(spark: SparkSession) -> str:
         raise ValueError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running jobs")
     folder = tempfile.mkdtemp(prefix="techpulse-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
