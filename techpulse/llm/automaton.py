@@ -67,8 +67,12 @@ class Automaton:
         self.keys, self.target, self.skip, self.final, self.bounds = (flat[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
         self.ids, self.root = flat[cuts[-1]:], n_states - 1
 
-    def find(self, words: list[bytes]) -> list[np.ndarray | None]:
-        """The ids of each word, None for words that are not in it."""
+    def ids_of(self, rank: int) -> np.ndarray:
+        """The ids of the word of that rank."""
+        return self.ids[self.bounds[rank]:self.bounds[rank + 1]]
+
+    def ranks(self, words: list[bytes]) -> np.ndarray:
+        """The rank of each word in byte order, -1 for words that are not in it."""
         length = np.array([len(w) for w in words], np.int64)
         start = np.cumsum(length) - length
         data = np.frombuffer(b"".join(words), np.uint8)
@@ -85,4 +89,4 @@ class Automaton:
             ended = length[live] == position + 1
             found[live[ended]] = self.final[state[live[ended]]] == 1
             live = live[~ended]
-        return [self.ids[self.bounds[r]:self.bounds[r + 1]] if ok else None for ok, r in zip(found.tolist(), rank.tolist())]
+        return np.where(found, rank, -1)

@@ -2,15 +2,13 @@
 
 Such a vocabulary drops white space, so each space-delimited word has ids of its
 own. The corpus's most frequent words are encoded once and compiled into a
-minimal automaton, which workers memory-map; any other word is merged exactly by
-the vocabulary's rules. The ids are those of the ``tokenizers`` library with
+minimal automaton, which workers memory-map; all other words are merged exactly,
+by the vocabulary's rules. The ids are those of the ``tokenizers`` library with
 ``add_special_tokens=False``, the text that of its ``decode``.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,49 +24,61 @@ from techpulse.llm.words import slices
 #: White space that parts words for sure, whatever surrounds it.
 _GAP = r"[\x09-\x0D\x20]+"
 
-#: How the vocabulary splits a lower-case ASCII word; for others its own splitter is asked.
-_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-
 
 class WordBpe:
-    """The vocabulary's own rules: normalise, split and merge a word."""
+    """The vocabulary's own rules, for words between white space."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"]
-        pairs = (tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"])
-        self.rank = {pair: i for i, pair in enumerate(pairs)}
-        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
-        size = self.library.get_vocab_size()
-        self.tokens = [self.library.id_to_token(i) or "" for i in range(size)]
-
-    def _merge(self, letters: str) -> list[int]:
-        """Merge the pair of lowest rank, the leftmost first, until none is left."""
-        parts, rank, none = [*letters[:-1], letters[-1] + self.end], self.rank, 1 << 30
-        ranks = [rank.get(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank.get((parts[i - 1], parts[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank.get((parts[i], parts[i + 1]), none)
-        return [self.vocabulary[p] for p in parts]
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """Ids of a word between white space, which may split further."""
-        text = word.decode()
-        if len(word) > 1000 or any(s in word for s in self.special):
-            return self.library.encode(text, add_special_tokens=False).ids
-        if text.isascii() and text.isprintable():
-            return [i for letters in _ASCII_PIECES.findall(text.lower()) for i in self._merge(letters)]
-        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
-        return [i for letters, _ in pieces for i in self._merge(letters)]
+        self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all words one after another, and where each word's begin and end.
+
+        All are merged in one call, a space apart; where its tokens begin in the
+        text tells them from the next word's."""
+        texts = [w.decode() for w in words]
+        coded = self.library.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        begins = np.array([begin for begin, _ in coded.offsets], np.int64)
+        return np.array(coded.ids, np.int32), np.searchsorted(begins, starts).tolist()
+
+    def entries(self, ids: np.ndarray, bounds: list[int]) -> Iterator[tuple[bytes, str]]:
+        """Of each word, its ids as bytes and the text they decode to."""
+        raw, tokens = ids.astype(np.int32, copy=False).tobytes(), [self.tokens[i] for i in ids.tolist()]
+        return ((raw[4 * a:4 * b], " ".join(tokens[a:b])) for a, b in zip(bounds, bounds[1:]))
+
+
+class WordCache:
+    """The lexicon and the words met so far. A worker keeps it from task to task."""
+
+    latest: tuple[str, WordCache] | None = None
+
+    def __init__(self, tokenizer: str, lexicon: np.ndarray, room: int) -> None:
+        self.rules, self.automaton, self.room = WordBpe(tokenizer), Automaton(lexicon), room
+        self.frequent = list(self.rules.entries(self.automaton.ids, self.automaton.bounds.tolist()))
+        self.known: dict[bytes, tuple[bytes, str]] = {}
+
+    @classmethod
+    def of(cls, name: str, tokenizer: str, kind: str, room: int) -> WordCache:
+        if cls.latest is None or cls.latest[0] != name:
+            cls.latest = name, cls(tokenizer, np.memmap(SparkFiles.get(name), kind, "r"), room)
+        return cls.latest[1]
+
+    def look_up(self, words: set[bytes]) -> dict[bytes, tuple[bytes, str]]:
+        """A table that has an entry for each of ``words``, and maybe others."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > self.room:
+            self.known.clear()
+            new = words
+        new = list(new)
+        ranks = self.automaton.ranks(new).tolist()
+        unseen = [w for w, rank in zip(new, ranks) if rank < 0]
+        merged = self.rules.entries(*self.rules.encode(unseen))
+        self.known.update((w, self.frequent[rank] if rank >= 0 else next(merged)) for w, rank in zip(new, ranks))
+        return self.known
 
 
 def frequent_words(docs: DataFrame, size: int) -> list[str]:
@@ -78,7 +88,7 @@ def frequent_words(docs: DataFrame, size: int) -> list[str]:
     return [r.word for r in counted.collect()]
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000, cached: int = 200_000) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000, cached: int = 400_000) -> DataFrame:
     """Encode every whole text and decode it again.
 
     Returns ``doc_id``, ``ids`` (array of int) and ``decoded``. Null and empty
@@ -86,32 +96,21 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_00
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    coder = WordBpe(tokenizer)
-    lexicon = build({w.encode(): coder.encode_word(w.encode()) for w in frequent_words(texts, lexicon_size)})
+    frequent = [w.encode() for w in frequent_words(texts, lexicon_size)]
+    ids, bounds = WordBpe(tokenizer).encode(frequent)
+    lexicon = build({w: ids[a:b].tolist() for w, a, b in zip(frequent, bounds, bounds[1:])})
     file = write_shared_file(spark, "lexicon", lexicon.tobytes())
     spark.sparkContext.addFile(file)
     name, kind = file.rsplit("/", 1)[1], lexicon.dtype.str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules, automaton = WordBpe(tokenizer), Automaton(np.memmap(SparkFiles.get(name), kind, "r"))
-        known: dict[bytes, tuple[bytes, str]] = {}
-
-        def learn(words: list[bytes]) -> None:
-            for word, ids in zip(words, automaton.find(words)):
-                ids = np.array(rules.encode_word(word) if ids is None else ids, np.int32)
-                known[word] = ids.tobytes(), " ".join(map(rules.tokens.__getitem__, ids.tolist()))
-
+        words = WordCache.of(name, tokenizer, kind, cached)
         for batch in batches:
             for part in slices(batch.column(1)):
                 raw, bounds = part.data.tobytes(), part.offsets.tolist()
                 split = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
-                every = set().union(*split)
-                new = every - known.keys()
-                if len(known) + len(new) > cached:
-                    known.clear()
-                    new = every
-                learn(list(new))
-                found = [[known[w] for w in words] for words in split]
+                known = words.look_up(set().union(*split))
+                found = [[known[w] for w in doc] for doc in split]
                 ids = [b"".join([f[0] for f in doc]) for doc in found]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))

@@ -12,9 +12,11 @@ def test_automaton_finds_its_words_only():
     random.seed(2)
     words = {bytes(random.choices(b"ab\xff\x00", k=random.randint(1, 7))): [random.randint(0, 99)] * random.randint(0, 3) for _ in range(800)}
     others = [bytes(random.choices(b"abc", k=random.randint(0, 9))) for _ in range(800)]
-    found = Automaton(build(words)).find([*words, *others])
-    assert [None if f is None else f.tolist() for f in found] == [*words.values(), *(words.get(w) for w in others)]
-    assert Automaton(build({})).find([b"a", b""]) == [None, None]
+    automaton = Automaton(build(words))
+    ranks = automaton.ranks([*words, *others]).tolist()
+    assert ranks[:len(words)] == [sorted(words).index(w) for w in words]
+    assert [automaton.ids_of(r).tolist() if r >= 0 else None for r in ranks] == [*words.values(), *(words.get(w) for w in others)]
+    assert Automaton(build({})).ranks([b"a", b""]).tolist() == [-1, -1]
 
 
 def test_equal_suffixes_share_states():
