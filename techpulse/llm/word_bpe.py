@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from techpulse.llm.automaton import Automaton, build
-from techpulse.llm.tables import write_shared_file
+from techpulse.llm.tables import Scratch, write_shared_file
 from techpulse.llm.words import slices
 
 #: White space that parts words for sure, whatever surrounds it.
@@ -81,14 +81,16 @@ class WordCache:
         return self.known
 
 
-def frequent_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent space-delimited words of at most 64 characters."""
+def frequent_words(docs: DataFrame, least_share: float) -> list[str]:
+    """Space-delimited words of at most 64 characters that make up at least
+    ``least_share`` of all such words: never more than its inverse."""
     word = docs.select(F.explode(F.split("text", _GAP)).alias("word")).where("length(word) BETWEEN 1 AND 64")
-    counted = word.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return [r.word for r in counted.collect()]
+    counted = Scratch(docs.sparkSession, "word_counts").save(word.groupBy("word").count())
+    total = counted.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    return [r.word for r in counted.where(F.col("count") >= least_share * total).select("word").collect()]
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000, cached: int = 400_000) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, least_share: float = 5e-6, cached: int = 400_000) -> DataFrame:
     """Encode every whole text and decode it again.
 
     Returns ``doc_id``, ``ids`` (array of int) and ``decoded``. Null and empty
@@ -96,7 +98,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_00
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    frequent = [w.encode() for w in frequent_words(texts, lexicon_size)]
+    frequent = [w.encode() for w in frequent_words(texts, least_share)]
     ids, bounds = WordBpe(tokenizer).encode(frequent)
     lexicon = build({w: ids[a:b].tolist() for w, a, b in zip(frequent, bounds, bounds[1:])})
     file = write_shared_file(spark, "lexicon", lexicon.tobytes())

@@ -33,6 +33,6 @@ def test_ids_and_text_equal_the_library(spark, documents, odd_docs, no_docs, tok
     for r in texts.collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         expected.append((r.doc_id, ids, library.decode(ids, skip_special_tokens=False)))
-    found = encode_and_decode(texts, path, lexicon_size=500, cached=2000).collect()
+    found = encode_and_decode(texts, path, least_share=1e-3, cached=2000).collect()
     assert sorted((r.doc_id, r.ids, r.decoded) for r in found) == sorted(expected)
     assert encode_and_decode(no_docs, path).count() == 0
