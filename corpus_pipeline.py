@@ -22,8 +22,8 @@ from techpulse.llm.personal_data import learn_classifier, masked
 from techpulse.llm.quality import ACCEPTED_QUALITY, learn_quality, quality_of
 from techpulse.llm.tables import Scratch, corpus_table
 
-#: Least mean probability of a document's language, as a multiple of what a blind guess would have.
-CLEAR_LANGUAGE = 1.2
+#: Least mean probability of a document's language, however many were learned. Short and mixed clean texts reach it.
+CLEAR_LANGUAGE = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     names its language there is nothing to learn from, and all stay."""
     model = learn_languages(docs)
     found = language_of(F.col("text"), model)
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] * len(model.languages) >= CLEAR_LANGUAGE)) if model.languages else docs
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= CLEAR_LANGUAGE)) if model.languages else docs
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
