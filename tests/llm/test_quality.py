@@ -24,3 +24,13 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert scores[1] == scores[2] == scores[3]
     assert learn_quality(no_docs, labels) is None
     assert {r.s for r in odd_docs.select(quality_of(F.col("text"), None).alias("s")).collect()} == {1.0}
+
+
+def test_wording_alone_tells_good_from_bad(spark):
+    """Made-up texts: every advertising word has a plain word of the same shape in its place."""
+    random, plain, advert = np.random.default_rng(5), "river stone maple cloud field winter garden bridge".split(), "offer prize bonus deals cheap casino lottos credit".split()
+    rows = [(i, " ".join((plain if i % 2 else advert)[k] for k in random.integers(0, 8, 60))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = learn_quality(docs.where("doc_id < 300"), docs.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    scores = docs.where("doc_id >= 300").select("doc_id", quality_of(F.col("text"), model).alias("s")).collect()
+    assert all((r.s >= ACCEPTED_QUALITY) == r.doc_id % 2 for r in scores)
