@@ -37,7 +37,7 @@ _KIND[97:123], _KIND[65:91], _KIND[48:58] = 0, 1, 2
 class QualitySettings:
     """Largest sample of each label, latent directions and voting neighbours."""
 
-    sample: int = 1000
+    sample: int = 2000
     directions: int = 48
     neighbours: int = 15
 
