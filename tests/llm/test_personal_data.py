@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from techpulse.llm.personal_data import find_personal_data, learn_classifier, masked, passes_luhn, rule_spans
+from techpulse.llm.personal_data import find_personal_data, further_spans, learn_classifier, masked, passes_luhn, rule_spans
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -44,3 +44,9 @@ def test_keys_are_added_and_wrong_cards_are_not(spark, odd_docs, no_docs):
     hidden = {r.doc_id: r.t for r in docs.select("doc_id", masked(F.col("text"), learn_classifier(docs)).alias("t")).collect()}
     assert [hidden[i] for i in range(5)] == ["mail [email] now", 'token = "[secret]" and é [phone]', "card [card] or 4111111111111112", None, ""]
     assert find_personal_data(odd_docs).count() == odd_docs.count() and find_personal_data(no_docs).count() == 0
+
+
+def test_keys_of_any_length_are_found(spark):
+    docs = spark.createDataFrame([(i, f'token = "{KEY * (1 + 39 * (i % 2))}"') for i in range(10)], "doc_id bigint, text string")
+    assert {r.t for r in docs.select(masked(F.col("text"), learn_classifier(docs)).alias("t")).collect()} == {'token = "[secret]"'}
+    assert further_spans("a1" * 10 ** 6, []) == [(0, 4, 2 * 10 ** 6)]
