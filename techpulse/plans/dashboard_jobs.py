@@ -109,9 +109,12 @@ def store_rows(log: DataFrame, entries: DataFrame, cap: int = tl.TIMELINE_CAP) -
 
     # The log is read once: each latest row of a group adds to its term, to the
     # total and to its repositories.
-    group = ul.latest_per_group(log)
+    by_repo = "repo_name" in log.columns
+    group = ul.final_repo_counts(log).withColumnRenamed("n", "event_count") if by_repo else ul.latest_per_group(log)
+    named = (F.when(F.col("repository").isNotNull(), F.array(row(repos, F.col("repository"), F.col("event_count")))) if by_repo
+             else F.transform("repos", lambda r: row(repos, r, F.lit(1))))
     parts = F.concat(F.array(row(terms, F.col("matched_keyword"), F.col("event_count")), row(total, F.lit(""), F.col("event_count"))),
-                     F.transform(F.coalesce("repos", F.array().cast("array<string>")), lambda r: row(repos, r, F.lit(1))))
+                     F.coalesce(named, F.array()))
     newest = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("write_seq"))) - 1
     entry = F.array(row(timeline, F.col("entry"), F.col("position")), row(total, F.lit(""), F.lit(0)))
     rows = group.select("run_id", F.inline(parts)).union(

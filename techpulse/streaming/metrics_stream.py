@@ -3,7 +3,8 @@
 Flat events -> clean, match, explode -> watermark on event time (advanced by
 mentions only) -> counts per (window, term, repository) -> update mode -> ``foreachBatch`` sink that stores each micro-batch in its own
 log directory (overwritten if the batch is replayed) and writes one timeline
-snapshot per non-empty batch.
+snapshot per non-empty batch. With a store client it then publishes the totals and
+the newest snapshots, so that readers of the store follow the stream.
 
 The checkpoint keeps source offsets and window state, so a restart resumes
 without reading a message twice. A run is one checkpoint: batch ids restart
@@ -12,7 +13,7 @@ with a new checkpoint, and the run id keeps their logs apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from techpulse.operators import mentions as m
 from techpulse.operators import update_log as ul
+from techpulse.plans.dashboard_jobs import store_rows
 from techpulse.sources import metrics_store as store
 
 
@@ -65,12 +67,15 @@ class MetricsStreamPaths:
                    f"{folder}/csv" if with_csv else None)
 
 
-def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int):
+def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, client: Callable[[], store.StoreClient] | None = None):
     """The ``foreachBatch`` function: store the batch's updates and snapshot.
 
     A batch with no output writes nothing, so batch ids in the log and the
     timeline have gaps. The batch is persisted while its three writes run and
     released afterwards; if an executor is lost the blocks are recomputed.
+
+    With ``client`` the store then gets the totals of the whole stored log and the
+    newest snapshots. They are absolute, so a replayed batch counts once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("window.start").alias("window_start"),
@@ -88,6 +93,9 @@ def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int):
                                        paths.timeline, run_id, batch_id)
             if paths.csv:
                 store.write_csv(rows, store.batch_dir(paths.csv, run_id, batch_id))
+            if client:
+                spark = batch.sparkSession
+                store.publish(store_rows(stored_updates(spark, paths), stored_timeline(spark, paths)), client)
         finally:
             rows.unpersist()
 
@@ -96,8 +104,10 @@ def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int):
 
 def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: MetricsStreamPaths, run_id: int,
                          settings: MetricsStreamSettings = MetricsStreamSettings(),
-                         available_now: bool = False):
-    """Start the metrics query on a streaming flat-event DataFrame.
+                         available_now: bool = False,
+                         client: Callable[[], store.StoreClient] | None = None):
+    """Start the metrics query on a streaming flat-event DataFrame. With ``client``
+    every micro-batch also updates that key-value store.
 
     With ``available_now`` the query processes everything available (in
     micro-batches sized by the source's rate limit) and stops; otherwise it
@@ -105,7 +115,7 @@ def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: Metrics
     """
     writer = (window_updates(events, terms, settings).writeStream
               .outputMode("update")
-              .foreachBatch(metrics_batch_writer(paths, run_id))
+              .foreachBatch(metrics_batch_writer(paths, run_id, client))
               .option("checkpointLocation", paths.checkpoint))
     if settings.query_name:
         writer = writer.queryName(settings.query_name)

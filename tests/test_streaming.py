@@ -7,11 +7,14 @@ window's final value once, the re-summed total adds every emission.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from techpulse.operators import update_log as ul
 from techpulse.schemas import FLAT_EVENT
 from techpulse.session import new_run_folder
+from techpulse.sources import metrics_store as store
 from techpulse.sources.landed import stream_landed_events
 from techpulse.streaming import metrics_stream as ms
 
@@ -19,9 +22,9 @@ from techpulse.streaming import metrics_stream as ms
 BATCHES = [["00:10", "00:20"], ["00:40"], ["10:30"], ["00:50"], ["00:55", "08:10"]]
 
 
-def land(spark, folder):
+def land(spark, folder, batches=BATCHES):
     n = 0
-    for times in BATCHES:
+    for times in batches:
         rows = []
         for t in times:
             rows.append((f"e{n}", "PushEvent", "o/r", "u", f"2026-03-02T00:{t}Z", None, "rag notes"))
@@ -113,3 +116,17 @@ def test_rocksdb_state_gives_the_same_stream(spark):
     log = ms.stored_updates(spark, paths)
     emitted = sorted((r.batch_id, r.window_start.minute, r.event_count) for r in log.collect())
     assert emitted == [(0, 0, 2), (1, 0, 3), (2, 10, 1), (3, 0, 4), (4, 8, 1)]
+
+
+def test_the_store_follows_the_stream_over_a_restart(spark):
+    folder = new_run_folder(spark, "test_stream_store")
+    paths, client = ms.MetricsStreamPaths.under(folder), partial(store.FolderStore, f"{folder}/store")
+    for batches, total, snapshots in ((BATCHES[:2], 3, 2), (BATCHES[2:], 6, 5)):
+        land(spark, f"{folder}/source", batches)
+        events = stream_landed_events(spark, f"{folder}/source", max_files_per_trigger=1)
+        ms.run_until_caught_up(ms.start_metrics_stream(events, ["rag"], paths, run_id=3, available_now=True, client=client))
+        rows = store.read_folder_store(spark, f"{folder}/store").where("run_id = 3").collect()
+        timeline = [r.value for r in rows if r.store_key == "ai_activity_timeline"]
+        assert sorted(timeline) == list(range(snapshots))
+        assert {(r.store_key, r.member, r.value) for r in rows if r.store_key != "ai_activity_timeline"} == {
+            ("top_ai_keywords", "rag", total), ("top_ai_repos", "o/r", total), ("total_ai_events_detected", "", total)}
