@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from techpulse.functions.text import TRACKED_EVENT_TYPES
 from techpulse.functions.times import utc_day
 from techpulse.plans.inputs import api_pages
 from techpulse.session import new_run_folder
@@ -22,7 +21,7 @@ def ingest_pages(spark: SparkSession, saved: DataFrame, out_dir: str) -> dict[st
     ``poll_counts`` the new events of every poll and whether its page was readable.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("flat_events", "messages", "poll_counts")}
-    accepted = pages.flat_page_events(saved).where(F.col("event_type").isin(list(TRACKED_EVENT_TYPES)) & (F.col("event_id") != ""))
+    accepted = pages.accepted_page_events(saved)
     order = ["collected_at", "poll_id", "page_pos"]
     first = F.min(F.struct(*order, *[c for c in _FLAT if c not in order + ["event_id"]]))
     flat = accepted.groupBy("event_id").agg(first.alias("first")).select("event_id", "first.*").select(*_FLAT)

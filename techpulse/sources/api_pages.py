@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from techpulse.functions.text import event_text
+from techpulse.functions.text import TRACKED_EVENT_TYPES, event_text
 from techpulse.sources.tables import read_parquet
 from techpulse.schemas import API_PAGE
 
@@ -18,6 +18,14 @@ def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, API_PAGE)
 
 
+def stream_api_pages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Saved responses landed as Parquet files, read as a stream in arrival order."""
+    reader = spark.readStream.schema(API_PAGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def _events(body: Column) -> Column:
     """The elements of a JSON array as variants; null for any other text. Read as
     the field of an object, text after the array makes it unreadable."""
@@ -58,3 +66,8 @@ def flat_page_events(pages: DataFrame) -> DataFrame:
         text("$.created_at").alias("created_at"), F.struct(text("$.repo.name").alias("name")).alias("repo"), payload.alias("payload"))
     return rows.select("poll_id", "page_pos", "event_id", "event_type", "repo_name", "actor_login", "created_at",
                        F.col("fetched_at").alias("collected_at"), event_text("event_type").alias("text_content"))
+
+
+def accepted_page_events(pages: DataFrame) -> DataFrame:
+    """The flat events of saved pages that ingest accepts: a tracked type and a non-empty id."""
+    return flat_page_events(pages).where(F.col("event_type").isin(list(TRACKED_EVENT_TYPES)) & (F.col("event_id") != ""))

@@ -1,6 +1,6 @@
 """The streaming ingest job.
 
-Raw events (in fetch order) -> tracked types with an id -> flat events ->
+Raw events or saved API pages (in fetch order) -> tracked types with an id -> flat events ->
 deduplication of ids within a one-hour horizon of fetch time -> flat events
 appended to a folder through Spark's file sink, whose log tells readers which
 files count, so a repeated micro-batch is read once -> keyed messages for a
@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from techpulse.operators import ingest
 from techpulse.schemas import INGESTED_EVENT
 from techpulse.sources import messages as msg
+from techpulse.sources.api_pages import accepted_page_events
 
 DEDUP_HORIZON = "1 hour"
 _HORIZON_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -87,13 +88,15 @@ def first_copies(horizon: str = DEDUP_HORIZON):
 
 def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON, buckets: int | None = None) -> DataFrame:
     """Streaming flat events of the tracked types, each id emitted once per
-    horizon of fetch time (first copy in fetch order). ``buckets`` defaults to
+    horizon of fetch time (first copy in fetch order). ``raw`` holds raw events,
+    or saved API pages with their ``body``. ``buckets`` defaults to
     ``BUCKETS_PER_PARTITION`` times the shuffle partitions; like the number of
     state partitions it is fixed by the checkpoint once the query has run."""
     if buckets is None:
         partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = BUCKETS_PER_PARTITION * partitions
-    flat = ingest.normalize_events(ingest.accepted_events(raw))
+    flat = (accepted_page_events(raw).withColumnRenamed("page_pos", "poll_pos") if "body" in raw.columns
+            else ingest.normalize_events(ingest.accepted_events(raw)))
     kept = (flat.withWatermark("collected_at", horizon)
             # Local times, which Python would see, cannot be compared with the watermark.
             .withColumn("fetched_us", F.unix_micros("collected_at"))
@@ -125,8 +128,8 @@ def _started(writer: DataStreamWriter, available_now: bool, trigger_interval: st
 
 def start_ingest_stream(raw: DataFrame, paths: IngestStreamPaths, horizon: str = DEDUP_HORIZON,
                         available_now: bool = False, trigger_interval: str = "30 seconds") -> StreamingQuery:
-    """Start the ingest query on a streaming raw-event DataFrame: flat events
-    are appended to ``paths.flat``, each exactly once."""
+    """Start the ingest query on a streaming DataFrame of raw events or of saved
+    API pages: flat events are appended to ``paths.flat``, each exactly once."""
     writer = (deduplicated_flat(raw, horizon).drop("poll_id", "poll_pos").writeStream
               .outputMode("append").format("parquet")
               .option("path", paths.flat)

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
 
-from techpulse.schemas import RAW_EVENT
+from techpulse.schemas import API_PAGE, RAW_EVENT
 from techpulse.session import new_run_folder
+from techpulse.sources.api_pages import stream_api_pages
 from techpulse.sources.raw_events import stream_raw_events
 from techpulse.streaming import ingest_stream as ing
 from techpulse.streaming.metrics_stream import run_until_caught_up
@@ -68,3 +70,18 @@ def test_a_repeated_micro_batch_is_read_once(spark):
     run_until_caught_up(ing.start_ingest_stream(stream_raw_events(spark, source, max_files_per_trigger=1), paths, available_now=True))
     run_until_caught_up(ing.start_message_stream(ing.stream_ingested_events(spark, paths), paths, available_now=True))
     assert spark.read.parquet(paths.messages).count() == spark.read.parquet(paths.flat).count() == len(EMITTED)
+
+
+def test_saved_pages_are_ingested_as_they_arrive(spark):
+    """The same made-up events, saved as whole pages, of which one is cut short."""
+    folder = new_run_folder(spark, "test_page_stream")
+    paths = ing.IngestStreamPaths.under(folder)
+    for rows in BATCHES:
+        events = [{"id": r[0], "type": r[1], "repo": {"name": r[3][1]}, "actor": {"login": "u"}} for r in sorted(rows, key=lambda r: r[7])]
+        pages = [(rows[0][6], rows[0][8], json.dumps(events)), (rows[0][6] + 10, rows[0][8], '[{"id": "z"')]
+        spark.createDataFrame(pages, API_PAGE).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+        run_until_caught_up(ing.start_ingest_stream(stream_api_pages(spark, f"{folder}/source", 1), paths, available_now=True))
+        run_until_caught_up(ing.start_message_stream(ing.stream_ingested_events(spark, paths), paths, available_now=True))
+    flat = spark.read.parquet(paths.flat).collect()
+    assert sorted((r.event_id, r.repo_name, r.collected_at) for r in flat) == EMITTED
+    assert spark.read.parquet(paths.messages).count() == len(EMITTED)
