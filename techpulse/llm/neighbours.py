@@ -177,9 +177,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: SearchS
         def rank(query: int, ids: np.ndarray, score: np.ndarray) -> None:
             if query in best:
                 ids, score = np.append(best[query][0], ids), np.append(best[query][1], score)
-            ids, first = np.unique(ids, return_index=True)  # a vector may come from every table
-            order = np.lexsort((ids, -score[first]))[:k]
-            best[query] = ids[order], score[first][order]
+            order = np.lexsort((ids, -score))
+            first = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]  # the best row of each id
+            best[query] = ids[first], score[first]
 
         def ranked() -> pa.RecordBatch:
             rows = [np.concatenate(c) if best else np.empty(0, t) for c, t in zip(
@@ -206,14 +206,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: SearchS
                         open_ = np.zeros(len(buckets), bool)
                         open_[visit] = True
                         near = np.flatnonzero(open_[home] & (own != query))
-                        if len(near) > most:
-                            near = near[row[near] >= np.partition(row[near], len(near) - most)[len(near) - most] - 1e-9]
+                        most = k * settings.tables  # a vector may come from every table
+                        while len(near) > most:
+                            top = near[row[near] >= np.partition(row[near], len(near) - most)[len(near) - most] - 1e-9]
+                            if len(set(own[top].tolist())) >= k:
+                                near = top
+                                break
+                            most *= 2  # rows that repeat an id leave too few others
                         rank(query, own[near], (matrix[near] * vector).sum(1))  # the same sum wherever the pair meets
                 if len(best) > HELD_QUERIES:
                     yield ranked()
         yield ranked()
 
-    most = k * settings.tables
     tasks = min(int(last[-1]) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     names = ["shard", "kind", "vec_id", "vector", "buckets"]
     schema = "shard int, kind int, vec_id bigint, vector array<double>, buckets array<bigint>"

@@ -32,3 +32,15 @@ def test_odd_vectors_take_no_part(spark):
     assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(0, 1, 6, 2.0), (0, 2, 8, -1.0)]
     assert nearest_neighbours(vectors.where("false"), vectors).count() == 0
     assert nearest_neighbours(vectors, vectors.where("false")).count() == 0
+
+
+def test_an_id_in_many_rows_is_one_candidate(spark):
+    random = np.random.default_rng(6)
+    points = random.normal(size=(400, 8)).astype(np.float32)
+    points[:100, 0] += 9  # one id in 100 rows, all nearer than any other
+    ids = np.maximum(np.arange(400) - 99, 0)
+    queries = spark.createDataFrame([(-1, [1.0] + [0.0] * 7, 0)], SCHEMA)
+    vectors = spark.createDataFrame([(int(i), p.tolist(), 0) for i, p in zip(ids, points)], SCHEMA)
+    found = nearest_neighbours(vectors, queries, SearchSettings(k=20, chance=0.999)).orderBy("rank").collect()
+    scores = [points[:100, 0].max(), *np.sort(points[100:, 0])[::-1][:19]]
+    np.testing.assert_allclose([r.score for r in found], scores, rtol=1e-6)
