@@ -2,7 +2,7 @@
 
 The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``.
 The same vocabulary is merged by ``tiktoken``, several times faster; only texts
-that spell out a special token go to the library itself.
+that spell out a special token, or hold a run too long for it, go to the library itself.
 """
 
 from __future__ import annotations
@@ -43,7 +43,10 @@ class ByteBpe:
         self.path, self.library = path, None
 
     def encode(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special):
-            self.library = self.library or Tokenizer.from_file(self.path)
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, self.dtype)
-        return self.coder.encode_to_numpy(text).astype(self.dtype)
+        if not any(s in text for s in self.special):
+            try:
+                return self.coder.encode_to_numpy(text).astype(self.dtype)
+            except ValueError:  # a run of a million or more white-space characters
+                pass
+        self.library = self.library or Tokenizer.from_file(self.path)
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, self.dtype)

@@ -52,3 +52,8 @@ def test_odd_rows(odd_docs, tokenizers_dir):
     pieces = pack_sequences(odd_docs, PackingSettings(f"{tokenizers_dir}/byte_bpe_50k.json")).collect()
     assert {p.doc_tokens for p in pieces if p.doc_id in (1, 2)} == {1}
     assert sum(p.start == 0 for p in pieces) == odd_docs.count()
+
+
+def test_long_white_space_is_encoded(tokenizers_dir):
+    path, text = f"{tokenizers_dir}/byte_bpe_50k.json", "a" + " " * 1_100_000 + "b"
+    assert ByteBpe(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
