@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from techpulse.llm import merkle
+from techpulse.llm.filter_audit import audit, document_posting_lists
 from techpulse.llm.fingerprints import compare_with_next
 from techpulse.llm.languages import language_of, learn_languages
 from techpulse.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
@@ -19,6 +21,7 @@ from techpulse.llm.packing import PackingSettings, pack_sequences
 from techpulse.llm.personal_data import find_personal_data
 from techpulse.llm.quality import ACCEPTED_QUALITY, learn_quality, quality_of
 from techpulse.llm.tables import Scratch, corpus_table
+from techpulse.llm.token_files import TokenFileSettings, read_documents, write_token_files
 from techpulse.llm.url_rules import judge_urls
 from techpulse.llm.warc import read_archives, write_archives
 from techpulse.llm.word_bpe import encode_and_decode
@@ -110,3 +113,29 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = map(count, ("email", "ip", "card", "phone"))
     return found.select("doc_id", *counts, F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    lists = document_posting_lists(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
+    return audit(lists, "ABCDE", ["good", "toxic"])
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on the document itself or, for every fifth, on an altered text."""
+    docs = corpus_table(spark, data_dir, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = merkle.record_digest(*fields, F.translate("text", upper, upper.lower()))
+    tried = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, altered).alias("tried")
+    proved = merkle.manifest(docs, "source", "doc_id", merkle.record_digest(*fields, F.col("text")), F.col("doc_id"), tried)
+    folded = merkle.folded(F.coalesce("record.tried", "leaf"), F.col("proof"))
+    return proved.select("record.doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to binary files, and look each document up in them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    files = write_token_files(docs, TokenFileSettings(tokenizer_file("byte_bpe_50k.json")))
+    return read_documents(files, docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
