@@ -138,32 +138,21 @@ class TokenFiles:
         return self.spark.read.schema("part bigint, index string, parts bigint").parquet(f"{self.folder}/index")
 
 
-def _tokenize(settings: TokenFileSettings):
+def _write_shards(settings: TokenFileSettings, folder: str, shard_bytes: int):
+    """Encode documents in the order they come and write their ids; return where each lies."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(settings.tokenizer)
-        end = np.array([settings.end_id], coder.dtype).tobytes()
-        for batch in batches:
-            ids = [coder.encode(text.as_py() or "").tobytes() + end for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(ids, pa.binary()), pa.array(np.full(len(ids), coder.dtype.itemsize, np.int32))],
-                names=["doc_id", "row", "ids", "width"])
-
-    return run
-
-
-def _write_shards(folder: str, shard_bytes: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, out, path = (TaskContext.get().partitionId() << 32) - 1, None, ""
+        coder, shard, out, path = ByteBpe(settings.tokenizer), (TaskContext.get().partitionId() << 32) - 1, None, ""
+        width, end = coder.dtype.itemsize, np.array([settings.end_id], coder.dtype).tobytes()
         for batch in batches:
             rows = []
-            for doc, ids, width in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if out is None:
                     shard, name = shard + 1, f"{folder}/{uuid.uuid4().hex}.ids"
                     system, path = shared_file(name)
                     system.create_dir(path.rsplit("/", 1)[0])
                     out = system.open_output_stream(path, compression=None)
-                payload = ids.as_buffer()
-                rows.append((doc, shard, name, width, out.tell() // width, payload.size // width))
+                payload = coder.encode(text.as_py() or "").tobytes() + end
+                rows.append((doc, shard, name, width, out.tell() // width, len(payload) // width))
                 out.write(payload)
                 if out.tell() >= shard_bytes:
                     out.close()
@@ -189,12 +178,10 @@ def write_token_files(docs: DataFrame, settings: TokenFileSettings, shard_bytes:
     files lie in a new folder under the shared work folder.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "token_files")
-    coded = scratch.save(docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string"))
-                         .mapInArrow(_tokenize(settings), "doc_id bigint, row bigint, ids binary, width int"))
-    ordered = coded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "ids", "width")
-    places = scratch.save(ordered.mapInArrow(_write_shards(f"{scratch.folder}/payload", shard_bytes),
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string"))
+    ordered = texts.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "text")
+    places = scratch.save(ordered.mapInArrow(_write_shards(settings, f"{scratch.folder}/payload", shard_bytes),
                                              "doc_id bigint, shard bigint, path string, width int, offset bigint, length bigint"))
-    scratch.drop(coded)
 
     # One row a shard: few, however many documents they hold.
     sizes = places.groupBy("shard").agg(F.first("path").alias("path"), F.first("width").alias("width"), F.sum("length").alias("tokens"))
