@@ -4,7 +4,6 @@ published to the metric store."""
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,12 +124,14 @@ def store_rows(log: DataFrame, entries: DataFrame, cap: int = tl.TIMELINE_CAP) -
 
 def publish_metric_store(spark: SparkSession, data_dir: str,
                          client: Callable[[], store.StoreClient] | None = None) -> DataFrame:
-    """Publish the rows of every run through ``client`` and return them. Without
-    a client they go to a folder under the work root and are read back from it."""
-    rows = store_rows(update_log(spark, data_dir), timeline_entries(spark, data_dir))
-    root = new_run_folder(spark, "metric_store")
-    store.publish(rows, client or partial(store.FolderStore, root))
-    return rows if client else store.read_folder_store(spark, root)
+    """Write the rows of every run to a folder under the work root, publish them
+    through ``client`` if there is one, and return them."""
+    folder = new_run_folder(spark, "metric_store")
+    store_rows(update_log(spark, data_dir), timeline_entries(spark, data_dir)).write.parquet(folder)
+    rows = spark.read.schema("run_id bigint, store_key string, member string, value bigint").parquet(folder)
+    if client:
+        store.publish(rows, client)
+    return rows
 
 
 def dashboard_panel(log: DataFrame, entries: DataFrame, chosen: list[str],

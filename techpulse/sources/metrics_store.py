@@ -14,19 +14,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from itertools import chain
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import parquet
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from techpulse.schemas import TIMELINE_ENTRY, WINDOW_UPDATE, WINDOW_UPDATE_CSV
-from techpulse.session import glob_paths, path_exists, shared_file, touch_all
+from techpulse.session import glob_paths, path_exists, touch_all
 
 MARKER = "_SUCCESS"
-_STORED = pa.schema([("run_id", pa.int64()), ("store_key", pa.string()), ("member", pa.string()), ("value", pa.int64())])
 _DATA_COLUMNS = ["window_start", "window_end", "matched_keyword", "event_count", "repos"]
 
 
@@ -105,6 +103,11 @@ def write_timeline_batch(entries: DataFrame, root: str, run_id: int, batch_id: i
     entries.select("write_seq", "entry").write.mode("overwrite").parquet(batch_dir(root, run_id, batch_id))
 
 
+def read_timeline_batch(spark: SparkSession, root: str, run_id: int, batch_id: int) -> DataFrame:
+    """The stored snapshot entry of one micro-batch."""
+    return spark.read.schema("write_seq bigint, entry string").parquet(batch_dir(root, run_id, batch_id))
+
+
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Stored timeline entries (run, write order, JSON text); absent storage
     reads as an empty typed table."""
@@ -114,9 +117,10 @@ def read_timeline(spark: SparkSession, root: str) -> DataFrame:
     return frame if frame is not None else spark.createDataFrame([], TIMELINE_ENTRY)
 
 
-# A term may begin or end with a blank, which CSV readers and writers drop by default.
-_CSV = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A term may be empty, begin or end with a blank, or hold quotes, backslashes and line
+# breaks. By default, CSV readers and writers drop blanks and confuse empty with null.
+_CSV = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "multiLine": "true", "escape": '"',
+        "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -134,8 +138,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 class StoreClient(Protocol):
-    """What ``publish`` needs of a key-value store: a context manager around the
-    writes of one task."""
+    """What publishing needs of a key-value store: a context manager around the
+    writes of one task. Every write names its ``version``, a micro-batch for one."""
 
     def __enter__(self) -> StoreClient: ...
 
@@ -144,66 +148,49 @@ class StoreClient(Protocol):
     def set(self, run_id: int, store_key: str, member: str, value: int, version: str) -> None:
         """Set a member's value, replacing an earlier one, and the version that wrote it."""
 
+    def add(self, run_id: int, store_key: str, member: str, change: int, version: str) -> None:
+        """Add to a member's value. Adding again for the version that wrote last replaces what it added."""
+
+    def push(self, run_id: int, store_key: str, member: str, version: str, keep: int) -> None:
+        """Put a member first in a list, whose values are positions, and remove those from
+        position ``keep`` on. Pushing again for the version that came last replaces its member."""
+
     def keep_only(self, version: str) -> None:
         """Remove all members that ``version`` did not write."""
 
 
-def publish(rows: DataFrame, client: Callable[[], StoreClient]) -> None:
-    """Write ``(run_id, store_key, member, value)`` rows through a store client.
-
-    ``client`` is called in every task that writes. Once all rows are set, members
-    left by an earlier publish are removed: timeline entries that dropped out, for
-    one. Values are absolute, so publishing twice, or repeating a failed task,
-    leaves the store unchanged.
-    """
-    version = uuid.uuid4().hex
+def _write_rows(rows: DataFrame, client: Callable[[], StoreClient], write: Callable[[StoreClient, Row], None]) -> None:
+    """Open a client in every task that has rows and write them."""
 
     def write_partition(partition: Iterable[Row]) -> None:
-        with client() as store:
-            for r in partition:
-                store.set(r.run_id, r.store_key, r.member, r.value, version)
+        left = iter(partition)
+        first = next(left, None)
+        if first is not None:
+            with client() as store:
+                for row in chain([first], left):
+                    write(store, row)
 
-    rows.select("run_id", "store_key", "member", "value").foreachPartition(write_partition)
-    with client() as store:
-        store.keep_only(version)
+    rows.foreachPartition(write_partition)
 
 
-class FolderStore:
-    """A store client that keeps the values as Parquet files in a shared folder,
-    one folder per version, and the name of the current version in ``current``."""
+def publish(rows: DataFrame, client: Callable[[], StoreClient]) -> None:
+    """Replace the content of a store by ``(run_id, store_key, member, value)`` rows.
 
-    def __init__(self, root: str) -> None:
-        self.root, self.rows, self.version = root.rstrip("/"), [], ""
+    Once all rows are set, members left by an earlier publish are removed: timeline
+    entries that dropped out, for one. Values are absolute, so publishing twice, or
+    repeating a failed task, leaves the store unchanged.
+    """
+    version = uuid.uuid4().hex
+    _write_rows(rows, client, lambda store, r: store.set(r.run_id, r.store_key, r.member, r.value, version))
+    with client() as store:
+        store.keep_only(version)
 
-    def __enter__(self) -> FolderStore:
-        return self
 
-    def __exit__(self, *error: object) -> None:
-        if self.rows and not any(error):
-            table = pa.Table.from_pylist(self.rows, schema=_STORED)
-            system, path = shared_file(f"{self.root}/{self.version}/{uuid.uuid4().hex}.parquet")
-            system.create_dir(path.rsplit("/", 1)[0])
-            parquet.write_table(table, path, filesystem=system)
+def publish_changes(changes: DataFrame, client: Callable[[], StoreClient], version: str) -> None:
+    """Add ``(run_id, store_key, member, change)`` rows to the values in a store, once per ``version``."""
+    _write_rows(changes, client, lambda store, r: store.add(r.run_id, r.store_key, r.member, r.change, version))
 
-    def set(self, run_id: int, store_key: str, member: str, value: int, version: str) -> None:
-        self.version = version
-        self.rows.append({"run_id": run_id, "store_key": store_key, "member": member, "value": value})
 
-    def keep_only(self, version: str) -> None:
-        system, path = shared_file(f"{self.root}/current")
-        system.create_dir(path.rsplit("/", 1)[0])
-        with system.open_output_stream(path) as out:
-            out.write(version.encode())
-
-
-def read_folder_store(spark: SparkSession, root: str) -> DataFrame:
-    """The current values in a ``FolderStore``, one row per (run_id, store_key, member)."""
-    schema = "run_id bigint, store_key string, member string, value bigint"
-    system, path = shared_file(f"{root.rstrip('/')}/current")
-    with system.open_input_stream(path) as stored:
-        version = stored.read().decode()
-    folder = f"{root.rstrip('/')}/{version}"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    # A task that failed after writing leaves a second copy of its rows.
-    return spark.read.schema(schema).parquet(folder).distinct()
+def publish_entry(entries: DataFrame, client: Callable[[], StoreClient], version: str, keep: int) -> None:
+    """Put the ``(run_id, store_key, member)`` row of a micro-batch first in its list of ``keep``."""
+    _write_rows(entries, client, lambda store, r: store.push(r.run_id, r.store_key, r.member, version, keep))

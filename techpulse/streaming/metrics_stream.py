@@ -3,8 +3,8 @@
 Flat events -> clean, match, explode -> watermark on event time (advanced by
 mentions only) -> counts per (window, term, repository) -> update mode -> ``foreachBatch`` sink that stores each micro-batch in its own
 log directory (overwritten if the batch is replayed) and writes one timeline
-snapshot per non-empty batch. With a store client it then publishes the totals and
-the newest snapshots, so that readers of the store follow the stream.
+snapshot per non-empty batch. With a store client it then adds what changed to the
+totals in the store, so that its readers follow the stream (see ``running_totals``).
 
 The checkpoint keeps source offsets and window state, so a restart resumes
 without reading a message twice. A run is one checkpoint: batch ids restart
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from techpulse.operators import mentions as m
 from techpulse.operators import update_log as ul
-from techpulse.plans.dashboard_jobs import store_rows
 from techpulse.sources import metrics_store as store
+from techpulse.streaming.running_totals import RunningTotals
 
 
 @dataclass(frozen=True)
@@ -54,28 +54,30 @@ def window_updates(events: DataFrame, terms: Sequence[str],
 
 @dataclass(frozen=True)
 class MetricsStreamPaths:
-    """Where one run keeps its checkpoint, update log and timeline, and
-    optionally a CSV copy of every micro-batch for readers without Parquet."""
+    """Where one run keeps its checkpoint, update log and timeline, optionally a
+    CSV copy of every micro-batch for readers without Parquet, and, if it publishes
+    to a store, the counts that its totals include."""
     checkpoint: str
     log: str
     timeline: str
     csv: str | None = None
+    counted: str | None = None
 
     @classmethod
     def under(cls, folder: str, with_csv: bool = False) -> "MetricsStreamPaths":
         return cls(f"{folder}/checkpoint", f"{folder}/log", f"{folder}/timeline",
-                   f"{folder}/csv" if with_csv else None)
+                   f"{folder}/csv" if with_csv else None, f"{folder}/counted")
 
 
-def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, client: Callable[[], store.StoreClient] | None = None):
+def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, totals: RunningTotals | None = None):
     """The ``foreachBatch`` function: store the batch's updates and snapshot.
 
     A batch with no output writes nothing, so batch ids in the log and the
     timeline have gaps. The batch is persisted while its three writes run and
     released afterwards; if an executor is lost the blocks are recomputed.
 
-    With ``client`` the store then gets the totals of the whole stored log and the
-    newest snapshots. They are absolute, so a replayed batch counts once.
+    With ``totals`` the store then gets what the batch changed; a replayed batch
+    counts once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("window.start").alias("window_start"),
@@ -93,9 +95,8 @@ def metrics_batch_writer(paths: MetricsStreamPaths, run_id: int, client: Callabl
                                        paths.timeline, run_id, batch_id)
             if paths.csv:
                 store.write_csv(rows, store.batch_dir(paths.csv, run_id, batch_id))
-            if client:
-                spark = batch.sparkSession
-                store.publish(store_rows(stored_updates(spark, paths), stored_timeline(spark, paths)), client)
+            if totals:
+                totals.add(rows, store.read_timeline_batch(batch.sparkSession, paths.timeline, run_id, batch_id), batch_id)
         finally:
             rows.unpersist()
 
@@ -107,15 +108,16 @@ def start_metrics_stream(events: DataFrame, terms: Sequence[str], paths: Metrics
                          available_now: bool = False,
                          client: Callable[[], store.StoreClient] | None = None):
     """Start the metrics query on a streaming flat-event DataFrame. With ``client``
-    every micro-batch also updates that key-value store.
+    every micro-batch also updates that key-value store; give it from a run's start on.
 
     With ``available_now`` the query processes everything available (in
     micro-batches sized by the source's rate limit) and stops; otherwise it
     triggers every ``settings.trigger_interval``.
     """
+    totals = RunningTotals(paths.counted, run_id, settings.watermark, client) if client else None
     writer = (window_updates(events, terms, settings).writeStream
               .outputMode("update")
-              .foreachBatch(metrics_batch_writer(paths, run_id, client))
+              .foreachBatch(metrics_batch_writer(paths, run_id, totals))
               .option("checkpointLocation", paths.checkpoint))
     if settings.query_name:
         writer = writer.queryName(settings.query_name)

@@ -7,16 +7,17 @@ window's final value once, the re-summed total adds every emission.
 
 from __future__ import annotations
 
-from functools import partial
+import sqlite3
 
 from pyspark.sql import functions as F
 
 from techpulse.operators import update_log as ul
 from techpulse.schemas import FLAT_EVENT
 from techpulse.session import new_run_folder
-from techpulse.sources import metrics_store as store
 from techpulse.sources.landed import stream_landed_events
+from techpulse.sources.sql_store import read_store, sql_store
 from techpulse.streaming import metrics_stream as ms
+from techpulse.streaming.running_totals import RunningTotals
 
 # Event times (minute:second after 2026-03-02T00:00:00) of each micro-batch.
 BATCHES = [["00:10", "00:20"], ["00:40"], ["10:30"], ["00:50"], ["00:55", "08:10"]]
@@ -118,15 +119,37 @@ def test_rocksdb_state_gives_the_same_stream(spark):
     assert emitted == [(0, 0, 2), (1, 0, 3), (2, 10, 1), (3, 0, 4), (4, 8, 1)]
 
 
-def test_the_store_follows_the_stream_over_a_restart(spark):
-    folder = new_run_folder(spark, "test_stream_store")
-    paths, client = ms.MetricsStreamPaths.under(folder), partial(store.FolderStore, f"{folder}/store")
+def stream_to_store(spark, folder, batches, client):
+    paths = ms.MetricsStreamPaths.under(folder)
+    land(spark, f"{folder}/source", batches)
+    events = stream_landed_events(spark, f"{folder}/source", max_files_per_trigger=1)
+    ms.run_until_caught_up(ms.start_metrics_stream(events, ["rag"], paths, run_id=3, available_now=True, client=client))
+    return paths
+
+
+def test_the_store_follows_the_stream_over_a_restart(spark, tmp_path):
+    folder, client = new_run_folder(spark, "test_stream_store"), sql_store(sqlite3.connect, f"{tmp_path}/store.db", timeout=60)
     for batches, total, snapshots in ((BATCHES[:2], 3, 2), (BATCHES[2:], 6, 5)):
-        land(spark, f"{folder}/source", batches)
-        events = stream_landed_events(spark, f"{folder}/source", max_files_per_trigger=1)
-        ms.run_until_caught_up(ms.start_metrics_stream(events, ["rag"], paths, run_id=3, available_now=True, client=client))
-        rows = store.read_folder_store(spark, f"{folder}/store").where("run_id = 3").collect()
+        stream_to_store(spark, folder, batches, client)
+        rows = read_store(spark, client).where("run_id = 3").collect()
         timeline = [r.value for r in rows if r.store_key == "ai_activity_timeline"]
         assert sorted(timeline) == list(range(snapshots))
         assert {(r.store_key, r.member, r.value) for r in rows if r.store_key != "ai_activity_timeline"} == {
             ("top_ai_keywords", "rag", total), ("top_ai_repos", "o/r", total), ("total_ai_events_detected", "", total)}
+
+
+def test_a_replayed_micro_batch_changes_no_total(spark, tmp_path):
+    folder, client = new_run_folder(spark, "test_stream_replay"), sql_store(sqlite3.connect, f"{tmp_path}/store.db", timeout=60)
+    paths = stream_to_store(spark, folder, BATCHES, client)
+    before = sorted(tuple(r) for r in read_store(spark, client).collect())
+    last = ms.stored_updates(spark, paths).where("batch_id = 4")
+    replay = last.select(F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window"),
+                         "matched_keyword", "event_count", "repo_name").persist()
+    assert replay.count() == 1
+    totals = RunningTotals(paths.counted, 3, "2 minutes", client)
+    ms.metrics_batch_writer(paths, 3, totals)(replay, 4)
+    after = sorted(tuple(r) for r in read_store(spark, client).collect())
+    assert [r for r in after if r[1] != "ai_activity_timeline"] == [r for r in before if r[1] != "ai_activity_timeline"]
+    assert [r[3] for r in after] == [r[3] for r in before]  # the snapshot was replaced, not added
+    # Only groups that may still change are kept from one micro-batch to the next.
+    assert {r.window_start.minute for r in totals.counted_before(spark, 5).collect()} == {8, 10}

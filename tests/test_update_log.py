@@ -4,13 +4,14 @@ total policies and the store layout. The emitted rows are made up."""
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
+import sqlite3
 
 from techpulse.operators import update_log as ul
 from techpulse.plans import dashboard_jobs, log_jobs
 from techpulse.schemas import WINDOW_UPDATE
 from techpulse.session import new_run_folder
 from techpulse.sources import metrics_store as store
+from techpulse.sources.sql_store import read_store, sql_store
 
 W0 = dt.datetime(2026, 3, 2, 0, 0)
 W1 = dt.datetime(2026, 3, 2, 0, 1)
@@ -107,21 +108,24 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.select(*ul.LOG_COLUMNS).collect()) == expected
 
 
-def test_csv_keeps_blanks_around_terms(spark, tmp_path):
-    rows = [(0, 0, ROWS[0][2], ROWS[0][3], " rag ", 1, ["a"])]
+def test_csv_keeps_any_term(spark, tmp_path):
+    # Made-up terms with everything that CSV gives a meaning to.
+    terms = ["", " ", " rag ", "a\nb", "a\r\nb", 'say "hi"', '"', "back\\slash\\", "\\n", "a,b;c", "#x", "null", "é\t"]
+    rows = [(0, i, ROWS[0][2], ROWS[0][3], t, 1, [t, "o/r"]) for i, t in enumerate(terms)]
     store.write_csv(ul.to_csv_rows(log(spark, rows)), str(tmp_path / "csv"))
-    assert store.read_csv(spark, str(tmp_path / "csv")).first().matched_keyword == " rag "
+    back = {r.batch_id: r for r in ul.from_csv_rows(store.read_csv(spark, str(tmp_path / "csv"))).collect()}
+    assert {i: r.matched_keyword for i, r in back.items()} == dict(enumerate(terms))
+    assert {i: sorted(r.repos) for i, r in back.items()} == {i: sorted([t, "o/r"]) for i, t in enumerate(terms)}
 
 
-def test_publishing_replaces_what_dropped_out(spark):
-    root = new_run_folder(spark, "test_publish")
+def test_publishing_replaces_what_dropped_out(spark, tmp_path):
     df = log(spark)
-    client = partial(store.FolderStore, root)
+    client = sql_store(sqlite3.connect, f"{tmp_path}/store.db", timeout=60)
 
     def published(texts):
         entries = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "run_id bigint, write_seq bigint, entry string")
         store.publish(dashboard_jobs.store_rows(df, entries, cap=3), client)
-        rows = store.read_folder_store(spark, root).collect()
+        rows = read_store(spark, client).collect()
         assert len({(r.run_id, r.store_key, r.member) for r in rows}) == len(rows)
         assert {r.run_id: r.value for r in rows if r.store_key == "total_ai_events_detected"} == {0: 5, 1: 1}
         return {r.member: r.value for r in rows if r.store_key == "ai_activity_timeline"}
