@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -46,6 +47,18 @@ def build_session(app_name: str = "techpulse", master: str | None = None,
     return spark
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started within keep their state in RocksDB, which per-key state needs."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -124,5 +137,5 @@ def touch_all(files: DataFrame) -> None:
 
 
 __all__ = ["build_session", "work_root", "new_run_folder", "path_exists", "glob_paths", "touch_all",
-           "shared_file", "remove_own_folder",
+           "shared_file", "remove_own_folder", "rocksdb_state",
            "CHECKPOINT_CONF"]

@@ -6,9 +6,10 @@ appended to a folder through Spark's file sink, whose log tells readers which
 files count, so a repeated micro-batch is read once -> keyed messages for a
 folder or a broker topic.
 
-Deduplication keeps, in the checkpointed state store, the fetch time of the
-copy last emitted for every id seen within the horizon, grouped by a hash
-bucket of the id so that one Python call handles many ids. Within a
+Deduplication remembers, in the checkpointed RocksDB state store, when the copy
+last emitted of every id was fetched. Each id is an entry of its own, so a
+micro-batch writes as much state as it has new ids, however many are remembered.
+Ids are grouped by a hash bucket only so that one Python call handles many. Within a
 micro-batch the copies of an id are taken in fetch order, so the copy emitted
 is the first one fetched, whatever the order in which rows reach the task.
 Ids are forgotten once the watermark on fetch time passes their horizon, so
@@ -24,10 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from techpulse.operators import ingest
 from techpulse.schemas import INGESTED_EVENT
+from techpulse.session import rocksdb_state
 from techpulse.sources import messages as msg
 from techpulse.sources.api_pages import accepted_page_events
 
@@ -45,45 +47,48 @@ def horizon_ms(horizon: str) -> int:
     return int(float(amount) * _HORIZON_SECONDS[unit.rstrip("s")] * 1000)
 
 
-# Ids are spread over this many state keys per shuffle partition; each key
-# holds the ids of its bucket seen within the horizon, so one Python call
-# handles many ids while each key's state stays a small share of the horizon.
-BUCKETS_PER_PARTITION = 32
-_STATE = "ids array<string>, last_emitted_ms array<long>"
-
-
-def first_copies(horizon: str = DEDUP_HORIZON):
-    """State function per id bucket: emit a copy of an id when no copy of it
-    was emitted within the horizon before, in fetch order; remember the last
-    emission per id and forget ids whose horizon the watermark has passed."""
-    window_ms = horizon_ms(horizon)
-
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = dict(zip(*state.get)) if state.exists else {}
-        watermark = state.getCurrentWatermarkMs()
-        frames = [] if state.hasTimedOut else [b for b in batches if len(b)]
-        keep = []
-        rows = None
-        if frames:
-            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            rows = rows.sort_values(["poll_id", "poll_pos"], kind="stable").reset_index(drop=True)
-            fetched_ms = (rows["fetched_us"] // 1000).tolist()
-            for position, (event_id, ts) in enumerate(zip(rows["event_id"].tolist(), fetched_ms)):
-                previous = last.get(event_id)
-                if previous is None or ts - previous > window_ms:
-                    keep.append(position)
-                    last[event_id] = ts
-        last = {i: t for i, t in last.items() if t + window_ms > watermark}
-        if not last:
-            state.remove()
-        else:
-            state.update((list(last), list(last.values())))
-            state.setTimeoutTimestamp(max(min(last.values()) + window_ms, watermark + 1))
-        if keep:
-            chosen = rows if len(keep) == len(rows) else rows.iloc[keep]
-            yield chosen[_FLAT_WITH_ORDER_COLUMNS]
-
-    return emit
+#: Hash buckets of ids for each state partition.
+BUCKETS_PER_PARTITION = 8
+#: Ids are forgotten in rounds, this many in a horizon.
+_ROUNDS = 4
+
+
+class FirstCopies(StatefulProcessor):
+    """Emits a copy of an id when none was emitted within the horizon before it, in
+    fetch order, and remembers when that was."""
+
+    def __init__(self, horizon: str = DEDUP_HORIZON) -> None:
+        self.window_ms = horizon_ms(horizon)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.emitted = handle.getMapState("emitted", "event_id string", "fetched_ms bigint")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(rows, ignore_index=True).sort_values(["poll_id", "poll_pos"], kind="stable")
+        fetched_ms = (batch["fetched_us"] // 1000).tolist()
+        keep, last = [], {}
+        for position, (event_id, now) in enumerate(zip(batch["event_id"].tolist(), fetched_ms)):
+            if event_id not in last:
+                stored = self.emitted.getValue((event_id,))
+                last[event_id] = stored and stored[0]
+            if last[event_id] is None or now - last[event_id] > self.window_ms:
+                keep.append(position)
+                last[event_id] = now
+                self.emitted.updateValue((event_id,), (now,))
+        step = max(1, self.window_ms // _ROUNDS)
+        for round_ms in {-(-(fetched_ms[i] + self.window_ms) // step) * step for i in keep}:
+            self.handle.registerTimer(round_ms)
+        yield batch.iloc[keep][_FLAT_WITH_ORDER_COLUMNS]
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() - self.window_ms
+        for event_id in [e for e, (fetched_ms,) in self.emitted.iterator() if fetched_ms <= passed]:
+            self.emitted.removeKey(event_id)
+        return iter([])
+
+    def close(self) -> None:
+        pass
 
 
 def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON, buckets: int | None = None) -> DataFrame:
@@ -102,8 +107,7 @@ def deduplicated_flat(raw: DataFrame, horizon: str = DEDUP_HORIZON, buckets: int
             .withColumn("fetched_us", F.unix_micros("collected_at"))
             .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
             .groupBy("_bucket")
-            .applyInPandasWithState(first_copies(horizon), FLAT_WITH_ORDER, _STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .transformWithStateInPandas(FirstCopies(horizon), FLAT_WITH_ORDER, "append", "EventTime"))
     # Newly accepted events per micro-batch, reported in the query progress.
     return kept.observe("ingest", F.count(F.lit(1)).alias("new_events"))
 
@@ -134,7 +138,8 @@ def start_ingest_stream(raw: DataFrame, paths: IngestStreamPaths, horizon: str =
               .outputMode("append").format("parquet")
               .option("path", paths.flat)
               .option("checkpointLocation", paths.checkpoint))
-    return _started(writer, available_now, trigger_interval)
+    with rocksdb_state(raw.sparkSession):
+        return _started(writer, available_now, trigger_interval)
 
 
 def stream_ingested_events(spark: SparkSession, paths: IngestStreamPaths, max_files_per_trigger: int = 1000) -> DataFrame:
