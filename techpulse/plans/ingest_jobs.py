@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from techpulse.functions.times import utc_day
+from techpulse.operators.event_table import EventTable
 from techpulse.operators import ingest
 from techpulse.plans.inputs import landed_events, message_log, raw_events
 from techpulse.schemas import INGESTED_EVENT
@@ -89,6 +92,15 @@ def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(INGESTED_EVENT).parquet(paths["flat_events"]).select(*ingest.FLAT_COLUMNS)
 
 
+def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events ingested day by day of their fetch time into a growing table."""
+    raw, table = raw_events(spark, data_dir), EventTable(spark, new_run_folder(spark, "daily_ingest"))
+    days = sorted(r.day for r in raw.select(utc_day("fetched_at").alias("day")).distinct().collect())
+    for day in days:
+        table.ingest(raw.where(utc_day("fetched_at") == F.lit(day)), day)
+    return table.events()
+
+
 def kafka_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a publish of the saved flat events sends to the broker topic:
     key, value and topic, in the shape the Kafka sink consumes."""

@@ -13,8 +13,9 @@ from techpulse.operators import update_log as ul
 from techpulse.operators.leaderboards import top_n_per_group
 from techpulse.plans.inputs import update_log
 from techpulse.schemas import WINDOW_UPDATE
-from techpulse.session import new_run_folder, path_exists, remove_own_folder
+from techpulse.session import new_run_folder, path_exists, remove_own_folder, remove_own_folders
 from techpulse.sources import metrics_store as store
+from techpulse.sources.log_compaction import compact_log, read_whole_log
 
 # The current-state table: the latest emitted row of every (run, window, term).
 STATE_TABLE = StructType([
@@ -42,6 +43,15 @@ def metrics_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return ul.sorted_repos(store.read_log(spark, root)).select(*ul.LOG_COLUMNS)
 
 
+def compact_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the emitted updates by micro-batch, move finished windows into a table
+    by day, delete the folders this leaves empty, and read the whole log back."""
+    root = f"{new_run_folder(spark, 'compacted_log')}/log"
+    store.write_log_bulk(spark, update_log(spark, data_dir), root)
+    remove_own_folders(compact_log(spark, root))
+    return ul.sorted_repos(read_whole_log(spark, root)).select(*ul.LOG_COLUMNS, "compacted")
+
+
 def batch_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ul.batch_keyword_totals(update_log(spark, data_dir))
 

@@ -417,7 +417,8 @@ def vocabulary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = vocabulary(spark, data_dir)
     parts = {w for term in terms for w in re.findall("[a-z0-9]+", term)}
     events = matched_events(spark, data_dir).select("repo_name", "text_clean", (F.size("matched_terms") > 0).alias("matches"))
-    word = F.array_distinct(F.regexp_extract_all("text_clean", F.lit("([a-z0-9]*[a-z][a-z0-9]*)"), F.lit(1)))
+    runs = F.array_distinct(F.regexp_extract_all("text_clean", F.lit("[a-z0-9]+"), F.lit(0)))
+    word = F.filter(runs, lambda run: run.rlike("[a-z]"))
     per_repo = (events.select("repo_name", "matches", F.explode(word).alias("word"))
                 .where(~F.col("word").isin(sorted(parts)) & ~F.arrays_overlap(term_hits("word", terms), F.array(*map(F.lit, terms))).eqNullSafe(True))
                 .groupBy("word", "repo_name").agg(F.count(F.lit(1)).alias("messages"), F.count_if("matches").alias("matching")))

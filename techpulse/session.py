@@ -108,6 +108,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     system.delete(hpath, True)
 
 
+def remove_own_folders(folders: DataFrame) -> None:
+    """Delete the folders in the only column of ``folders`` from the tasks that hold
+    the rows. As above, only for what the calling job created in the same run."""
+    def remove(rows: Iterable[Row]) -> None:
+        for row in rows:
+            system, path = shared_file(row[0])
+            system.delete_dir(path)
+
+    folders.foreachPartition(remove)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths matching a glob, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -137,5 +148,5 @@ def touch_all(files: DataFrame) -> None:
 
 
 __all__ = ["build_session", "work_root", "new_run_folder", "path_exists", "glob_paths", "touch_all",
-           "shared_file", "remove_own_folder", "rocksdb_state",
+           "shared_file", "remove_own_folder", "remove_own_folders", "rocksdb_state",
            "CHECKPOINT_CONF"]
