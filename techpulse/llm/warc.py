@@ -80,8 +80,24 @@ def _name(page_id: int | None) -> str:
 
 
 def _page(name: str | None) -> int | None:
-    number = (name or "")[len("<urn:page:"):-1]
-    return int(number) if number else None
+    """The page that a record id names; null for the ids of other writers."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", name or "")
+    return int(found[1]) if found else None
+
+
+def _http_payload(record: Record, location: str) -> tuple[int, str | None, bytes | None]:
+    """Length, digest and payload of an HTTP record; revisits have no payload."""
+    http, _, payload = record.block.partition(b"\r\n\r\n")
+    declared = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+    named, given = record.fields.get("warc-payload-digest", ""), None
+    if named.lower().startswith("sha1:"):
+        given = named[5:]
+    if record.fields["warc-type"] == "revisit":
+        return int(declared[1]) if declared else 0, given, None
+    digest = payload_digest(payload)
+    if given not in (None, digest):
+        raise ValueError(f"{location}: the payload of {record.fields.get('warc-record-id')} does not match its digest")
+    return len(payload), digest, payload
 
 
 def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -121,7 +137,7 @@ def write_archives(pages: DataFrame, scratch: Scratch, archive_bytes: int = 256
                 if out is None:
                     system, path = shared_file(f"{folder}/{uuid.uuid4().hex}.warc.gz")
                     system.create_dir(path.rsplit("/", 1)[0])
-                    out, records = system.open_output_stream(path), 0
+                    out, records = system.open_output_stream(path, compression=None), 0
                     paths.append(f"{folder}/{path.rsplit('/', 1)[1]}")
                 out.write(page_record(page_id.as_py(), url.as_py(), html.as_py().encode(),
                                       _name(stored.as_py()) if revisit.as_py() else None, date))
@@ -143,7 +159,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` and ``payload`` (null for revisits). A payload that does not
-    match its digest is an error.
+    match its digest is an error. Archives of other writers can be read as well:
+    records other than responses and revisits are skipped, and ``page_id`` is null
+    where the record's id names no page.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,16 +171,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for location in batch.column(0).to_pylist():
                 system, path = shared_file(location)
                 rows, held = [], 0
-                with system.open_input_stream(path) as stream:
+                with system.open_input_stream(path, compression=None) as stream:
                     for record in read_records(stream):
                         f = record.fields
-                        http, _, payload = record.block.partition(b"\r\n\r\n")
-                        length = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-                        digest, whole = f["warc-payload-digest"].removeprefix("sha1:"), f["warc-type"] == "response"
-                        if whole and (len(payload) != length or payload_digest(payload) != digest):
-                            raise ValueError(f"{location}: the payload of {f['warc-record-id']} does not match its digest")
-                        rows.append((_page(f["warc-record-id"]), f.get("warc-target-uri"), f["warc-type"],
-                                     _page(f.get("warc-refers-to")), length, digest, payload if whole else None))
+                        if f.get("warc-type") not in ("response", "revisit"):
+                            continue
+                        rows.append((_page(f.get("warc-record-id")), f.get("warc-target-uri"), f["warc-type"],
+                                     _page(f.get("warc-refers-to")), *_http_payload(record, location)))
                         held += len(record.block)
                         if held > _READ_BYTES * 4:
                             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)

@@ -1,9 +1,9 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
+import zlib
 
 import pytest
 
@@ -30,13 +30,30 @@ def test_pages_return_from_the_archives(spark):
 
 
 def test_each_record_is_a_gzip_member(spark):
-    archives = write_archives(spark.createDataFrame([(1, "u", "x"), (2, "u", "y")], "page_id long, url string, html string").coalesce(1),
+    """As any other program sees the files: members on disk that hold records, not further gzip data."""
+    archives = write_archives(spark.createDataFrame([(i, "u", f"x{i}") for i in range(5)], "page_id long, url string, html string").coalesce(1),
                               Scratch(spark, "test"))
-    raw = b""
+    found = []
     for row in archives.collect():
-        system, path = shared_file(row.path)
-        raw += system.open_input_stream(path).read()
-    assert raw.count(b"\x1f\x8b\x08") == 2 and gzip.decompress(raw).count(b"WARC/1.1\r\n") == 2
+        with open(shared_file(row.path)[1], "rb") as file:
+            left = file.read()
+        while left:
+            coder = zlib.decompressobj(31)
+            found.append(coder.decompress(left))
+            left = coder.unused_data
+    assert len(found) == 5 and all(r.startswith(b"WARC/1.1\r\n") for r in found)
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    uuid = "<urn:uuid:92283950-ef2f-4d72-b224-f54c6ec90bb0>"
+    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nbody"
+    records = [member({"WARC-Type": "warcinfo", "WARC-Record-ID": uuid}, b"software: other\r\n"), member({"WARC-Type": "request"}, b"GET /"),
+               member({"WARC-Type": "response", "WARC-Record-ID": uuid, "WARC-Target-URI": "http://a/"}, http),
+               member({"WARC-Type": "revisit", "WARC-Record-ID": uuid, "WARC-Refers-To": uuid}, b"")]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(records))
+    rows = read_archives(spark.createDataFrame([(f"{tmp_path}/other.warc.gz",)], "path string")).collect()
+    assert [(r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload and bytes(r.payload)) for r in rows] == [
+        (None, "response", None, 4, b"body"), (None, "revisit", None, 0, None)]
 
 
 def test_small_payloads_are_always_stored(spark):
