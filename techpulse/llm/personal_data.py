@@ -29,7 +29,7 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SPELLED = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?[(\[]dot[)\]] ?[\w-]{1,63})+", re.I)
+_SPELLED = re.compile(r"(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?: ?[(\[]dot[)\]] ?[\w-]++)+", re.I)
 _NATIONAL = re.compile(r"(?<![\w+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])")
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?![A-Za-z0-9+/_-])")
 _MIXED = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")  # random keys mix letters and digits, words do not
@@ -47,8 +47,11 @@ GAZETTEER = {
     "ip": re.compile(r"(10\.|127\.|172\.|192\.168\.)"),
     "card": re.compile(r"(3[47]|4|5[1-5]|6)"),
     "phone": re.compile(r"\+?(1|33|34|44|49)\b"),
-    "secret": re.compile(r"(sk|pk|ghp|xox|AKIA|eyJ)"),
+    "secret": re.compile(r"(sk|pk|rk)[-_]|gh[opsu]_|github_pat_|glpat-|xox[abeprs]-|A[KS]IA|AIza|eyJ|hf_|npm_|pypi-|dop_v1_"),
 }
+#: Digests and commit ids in hexadecimal, and UUIDs: public unless something announces a secret.
+PUBLIC_IDS = re.compile(r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
+_PIECE = re.compile(r"[A-Za-z0-9+]{16,}")  # links, paths and names with hyphens have shorter pieces
 
 
 def passes_luhn(digits: str) -> bool:
@@ -118,12 +121,14 @@ def describe(text: str, span: tuple[int, int, int], well_formed: bool) -> tuple[
     """Kind, the three votes (0 no, 1 unsure, 2 yes) and surface marks of a span."""
     start, kind, end = span
     value, name = text[start:end], KINDS[kind]
-    if name == "secret":
-        form = 2 if len(_MIXED.findall(value)) > 1 else 0
-    else:
-        form = 2 if well_formed else 0 if name == "card" else 1
     listed = 2 if GAZETTEER[name].search(value if name == "email" else value[:12]) else 1
     near = 2 if CONTEXT[name].search(text[max(0, start - 24):start].rstrip(" \"'")) else 1
+    if name == "secret":  # random text alone proves nothing, so here all labelers can vote no
+        form = 2 if any(len(_MIXED.findall(piece)) > 1 for piece in _PIECE.findall(value)) else 0
+        listed = 2 if GAZETTEER[name].match(value) else 0 if PUBLIC_IDS.fullmatch(value) else 1
+        near = 2 if near == 2 else 0
+    else:
+        form = 2 if well_formed else 0 if name == "card" else 1
     quoted = int(start > 0 and text[start - 1] in "\"'<(")
     return kind, form, listed, near, quoted, min(3, (end - start) // 12)
 
@@ -147,9 +152,11 @@ def fit_classifier(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50)
     marks, n = np.array([m for m, _ in counts]), np.array([c for _, c in counts], float)
     votes = marks[:, 1:4]
     truth = np.clip(0.5 + 0.2 * (votes - 1).sum(1), 0.05, 0.95)
-    certain = (marks[:, 1] == 2) & (marks[:, 0] < KINDS.index("secret"))  # found by the rules
+    secret = marks[:, 0] == KINDS.index("secret")
+    certain = np.where(secret, marks[:, 2] == 2, marks[:, 1] == 2)  # found by the rules, or by a key's known prefix
+    harmless = secret & (marks[:, 3] == 0) & ((marks[:, 1] == 0) | (marks[:, 2] == 0))  # links, names and ids that nothing announces
     for _ in range(rounds):
-        truth[certain] = 0.99
+        truth[certain], truth[harmless & ~certain] = 0.99, 0.01
         logit = np.zeros(len(n))
         for kind in np.unique(marks[:, 0]):
             own = marks[:, 0] == kind
@@ -163,11 +170,13 @@ def fit_classifier(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50)
             np.add.at(table[labeler, :, 1], vote, (n * truth)[cast])
             np.add.at(table[labeler, :, 0], vote, (n * (1 - truth))[cast])
             share = table[labeler] / table[labeler].sum(0)
-            logit[cast] += np.log(share[vote, 1] / share[vote, 0])
+            agrees = 2 * vote - 1
+            logit[cast] += agrees * np.maximum(0, agrees * np.log(share[vote, 1] / share[vote, 0]))  # no labeler is worse than chance
         truth = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+    truth[certain], truth[harmless & ~certain] = 0.99, 0.01
     columns = sorted({(i, int(v)) for row in marks for i, v in enumerate(row)})
     x = np.array([[row[i] == v for i, v in columns] for row in marks], float)
-    w, share = np.zeros(len(columns)), n / n.sum()
+    w, share = np.zeros(len(columns)), np.log1p(n) / np.log1p(n).sum()  # rare forms must be told apart too
     for _ in range(500):
         error = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - truth
         w -= 2.0 * (x.T @ (share * error) + 1e-4 * w)
