@@ -17,8 +17,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from techpulse.llm.tables import hashed_sample
 from techpulse.llm.words import Slice, mix, slices, words
 
 #: Dimensions of the counts: first those of style, then those of words.
@@ -106,9 +107,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
     """
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int")).dropna().where("quality IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = marks.withColumn("place", F.row_number().over(order)).where(F.col("place") <= settings.sample).drop("place")
     total = {r.quality: r["count"] for r in marks.groupBy("quality").count().collect()}
+    bad, good = (hashed_sample(marks.where(F.col("quality") == q), settings.sample, total.get(q, 0), "doc_id") for q in (0, 1))
+    chosen = bad.union(good)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from techpulse.session import new_run_folder, remove_own_folder, shared_file
 from techpulse.sources.tables import table_path
@@ -15,6 +15,13 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def hashed_sample(rows: DataFrame, n: int, total: int, *columns: str) -> DataFrame:
+    """The ``n`` of ``total`` rows with the smallest hashes of ``columns``. Only about
+    twice as many are looked at together, however many tasks hold the rows."""
+    place, share = F.xxhash64(*columns), min(1.0, (2 * n + 100) / max(1, total))
+    return rows.where(place <= min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)).orderBy(place, *columns).limit(n)
+
+
 class Scratch:
     """Tables that one run of a job writes to cut its lineage.
 
