@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from techpulse.llm.tables import hashed_sample
+
 #: URLs that are looked at to place the borders between ranges.
 SAMPLE_ROWS = 10_000
 _PARTS = re.compile(r"://([^/?#]*)([^?#]*)")
@@ -85,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     urls = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string")).mapInArrow(
         key_urls, "page_id bigint, host string, path string, key string")
-    sample = sorted(r.key for r in urls.select("key").orderBy(F.xxhash64("page_id", "key")).limit(SAMPLE_ROWS).collect())
+    sample = sorted(r.key for r in hashed_sample(urls, SAMPLE_ROWS, pages.count(), "page_id", "key").select("key").collect())
     borders = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
 
     @F.udf("array<int>")
