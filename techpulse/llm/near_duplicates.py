@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from techpulse.llm.components import connected_components
 from techpulse.llm.tables import Scratch
 from techpulse.llm.words import mix, slices, words
 
-#: Shingles in a block of a star; two blocks and the centre meet in a task.
-BLOCK_SHINGLES = 1 << 20
+#: Shingles and members in a block of a star; two blocks and the centre meet in a task.
+BLOCK_SHINGLES, BLOCK_MEMBERS = 1 << 20, 1 << 12
 _SHINGLE = np.random.default_rng(7).integers(1, 1 << 64, 64, np.uint64) | np.uint64(1)
 
 
@@ -62,6 +63,13 @@ def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
                 yield mix(short + np.uint64(hi - lo))
 
 
+@cache
+def _borrowing_order(bins: int, attempt: int, n: int) -> np.ndarray:
+    """From which bins each bin borrows, at ``n`` attempts after the first ``attempt``."""
+    at = np.arange(bins, dtype=np.uint64)[:, None] * np.uint64(1 << 24) + np.arange(attempt + 1, attempt + n + 1, dtype=np.uint64)
+    return (mix(at) % np.uint64(bins)).astype(np.int32)
+
+
 def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One hash for each band of the densified one-permutation signature of a non-empty set."""
     bins = bands * rows
@@ -69,12 +77,13 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     first = np.flatnonzero(np.diff(at, prepend=np.uint64(bins)))
     filled, least = np.zeros(bins, bool), np.zeros(bins, np.uint64)
     filled[at[first]], least[at[first]] = True, shingles[first]
-    source, empty, attempt = np.arange(bins), np.flatnonzero(~filled), 0
+    source, empty, attempt, tried = np.arange(bins), np.flatnonzero(~filled), 0, 8
     while len(empty):
-        attempt += 1
-        pick = (mix(empty.astype(np.uint64) * np.uint64(1 << 24) + np.uint64(attempt)) % np.uint64(bins)).astype(np.int64)
-        source[empty[filled[pick]]] = pick[filled[pick]]
-        empty = empty[~filled[pick]]
+        order = _borrowing_order(bins, attempt, tried)[empty]
+        found = filled[order]
+        first, borrows = found.argmax(1), found.any(1)
+        source[empty[borrows]] = order[borrows, first[borrows]]
+        empty, attempt, tried = empty[~borrows], attempt + tried, 4 * tried
     grid = least[source].reshape(bands, rows) * _SHINGLE[:rows]
     return mix(grid.sum(1) + np.arange(bands, dtype=np.uint64))
 
@@ -168,7 +177,8 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     centres = placed.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     stars = scratch.save(placed.join(centres, "bucket").where("node <> centre").select("centre", "node", "n_shingles").distinct())
 
-    blocks = stars.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
+    blocks = stars.groupBy("centre").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_MEMBERS)).alias("n_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda j: F.struct(
         F.least(own, j).alias("low"), F.greatest(own, j).alias("high")))
