@@ -68,8 +68,12 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
     scratch, docs = Scratch(spark, "corpus_pipeline"), corpus_table(spark, data_dir, "documents")
+    before = None
     for _, stage in STAGES:
         docs = scratch.save(stage(spark, docs, data_dir))
+        if before:
+            scratch.drop(before)  # the next stage's documents are written
+        before = docs
     return docs
 
 
