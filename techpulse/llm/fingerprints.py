@@ -1,13 +1,15 @@
-"""Document fingerprints by I-Match over several randomised lexicons.
+"""Document fingerprints by I-Match over randomised lexicons.
 
 Only terms within a band of inverse document frequency count: common ones say
 little, rare ones are often slips. The share of documents that a term must have
-bounds the lexicon, whatever the corpus. The lexicon is thinned at random to a
-few densities, and each thinning is dealt into subsets. A fingerprint holds, for
-every subset, one hash of the document's sorted distinct terms in it. Two texts
-are as alike as the part of their occupied subsets that agree, taken at the
-density where subsets have about one term each, so long texts and short ones
-compare alike.
+bounds the lexicon, whatever the corpus. Randomised lexicons each leave out a
+part of it. In every one of them, all distinct terms that a document has there
+give one hash, so two texts agree where none of their differing terms is left.
+
+The fullest lexicons keep seven eighths of the terms and recognise copies with
+small edits, the next ones half as many each time, down to a few terms, where
+texts with only parts in common still agree. How far up they agree tells how
+alike the texts are.
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from techpulse.llm.words import mix, slices, words
 
-#: Subsets of each thinning, and by how many bits each thins more than the one before.
-SUBSETS, THINNINGS, STEP_BITS = 64, 3, 3
+#: Lexicons of each size, and sizes; each size keeps half the terms of the one before.
+LEXICONS, SIZES = 32, 14
+#: Terms hashed at once.
+TERMS_AT_ONCE = 1 << 13
 #: Distinct terms that a task counts before it passes them on.
 COUNTED_TERMS = 1 << 20
 _FIRST_KEY = -(1 << 63)
+_SERIES = mix(np.arange(1, LEXICONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -63,9 +68,26 @@ def band_lexicon(docs: DataFrame, band: TermBand) -> np.ndarray:
     return np.sort(terms.select("term").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))
 
 
+def _hashes(terms: np.ndarray) -> np.ndarray:
+    """8-bit hashes of the terms that each lexicon keeps, one row a size, 0 where it keeps none.
+
+    A term draws a number for each series of lexicons, which tells how many of the
+    sizes keep it. Terms are added up as 32-bit numbers, which floats hold exactly.
+    """
+    total = np.zeros((SIZES + 1) * LEXICONS, np.uint64)
+    for at in range(0, len(terms), TERMS_AT_ONCE):
+        some = mix(terms[at:at + TERMS_AT_ONCE])
+        drawn = (some[:, None] * _SERIES >> np.uint64(32)) + 0.5
+        sizes = np.minimum(np.frexp(0.875 * 2.0 ** 32 / drawn)[1], SIZES)
+        values = np.repeat(((some >> np.uint64(32)) | np.uint64(1)).astype(float), LEXICONS)
+        total += np.bincount((sizes * LEXICONS + np.arange(LEXICONS)).ravel(), values, len(total)).astype(np.uint64)
+    total = np.cumsum(total.reshape(-1, LEXICONS)[:0:-1], 0)[::-1]
+    return np.where(total > 0, mix(total) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
+
+
 def fingerprints(texts: list[str], lexicon: np.ndarray) -> list[np.ndarray]:
-    """One row of 16-bit hashes per text, 0 for subsets without a term. A text
-    without terms of the lexicon is described by all its terms."""
+    """The hashes of each text in all randomised lexicons. A text without terms of
+    the lexicon is described by all its terms."""
     out = []
     for part in slices(pa.array(texts, pa.large_string())):
         found = words(part, fold_case=True)
@@ -73,24 +95,19 @@ def fingerprints(texts: list[str], lexicon: np.ndarray) -> list[np.ndarray]:
             every = np.unique(found.hashes[a:b])
             at = np.minimum(np.searchsorted(lexicon, every), max(0, len(lexicon) - 1))
             terms = every[lexicon[at] == every] if len(lexicon) else every[:0]
-            terms = terms if len(terms) else every
-            row = np.zeros((THINNINGS, SUBSETS), np.uint64)
-            for level in range(THINNINGS):
-                lot = mix(terms ^ np.uint64(level + 1))
-                kept = (lot & np.uint64((1 << STEP_BITS * level) - 1)) == 0
-                np.add.at(row[level], (lot[kept] >> np.uint64(40)) % np.uint64(SUBSETS), mix(lot[kept]) | np.uint64(1))
-            out.append(np.where(row > 0, (mix(row) >> np.uint64(48)) | np.uint64(1), 0).astype(">u2"))
+            out.append(_hashes(terms if len(terms) else every))
     return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """From 0 to 1. Equal fingerprints have 1."""
+    """From 0 to 1: about the part of both texts' terms that they share.
+
+    Texts with u terms of which d differ agree in lexicons that keep some of the u
+    and none of the d: those of about log2(u / d) sizes. Equal fingerprints have 1.
+    """
     if np.array_equal(a, b):
         return 1.0
-    occupied = (a > 0) | (b > 0)
-    level = next((i for i, n in enumerate(occupied.sum(1)) if n <= 0.8 * SUBSETS), THINNINGS - 1)
-    level = max(level - (occupied[level].sum() < 4), 0)
-    return float(((a == b) & occupied)[level].sum() / max(1, occupied[level].sum()))
+    return 1.0 - 2.0 ** -(((a == b) & (a > 0)).sum() / LEXICONS)
 
 
 def compare_with_next(docs: DataFrame, band: TermBand = TermBand()) -> DataFrame:

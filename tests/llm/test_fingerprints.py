@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from techpulse.llm.fingerprints import compare_with_next
+from techpulse.llm.fingerprints import compare_with_next, fingerprints, likeness
 
 
 def check(docs) -> list:
@@ -28,3 +28,13 @@ def test_odd_rows(odd_docs, no_docs):
     check(odd_docs)
     check(odd_docs.where("doc_id = 8"))
     assert compare_with_next(no_docs).count() == 0
+
+
+def test_likeness_follows_the_shared_terms():
+    """Texts of 300 words each, of which both have a known part."""
+    every = np.empty(0, np.uint64)
+    for shared, least, most in ((300, 1, 1), (299, 0.95, 0.999), (200, 0.35, 0.65), (0, 0, 0.1)):
+        texts = [" ".join(f"w{run}x{i}" for i in range(shared)) + " " + " ".join(f"{side}{run}x{i}" for i in range(300 - shared))
+                 for run in range(20) for side in "ab"]
+        prints = fingerprints(texts, every)
+        assert least <= np.mean([likeness(a, b) for a, b in zip(prints[::2], prints[1::2])]) <= most
