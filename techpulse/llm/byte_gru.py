@@ -79,11 +79,13 @@ class ByteGru:
                       both.reshape(-1, 2 * k).T @ flat, flat.sum(0, keepdims=True)]
 
     def train(self, windows: np.ndarray, labels: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02, seed: int = 0) -> None:
-        """Fit to ``windows`` (one per row), whose positions all have the window's label."""
-        random = np.random.default_rng(seed)
+        """Fit to ``windows`` (one per row), whose positions all have the window's label,
+        in at least ``steps`` steps and until each window was seen."""
+        order = np.random.default_rng(seed).permutation(len(windows))
+        steps = max(steps, -(-len(windows) // batch))
         mean, square = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
         for step in range(1, steps + 1):
-            pick = random.integers(0, len(windows), batch)
+            pick = order[np.arange((step - 1) * batch, step * batch) % len(order)]
             _, slopes = self.gradients(np.ascontiguousarray(windows[pick].T), labels[pick])
             size = np.sqrt(sum(float((g * g).sum()) for g in slopes))
             now = rate * min(1.0, 2 * (1 - step / (steps + 1)))

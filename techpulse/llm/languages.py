@@ -1,6 +1,6 @@
 """Language identification by a recurrent network that labels every byte.
 
-The network learns from windows of a bounded number of documents per language.
+The network learns from the whole texts of a bounded number of documents per language.
 A text is read whole, in windows side by side; the probabilities at the positions
 of letters are averaged to those of the document.
 """
@@ -29,10 +29,11 @@ _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """Bounds of the training sample, per language, and size of the network."""
+    """Largest number of documents to learn from, per language, and least size and
+    training steps of the network. It has at least two hidden units a language, and
+    training goes on until every window of the sample was seen."""
 
     documents: int = 400
-    windows: int = 16
     hidden: int = 8
     steps: int = 160
 
@@ -47,34 +48,33 @@ def learn_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettin
     """Train on rows of ``docs`` (``doc_id``, ``text``, ``lang``) that have a language.
 
     Of each language the documents with the smallest hashed ids are taken, up to
-    ``settings.documents``, and of each of them evenly spaced windows.
+    ``settings.documents``, and read whole. Every window that is mostly letters counts.
     """
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    rows = rows.where("lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= settings.documents)
+    rows, place = rows.where("lang IS NOT NULL"), F.xxhash64("doc_id")
+    share = F.least(F.lit(1.0), F.lit(2.0 * settings.documents + 100) / F.col("count"))
+    early = rows.select("doc_id", "lang").join(rows.groupBy("lang").count(), "lang").where(place <= share * 2.0 ** 64 - 2.0 ** 63)
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    chosen = early.withColumn("place", F.row_number().over(order)).where(F.col("place") <= settings.documents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, found = [], []
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = []
+            for text in batch.column(1):
                 raw = (text.as_py() or "").encode()
-                for start in np.unique(np.linspace(0, max(0, len(raw) - WINDOW), settings.windows).astype(int)).tolist():
-                    piece = raw[start:start + WINDOW]
-                    if _LETTER[np.frombuffer(piece, np.uint8)].mean() > 0.5 if piece else False:
-                        langs.append(lang)
-                        found.append(piece.ljust(WINDOW))
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], names=["lang", "window"])
+                pieces = np.frombuffer(raw.ljust(-(-len(raw) // WINDOW) * WINDOW), np.uint8).reshape(-1, WINDOW)
+                found.append(pieces[_LETTER[pieces].mean(1) > 0.5].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["lang", "windows"])
 
     texts = rows.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("lang", "text")
-    sample = sorted((r.lang, bytes(r.window)) for r in texts.mapInArrow(cut, "lang string, window binary").collect())
+    sample = sorted((r.lang, bytes(r.windows)) for r in texts.mapInArrow(cut, "lang string, windows binary").collect() if r.windows)
     languages = sorted({lang for lang, _ in sample})
     if not languages:
         return LanguageModel([], None)
     windows = _FOLD[np.frombuffer(b"".join(w for _, w in sample), np.uint8).reshape(-1, WINDOW)]
-    labels = np.array([languages.index(lang) for lang, _ in sample])
+    labels = np.repeat([languages.index(lang) for lang, _ in sample], [len(w) // WINDOW for _, w in sample])
     even = np.concatenate([np.resize(np.flatnonzero(labels == i), np.bincount(labels).max()) for i in range(len(languages))])
-    network = ByteGru(len(languages), settings.hidden)
+    network = ByteGru(len(languages), max(settings.hidden, 2 * len(languages)))
     network.train(windows[even], labels[even], settings.steps)
     return LanguageModel(languages, network)
 
