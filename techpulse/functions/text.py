@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ TEXT_DISALLOWED = r"[^a-z0-9\s\-]"
 # Repository names also keep the slash between owner and name.
 REPO_DISALLOWED = r"[^a-z0-9\s\-/]"
 
+# Longest vocabulary that is matched by one expression per term. Longer ones are
+# matched by an automaton, whose time does not depend on the number of terms.
+MOST_TERM_EXPRESSIONS = 200
+
 # Event types whose payload text is searched, and which ingest keeps.
 TRACKED_EVENT_TYPES = ("PushEvent", "CreateEvent", "PullRequestEvent", "WatchEvent")
 
@@ -55,9 +62,38 @@ def matched_terms(combined: Column | str, terms: Sequence[str]) -> Column:
     """
     if not terms:
         return F.array().cast("array<string>")
+    if len(terms) > MOST_TERM_EXPRESSIONS:
+        return _terms_by_automaton(combined, terms)
     return F.array_except(term_hits(combined, terms), F.array(F.lit(None).cast("string")))
 
 
+@lru_cache(maxsize=4)
+def _automaton(terms: tuple[str, ...]) -> ahocorasick.Automaton:
+    """Finds all terms in one pass over a text; kept by each worker process."""
+    automaton = ahocorasick.Automaton()
+    for place, term in enumerate(terms):
+        if term:
+            automaton.add_word(term, place)
+    automaton.make_automaton()
+    return automaton
+
+
+def _terms_by_automaton(combined: Column | str, terms: Sequence[str]) -> Column:
+    terms = tuple(dict.fromkeys(terms))
+    everywhere = {place for place, term in enumerate(terms) if not term}
+
+    @F.arrow_udf("array<string>")
+    def find(texts: pa.Array) -> pa.Array:
+        automaton, places, ends = _automaton(terms), [], [0]
+        for text in texts.to_pylist():
+            if text is not None:
+                places += sorted(everywhere.union(place for _, place in automaton.iter(text)))
+            ends.append(len(places))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(terms).take(pa.array(places, pa.int64())))
+
+    return find(_col(combined))
+
+
 def event_text(type_col: Column | str = "type", repo_col: Column | str = "repo",
                payload_col: Column | str = "payload") -> Column:
     """Searchable text of a raw event.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from techpulse.functions.text import clean_repo, clean_text, combined_text, matched_terms, term_hits
+from techpulse.functions.text import MOST_TERM_EXPRESSIONS, clean_repo, clean_text, combined_text, matched_terms, term_hits
 from techpulse.functions.times import parse_iso_timestamp, utc_hour
 
 
@@ -51,10 +51,12 @@ def explode_mentions(matched: DataFrame) -> DataFrame:
 def mentions(events: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Flat events to the mention fact table (clean, match, explode).
 
-    Explodes the per-term slots directly and drops the empty ones, which
-    gives the same rows as exploding ``matched_terms`` without building the
-    compacted array first.
+    For short vocabularies explodes the per-term slots directly and drops the
+    empty ones, which gives the same rows as exploding ``matched_terms`` without
+    building the compacted array first.
     """
+    if len(terms) > MOST_TERM_EXPRESSIONS:
+        return clean_events(events).withColumn("matched_keyword", F.explode(matched_terms("combined", terms)))
     if not terms:
         return clean_events(events).withColumn("matched_keyword", F.lit(None).cast("string")).filter(F.lit(False))
     return (clean_events(events)

@@ -7,6 +7,8 @@ characters cleaning keeps, and null handling.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -122,3 +124,14 @@ def test_small_vocabularies(spark, terms):
     rows = [("storage", "a/b", None)]
     got = m.mentions(events(spark, rows), terms).select("matched_keyword").collect()
     assert [r.matched_keyword for r in got] == terms
+
+
+def test_long_vocabularies_match_alike(spark):
+    """Ten thousand terms, of which many overlap, are found in one pass."""
+    draw = random.Random(3)
+    terms = ["".join(draw.choices("abc-", k=draw.randint(1, 9))) for _ in range(10_000)]
+    rows = [("".join(draw.choices("abc- d", k=draw.randint(0, 60))), f"a/{i}", None) for i in range(40)] + [(None, "abc/abc", None)]
+    cleaned = m.clean_events(events(spark, rows))
+    expected = {f"e{i}": python_model(text, repo, dict.fromkeys(terms)) for i, (text, repo, _) in enumerate(rows)}
+    assert {r.event_id: r.matched_terms for r in m.match_keywords(cleaned, terms).collect()} == expected
+    assert m.mentions(events(spark, rows), terms).count() == sum(map(len, expected.values()))
