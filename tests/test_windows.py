@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
-
 import pytest
 
 from techpulse.operators.windows import window_counts, window_repo_counts
 
+
 @pytest.mark.parametrize("length, slide", [("10 minutes", "5 minutes"), ("1 minute 30 seconds", "1 minute"), ("1 day", "6 hours"),
                                            ("5 minutes", "5 minutes")])
 def test_windows_from_panes(spark, length, slide):
