@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
+# Groups of tasks whose frequent-items sketches are merged side by side before the last merge.
+SKETCH_MERGERS = 64
 
 
 def approx_distinct_repos(mention_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -19,18 +21,24 @@ def approx_distinct_repos(mention_rows: DataFrame, rsd: float = DISTINCT_RSD) ->
             .agg(F.approx_count_distinct("repo_name", rsd).cast("double").alias("distinct_repos_estimate")))
 
 
-def heavy_repositories(mention_rows: DataFrame, share_bp: int = 100) -> DataFrame:
+def heavy_repositories(mention_rows: DataFrame, share_bp: int = 100, items: int | None = None) -> DataFrame:
     """Repositories holding at least ``share_bp`` basis points (1/10,000) of all
-    mentions, with their mention counts; the default is one percent. The test
-    is in integers, so a repository exactly at the threshold is kept.
-
-    Counts per repository combine map-side before the shuffle (a hot
-    repository is pre-aggregated in every task); the grand total is a scalar
-    subquery over those counts, so no table is joined to itself and the
-    per-repository shuffle can be reused by the subquery.
+    mentions, with their estimated mention counts; the default is one percent.
+
+    Each task summarises its names in a frequent-items sketch of at most ``items``
+    names, and only these sketches are shuffled, so the cost does not grow with the
+    number of repositories. Estimates are never below the count and exceed it by at
+    most ``3.5 / items`` of all mentions. The default of ``items`` makes that a
+    fiftieth of the threshold: every repository that reaches it is returned, and
+    none that holds less than 98 % of it. Counts are exact while there are fewer
+    repositories than ``items``.
     """
-    per_repo = (mention_rows.groupBy(F.col("repo_name").alias("repository"))
-                .agg(F.count(F.lit(1)).alias("mentions")))
-    total = per_repo.agg(F.sum("mentions")).scalar()
-    return (per_repo.filter(F.col("mentions") * F.lit(10000) >= total * F.lit(share_bp))
-            .select("repository", F.col("mentions").cast("double").alias("estimated_mentions")))
+    items = items or -(-50 * 35_000 // share_bp)
+    state = (mention_rows.select("repo_name", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("merger"))
+             .groupBy("merger").agg(F.expr(f"approx_top_k_accumulate(repo_name, {items})").alias("state"), F.count(F.lit(1)).alias("n"))
+             .groupBy(F.lit("all").alias("all"))  # Spark cannot combine no states, so no rows must give no group
+             .agg(F.expr(f"approx_top_k_combine(state, {items})").alias("state"), F.sum("n").alias("total")))
+    most = 2 * 10_000 // share_bp
+    return (state.select("total", F.expr(f"inline(approx_top_k_estimate(state, {most}))"))
+            .where(F.col("count") * F.lit(10_000) >= F.col("total") * F.lit(share_bp))
+            .select(F.col("item").alias("repository"), F.col("count").cast("double").alias("estimated_mentions")))

@@ -132,26 +132,28 @@ def watermark_sweep(spark: SparkSession, data_dir: str, delays: tuple[int, ...]
     run advances it once per micro-batch, so its drops stay at or below these
     counts; the sweep shows which delay keeps late mentions rare.
 
-    The running maximum is a distributed prefix scan: arrivals are cut into
-    one-minute chunks, the maximum of all earlier chunks comes from a small
-    per-chunk table, and only the running maximum inside a chunk needs an
-    ordered window, partitioned by chunk.
+    The running maximum is a distributed prefix scan: arrivals are sorted into
+    ranges of about equal size and written down with the number of their range.
+    The maximum of all earlier ranges comes from a table with one row for each, and
+    only the running maximum inside a range needs an ordered window. A bulk load
+    that arrives within one minute is spread over as many tasks as any other.
     """
     terms = vocabulary(spark, data_dir)
-    msgs = decode_messages_with_arrival(spark, data_dir)
-    rows = (m.mentions(msgs, terms)
-            .select("partition", "offset", "timestamp", "event_time",
-                    F.window("event_time", f"{window_seconds} seconds").end.alias("window_end"))
-            .withColumn("chunk", F.floor(F.unix_micros("timestamp") / F.lit(60_000_000))))
-    per_chunk = rows.groupBy("chunk").agg(F.max("event_time").alias("chunk_max"))
-    before_chunk = per_chunk.select(
-        "chunk", F.max("chunk_max").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("earlier_max"))
-    in_chunk = Window.partitionBy("chunk").orderBy("timestamp", "partition", "offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    seen = (rows.withColumn("chunk_so_far", F.max("event_time").over(in_chunk))
-            .join(before_chunk, "chunk")
-            .withColumn("latest_seen", F.greatest("chunk_so_far", "earlier_max")))
+    arrival = ["timestamp", "partition", "offset"]
+    ranges = (m.mentions(decode_messages_with_arrival(spark, data_dir), terms)
+              .select(*arrival, "event_time", F.window("event_time", f"{window_seconds} seconds").end.alias("window_end"))
+              .repartitionByRange(*arrival).withColumn("range", F.spark_partition_id()))
+    # Stored, because a range sampled anew may have other borders.
+    path = f"{new_run_folder(spark, 'watermark_sweep')}/arrivals"
+    ranges.write.parquet(path)
+    rows = spark.read.schema(ranges.schema).parquet(path)
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before_range = rows.groupBy("range").agg(F.max("event_time").alias("latest")).select(
+        "range", F.max("latest").over(earlier).alias("earlier_max"))
+    in_range = Window.partitionBy("range").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+    seen = (rows.withColumn("range_so_far", F.max("event_time").over(in_range))
+            .join(before_range, "range")
+            .withColumn("latest_seen", F.greatest("range_so_far", "earlier_max")))
     slack = F.unix_seconds("latest_seen") - F.unix_seconds("window_end")
     counts = seen.agg(F.count(F.lit(1)).alias("mentions"),
                       *[F.count_if(slack >= d).alias(f"late_{d}") for d in delays])
@@ -327,8 +329,13 @@ def _write_window_table(spark: SparkSession, table: DataFrame, job: str) -> Data
 def mention_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill of the metrics job over the whole message log: one-minute
     window counts and repository lists per term, written as a table."""
-    table = windows.window_counts_with_repos(message_mentions(spark, data_dir))
-    return _write_window_table(spark, table, "metrics_backfill")
+    return backfill_metrics(message_log(spark, data_dir), vocabulary(spark, data_dir))
+
+
+def backfill_metrics(messages: DataFrame, terms: list[str]) -> DataFrame:
+    """The backfill over any copy of the message log, such as its archive."""
+    table = windows.window_counts_with_repos(m.mentions(decode_message_values(messages), terms))
+    return _write_window_table(messages.sparkSession, table, "metrics_backfill")
 
 
 def replay_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:

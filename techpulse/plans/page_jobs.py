@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from techpulse.functions.times import utc_day
+from techpulse.functions.times import parse_iso_timestamp, utc_day
 from techpulse.plans.inputs import api_pages
 from techpulse.session import new_run_folder
 from techpulse.sources import api_pages as pages, messages as msg
@@ -63,3 +63,55 @@ def missed_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (polls.withColumn("before", in_day).join(earlier, "day")
             .select("poll_id", "fetched_at", F.coalesce("before", "earlier").alias("previous_fetched_at"), "events", known.alias("known_events"))
             .withColumn("gap", (F.col("known_events") == 0) & F.col("previous_fetched_at").isNotNull()))
+
+
+def _page_rates(saved: DataFrame) -> DataFrame:
+    """Per page that shows an event id: the time of its ``newest`` event, and how many
+    events (``recent``) its newer half holds over how many ``seconds``, at least one.
+
+    Some events are listed late, so the older half says little about the rate. An id
+    repeated on a page counts as first listed. A page without event times has null
+    for ``newest`` and ``seconds``.
+    """
+    listed = (pages.page_events(saved)
+              .select("poll_id", "fetched_at", "page_pos", F.try_variant_get("event", "$.id", "string").alias("id"),
+                      parse_iso_timestamp(F.try_variant_get("event", "$.created_at", "string")).alias("created"))
+              .where("id <> ''").groupBy("poll_id", "fetched_at", "id").agg(F.min_by("created", "page_pos").alias("created")))
+    # At most one page of events is collected in a group.
+    times = listed.groupBy("poll_id", "fetched_at").agg(F.sort_array(F.collect_list(F.unix_micros("created")), asc=False).alias("times"))
+    recent = F.ceil(F.size("times") / F.lit(2)).cast("int")
+    newest = F.try_element_at("times", F.lit(1))
+    spanned = (newest - F.try_element_at("times", F.greatest(recent, F.lit(1)))) / F.lit(1_000_000)
+    seconds = F.when(newest.isNotNull(), F.greatest(spanned, F.lit(1.0)))
+    return times.select("poll_id", "fetched_at", newest.alias("newest"), recent.alias("recent"), seconds.alias("seconds"))
+
+
+def poll_gap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many events were missed at every gap that ``missed_events_audit`` finds.
+
+    The rate of events comes from the newer halves of the pages on both sides of the
+    gap. Times the seconds between their newest events it gives the events that there
+    were; those the page shows are subtracted. The estimate is null where event times
+    are missing, and 0 where the page reaches back far enough.
+
+    As in the audit, what came before a day's first page is taken from a table with one
+    row per day, so no window spans the whole history.
+    """
+    order = F.struct("fetched_at", "poll_id")
+    rates = _page_rates(api_pages(spark, data_dir)).withColumn("day", utc_day("fetched_at"))
+    page = F.struct("recent", "seconds")
+    in_day, days = Window.partitionBy("day").orderBy("fetched_at", "poll_id"), Window.orderBy("day")
+    earlier = rates.groupBy("day").agg(F.max_by(page, order).alias("last"), F.max("newest").alias("newest")).select(
+        "day", F.lag("last").over(days).alias("last_page"),
+        F.max("newest").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("newest_earlier"))
+    known = (rates.withColumn("page_before", F.lag(page).over(in_day))
+             .withColumn("newest_in_day", F.max("newest").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+             .join(earlier, "day").withColumn("before", F.coalesce("page_before", "last_page"))
+             .withColumn("newest_before", F.greatest("newest_in_day", "newest_earlier")))
+    seconds = F.coalesce("seconds", F.lit(0.0)) + F.coalesce("before.seconds", F.lit(0.0))
+    rate = F.when(seconds > 0, (F.col("recent") + F.coalesce("before.recent", F.lit(0))) / seconds)
+    missed = F.col("events_per_second") * (F.col("newest") - F.col("newest_before")) / F.lit(1_000_000) - F.col("events")
+    gaps = missed_events_audit(spark, data_dir).where("gap").select("poll_id", "fetched_at", "previous_fetched_at", "events")
+    return (gaps.join(known.withColumn("events_per_second", rate), ["poll_id", "fetched_at"])
+            .select("poll_id", "fetched_at", "previous_fetched_at", "events", "events_per_second",
+                    F.when(missed < 0.001, 0.0).otherwise(missed).alias("missed_events")))

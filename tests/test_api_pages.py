@@ -65,6 +65,59 @@ def test_missed_events_equal_plain_reading(spark, sf001):
     assert sorted(tuple(r) for r in page_jobs.missed_events_audit(spark, sf001).collect()) == expected
 
 
+def event_time(value) -> dt.datetime | None:
+    try:
+        found = dt.datetime.fromisoformat(value or "")
+    except ValueError:
+        return None
+    return found.astimezone(dt.timezone.utc).replace(tzinfo=None) if found.tzinfo else found
+
+
+def plain_gaps(rows) -> list[tuple]:
+    expected, seen, before, newest = [], set(), None, None
+    for fetched, poll, events in plain_pages(rows):
+        first = {}
+        for e in events:
+            if e.get("id"):
+                first.setdefault(e["id"], event_time(e.get("created_at")))
+        if not first:
+            continue
+        times = sorted((t for t in first.values() if t), reverse=True)
+        half = times[:-(-len(times) // 2)]
+        own = (len(half), max(1.0, (half[0] - half[-1]).total_seconds()) if half else 0.0)
+        if before and not first.keys() & seen:
+            seconds = own[1] + before[1][1]
+            rate = (own[0] + before[1][0]) / seconds if seconds else None
+            missed = rate * (times[0] - newest).total_seconds() - len(first) if times and newest else None
+            expected.append((poll, fetched, before[0], len(first), rate, missed if missed is None or missed >= 0.001 else 0.0))
+        seen |= first.keys()
+        before, newest = (fetched, own), max([*times[:1], *([newest] if newest else [])], default=None)
+    return expected
+
+
+def test_estimated_gaps_equal_plain_reading(spark, sf001):
+    expected = plain_gaps(api_pages(spark, sf001).collect())
+    found = sorted(tuple(r) for r in page_jobs.poll_gap_estimate(spark, sf001).collect())
+    assert len(expected) > 5 and [r[:4] for r in found] == [r[:4] for r in sorted(expected)]
+    for got, want in zip(found, sorted(expected)):
+        assert got[4:] == pytest.approx(want[4:], rel=1e-9)
+
+
+def test_gap_between_pages_without_times(spark, tmp_path):
+    """Made-up pages that share no event, over three days, some without any event time."""
+    def page(name: str, *times: str | None) -> str:
+        return json.dumps([{"id": f"{name}{i}", "type": "WatchEvent", "created_at": t} for i, t in enumerate(times)])
+
+    day = dt.datetime(2026, 3, 2, 12)
+    bodies = [page("a", None), page("b", "never"), page("c", "2026-03-03T10:00:10Z", "2026-03-03T10:00:00Z", None),
+              page("d", "2026-03-03T10:01:40Z"), page("e", None), page("f", "2026-03-03T10:00:00Z")]
+    rows = [(i, day + dt.timedelta(hours=12 * i), b) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, API_PAGE).write.parquet(str(tmp_path / "api_pages.parquet"))
+    found = {r.poll_id: (r.events_per_second, r.missed_events) for r in page_jobs.poll_gap_estimate(spark, str(tmp_path)).collect()}
+    # Newer halves: one event in at least one second, on either page.
+    assert found == {1: (None, None), 2: (1.0, None), 3: (1.0, 89.0), 4: (1.0, None), 5: (1.0, 0.0)}
+
+
 def test_two_pages_that_share_an_event(spark):
     """Made-up pages: the copy fetched first is kept, and unreadable bodies count no new events."""
     start = dt.datetime(2026, 3, 2)

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from techpulse.operators import sketches
 from techpulse.plans import dashboard_jobs, ingest_jobs, log_jobs, mention_jobs
 from tests.compare import norm
 
@@ -47,6 +48,17 @@ def test_approximations_are_close(spark, odd):
     assert all(per_repo[k] * 200 >= n for k in heavy)
 
 
+def test_heavy_repositories_among_many_names(spark):
+    """Far more names than the summaries hold; two are just above and just below one percent."""
+    n = 400_000
+    name = F.when(F.col("id") < 4_100, "above").when(F.col("id") < 7_900, "below").when(F.col("id") < 60_000, "hot").otherwise(F.col("id").cast("string"))
+    rows = spark.range(n, numPartitions=6).orderBy(F.xxhash64("id")).select(name.alias("repo_name"))
+    found = {r.repository: r.estimated_mentions for r in sketches.heavy_repositories(rows).collect()}
+    assert set(found) == {"above", "hot"}
+    assert 4_100 <= found["above"] <= 4_100 * 1.02 and 52_100 <= found["hot"] <= 52_100 * 1.02
+    assert sketches.heavy_repositories(rows.where("false")).count() == 0
+
+
 def test_log_invariants(spark, odd):
     keywords = total(log_jobs.running_keyword_totals(spark, odd), "count")
     assert total(log_jobs.running_repo_totals(spark, odd), "count") == keywords

@@ -38,9 +38,10 @@ def test_per_term_top_k_limits_before_the_shuffle(spark, sf001):
     assert "Partial" in plan and partial >= 0
 
 
-def test_heavy_hitters_use_a_scalar_subquery_not_a_join(spark, sf001):
+def test_heavy_hitters_shuffle_summaries_not_names(spark, sf001):
     plan = plan_of(mention_jobs.approx_top_repos(spark, sf001))
-    assert "Subquery" in plan
+    assert "partial_approx_top_k_accumulate" in plan
+    assert "hashpartitioning(merger" in plan and "hashpartitioning(repo" not in plan
     assert "Join" not in plan and "CartesianProduct" not in plan
 
 
