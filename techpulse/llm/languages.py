@@ -53,7 +53,8 @@ def learn_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettin
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string"), F.col("lang").cast("string"))
     rows, place = rows.where("lang IS NOT NULL"), F.xxhash64("doc_id")
     share = F.least(F.lit(1.0), F.lit(2.0 * settings.documents + 100) / F.col("count"))
-    early = rows.select("doc_id", "lang").join(rows.groupBy("lang").count(), "lang").where(place <= share * 2.0 ** 64 - 2.0 ** 63)
+    counts = F.broadcast(rows.groupBy("lang").count())  # a row per language; rows must not be shuffled by theirs
+    early = rows.select("doc_id", "lang").join(counts, "lang").where(place <= share * 2.0 ** 64 - 2.0 ** 63)
     order = Window.partitionBy("lang").orderBy(place, "doc_id")
     chosen = early.withColumn("place", F.row_number().over(order)).where(F.col("place") <= settings.documents)
 
