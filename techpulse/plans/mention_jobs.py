@@ -374,7 +374,7 @@ def matched_words_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern = F.concat(F.lit(r"(?<![a-z0-9])(?=([a-z0-9]*?\Q"), "term", F.lit(r"\E[a-z0-9]*))"))
     # A term that begins with another character can start anywhere.
     anywhere = F.concat(F.lit(r"(?=(\Q"), "term", F.lit(r"\E[a-z0-9]*))"))
-    found = matched_events(spark, data_dir).select("combined", F.explode("matched_terms").alias("term")).select(
+    found = message_mentions(spark, data_dir).select("combined", F.col("matched_keyword").alias("term")).select(
         "term", F.explode(F.array_distinct(F.regexp_extract_all(
             "combined", F.when(F.col("term").rlike("^[a-z0-9]"), pattern).otherwise(anywhere), F.lit(1)))).alias("word"))
     return (found.groupBy(F.col("term").alias("matched_keyword"), "word").agg(F.count(F.lit(1)).alias("messages"))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from techpulse.operators.mentions import explode_mentions
 from techpulse.plans import mention_jobs as jobs
 from techpulse.plans.inputs import vocabulary
 
@@ -51,6 +52,19 @@ def test_matched_words(spark, sf001, mentions):
     assert all(r.whole_word == (r.word == r.matched_keyword) for r in found)
 
 
+def test_texts_are_cleaned_once_not_for_every_term(spark, sf001):
+    exploded = explode_mentions(jobs.matched_events(spark, sf001)).select("combined", "matched_keyword")
+    key = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        for frame in (exploded, jobs.matched_words_audit(spark, sf001)):
+            plan = frame._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.count("regexp_replace(") == 2  # the text and the repository name
+    finally:
+        spark.conf.set(key, before)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_every_message_is_kept_or_set_aside(spark, request, folder):
     folder = request.getfixturevalue(folder)
