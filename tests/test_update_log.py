@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sqlite3
+from pathlib import Path
 
 from techpulse.operators import update_log as ul
 from techpulse.plans import dashboard_jobs, log_jobs
@@ -99,6 +100,20 @@ def test_bulk_write_uses_several_tasks(spark):
     assert len(files) == 60 and len({f.rsplit("part-", 1)[1].split("-")[0] for f in files}) > 3
 
 
+def test_a_new_batch_is_one_file_and_its_marker(spark):
+    """Nothing else is created for a micro-batch, and Spark reads the files as well."""
+    root = new_run_folder(spark, "test_files") + "/log"
+    df = log(spark)
+    store.write_log_bulk(spark, df, root)
+    folders = list(Path(root.removeprefix("file:")).glob("run_id=*/batch_id=*"))
+    assert len(folders) == df.select("run_id", "batch_id").distinct().count()
+    for folder in folders:
+        marker, part = sorted(p.name for p in folder.iterdir())
+        assert marker == store.MARKER and part.startswith("part-")
+    plain = spark.read.schema(df.schema).parquet(root).select(*ul.LOG_COLUMNS)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, store.read_log(spark, root).select(*ul.LOG_COLUMNS).collect()))
+
+
 def test_csv_round_trip(spark, tmp_path):
     df = log(spark)
     path = str(tmp_path / "csv")
