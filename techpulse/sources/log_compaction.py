@@ -11,7 +11,8 @@ list and is invisible.
 Layout, beside the folders of the micro-batches::
 
     <root>/_compacted/segment=<s>/window_day=<d>/part-*.parquet
-    <root>/_compacted_batches/segment=<s>/    run, micro-batch and closed_until
+    <root>/_compacted_batches/segment=<s>/    run, micro-batch, closed_until and whether
+                                              no row of the micro-batch is open (emptied)
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from techpulse.schemas import WINDOW_UPDATE
 from techpulse.session import glob_paths
 from techpulse.sources import metrics_store as store
 
-_BATCHES = "run_id bigint, batch_id bigint, closed_until timestamp"
+_BATCHES = "run_id bigint, batch_id bigint, closed_until timestamp, emptied boolean"
 
 
 def _segments(spark: SparkSession, root: str) -> list[str]:
@@ -69,16 +70,23 @@ def compact_log(spark: SparkSession, root: str, delay: str = "2 minutes", schema
     row left. Readers no longer need these folders; whoever owns the log may delete
     them at any time. Compacting again without new rows writes nothing.
     """
-    base, segment, stored = root.rstrip("/"), f"segment={uuid.uuid4().hex}", store.read_log(spark, root, schema)
+    base, segment = root.rstrip("/"), f"segment={uuid.uuid4().hex}"
+    # Read once and held for all steps: thousands of small files take long.
+    stored = store.read_log(spark, root, schema).localCheckpoint()
     still_open = read_open(spark, root, schema, stored)
     ends = read_compacted(spark, root, schema).select("run_id", "window_start").union(still_open.select("run_id", "window_start")).groupBy(
         "run_id").agg((F.max("window_start") - F.expr(f"INTERVAL {delay}")).alias("closed_until"))
     closed = still_open.join(ends, "run_id").where("window_end <= closed_until").select(*schema.names)
     if not closed.isEmpty():
-        days = closed.withColumn("window_day", utc_day("window_start")).repartition("window_day")
+        days = closed.withColumn("window_day", utc_day("window_start")).hint("rebalance", "window_day")
         days.write.partitionBy("window_day").parquet(f"{base}/_compacted/{segment}")
-        batches = stored.select("run_id", "batch_id").distinct().join(ends, "run_id")
-        batches.select("run_id", "batch_id", "closed_until").write.parquet(f"{base}/_compacted_batches/{segment}")
-    left = read_open(spark, root, schema, stored).select("run_id", "batch_id").distinct()
-    done = stored.select("run_id", "batch_id").distinct().join(left, ["run_id", "batch_id"], "left_anti")
+        batches = stored.join(ends, "run_id").groupBy("run_id", "batch_id").agg(
+            F.max("closed_until").alias("closed_until"),
+            F.bool_and(F.coalesce(F.col("window_end") <= F.col("closed_until"), F.lit(False))).alias("emptied"))
+        batches.write.parquet(f"{base}/_compacted_batches/{segment}")
+    names = _segments(spark, root)
+    if not names:
+        return spark.createDataFrame([], "folder string")
+    taken = spark.read.schema(_BATCHES).parquet(*[f"{base}/_compacted_batches/{n}" for n in names])
+    done = store.stored_batches(spark, root).join(taken.where("emptied"), ["run_id", "batch_id"], "left_semi")
     return done.select(F.format_string(f"{base}/run_id=%d/batch_id=%d", "run_id", "batch_id").alias("folder"))

@@ -72,6 +72,22 @@ def test_a_compaction_changes_no_figure(spark):
     assert read_open(spark, root).count() < 9
 
 
+def test_a_compaction_reads_the_log_once(spark, monkeypatch):
+    root = f"{new_run_folder(spark, 'test_reads')}/log"
+    store.write_log_bulk(spark, updates(spark, range(6)), root)
+    stored = store.read_log(spark, root).count()
+    read, rows_read = store.read_log, spark.sparkContext.accumulator(0)
+
+    def count(chunks):
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    monkeypatch.setattr(store, "read_log", lambda *args: read(*args).mapInArrow(count, WINDOW_UPDATE))
+    assert compact_log(spark, root).count() == 3
+    assert rows_read.value == stored
+
+
 def test_the_compacted_log_equals_the_stored_one(spark, odd):
     rows = log_jobs.compact_metrics_log(spark, odd).collect()
     assert sorted(tuple(r)[:-1] for r in rows) == content(ul.sorted_repos(ul.distinct_updates(update_log(spark, odd))))
