@@ -71,8 +71,9 @@ def compact_log(spark: SparkSession, root: str, delay: str = "2 minutes", schema
     them at any time. Compacting again without new rows writes nothing.
     """
     base, segment = root.rstrip("/"), f"segment={uuid.uuid4().hex}"
-    # Read once and held for all steps: thousands of small files take long.
-    stored = store.read_log(spark, root, schema).localCheckpoint()
+    # Read once for all steps: thousands of small files take long, and a micro-batch that
+    # arrives meanwhile must not be listed without its rows.
+    stored = store.read_log(spark, root, schema).checkpoint()
     still_open = read_open(spark, root, schema, stored)
     ends = read_compacted(spark, root, schema).select("run_id", "window_start").union(still_open.select("run_id", "window_start")).groupBy(
         "run_id").agg((F.max("window_start") - F.expr(f"INTERVAL {delay}")).alias("closed_until"))

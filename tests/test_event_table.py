@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from techpulse.functions.times import utc_day
 from techpulse.operators import update_log as ul
 from techpulse.operators.event_table import EventTable
@@ -88,6 +90,15 @@ def test_a_compaction_reads_the_log_once(spark, monkeypatch):
     assert rows_read.value == stored
 
 
+def test_a_reader_never_misses_rows_silently(spark):
+    root = f"{new_run_folder(spark, 'test_readers')}/log"
+    store.write_log_bulk(spark, updates(spark, range(6)), root)
+    reader = store.read_log(spark, root)
+    remove_own_folders(compact_log(spark, root))
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        reader.collect()
+
+
 def test_the_compacted_log_equals_the_stored_one(spark, odd):
     rows = log_jobs.compact_metrics_log(spark, odd).collect()
     assert sorted(tuple(r)[:-1] for r in rows) == content(ul.sorted_repos(ul.distinct_updates(update_log(spark, odd))))
